@@ -11,13 +11,18 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from arenalytics import schemas as S
+from arenalytics.operators import approx as AP
 from arenalytics.operators import games as G
+from arenalytics.operators import gameplay as GP
+from arenalytics.operators import marketing as MK
 from arenalytics.operators import player_days as P
+from arenalytics.operators import players as PL
 from arenalytics.operators import quality as Q
 from arenalytics.operators import roas as R
 from arenalytics.operators import rooms as RM
 from arenalytics.operators import staging as ST
-from arenalytics import schemas as S
+from arenalytics.operators import store as SO
 from arenalytics.session import scratch_path
 from arenalytics.sources import tables as TB
 from arenalytics.sources.warehouse import read_stored, write_table
@@ -118,3 +123,229 @@ def stage_spend(spark: SparkSession, source_dir: str, out_dir: str | None = None
     out = out_dir or scratch_path(spark, S.STG_SPEND)
     write_table(staged_spend(spark, source_dir), out)
     return read_stored(spark, out, S.STAGED_SPEND_SCHEMA)
+
+
+# ---------------------------------------------------------------- gameplay reports
+
+def games_lost_after_midnight(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Finish, close and claim rows the games table loses for want of a same-day join."""
+    return GP.games_lost_after_midnight(staged_events(spark, source_dir))
+
+
+def room_timing_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rooms with impossible or stuck timing."""
+    events = staged_events(spark, source_dir)
+    return GP.room_timing_anomalies(RM.room_summary(events), events)
+
+
+def tournament_daily_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rooms, fill, closures and coin flow per tournament and opening date."""
+    return GP.tournament_daily_stats(build_rooms(spark, source_dir))
+
+
+def hourly_room_concurrency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open rooms per UTC hour."""
+    return GP.hourly_room_concurrency(build_rooms(spark, source_dir))
+
+
+def tournament_leaderboard(spark: SparkSession, source_dir: str, k: int = 100) -> DataFrame:
+    """Daily top-k players of each tournament by finish score."""
+    return GP.tournament_leaderboard(staged_events(spark, source_dir), k)
+
+
+def player_win_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Win rate, mean position and coins won per player and tournament."""
+    return GP.player_win_rate(build_games(spark, source_dir))
+
+
+def unclaimed_rewards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Won but never claimed seats."""
+    return GP.unclaimed_rewards(staged_events(spark, source_dir))
+
+
+def overfull_rooms(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rooms with more distinct players than seats."""
+    events = staged_events(spark, source_dir)
+    return GP.overfull_rooms(RM.room_summary(events), events)
+
+
+def claim_latency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Close-to-claim latency per tournament."""
+    return GP.claim_latency(staged_events(spark, source_dir))
+
+
+def player_day_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Longest won and lost runs per player and day."""
+    return GP.player_day_streaks(build_games(spark, source_dir))
+
+
+def suspicious_players(spark: SparkSession, source_dir: str, max_daily_matches: int = 150) -> DataFrame:
+    """Likely automated accounts."""
+    return GP.suspicious_players(staged_events(spark, source_dir), max_daily_matches)
+
+
+def level_distribution_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Players per date by highest level reached."""
+    return GP.level_distribution_daily(staged_events(spark, source_dir))
+
+
+def coin_economy_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily coin sinks and sources."""
+    return GP.coin_economy_daily(staged_events(spark, source_dir))
+
+
+def sessionize_player_events(spark: SparkSession, source_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Play sessions split at inactivity gaps."""
+    return GP.sessionize_player_events(staged_events(spark, source_dir), gap_minutes)
+
+
+# ---------------------------------------------------------------- players and cohorts
+
+def retention_by_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Day 1, 7 and 30 retention per install cohort."""
+    return PL.retention_by_cohort(staged_events(spark, source_dir), staged_installs(spark, source_dir))
+
+
+def cohort_arpu_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cumulative revenue per install by cohort age."""
+    return PL.cohort_arpu_curve(staged_events(spark, source_dir), staged_installs(spark, source_dir))
+
+
+def payer_conversion_by_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First-purchase conversion by day 0, 7 and 30 per install cohort."""
+    return PL.payer_conversion_by_cohort(staged_events(spark, source_dir), staged_installs(spark, source_dir))
+
+
+def onboarding_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Install-day onboarding funnel per cohort."""
+    return PL.onboarding_funnel(staged_events(spark, source_dir), staged_installs(spark, source_dir))
+
+
+def first_purchase_delay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Install-to-first-purchase delay per paying installed player."""
+    return PL.first_purchase_delay(staged_events(spark, source_dir), staged_installs(spark, source_dir))
+
+
+def player_lifetime_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One profile row per player."""
+    return PL.player_lifetime_summary(staged_events(spark, source_dir), staged_installs(spark, source_dir))
+
+
+def country_mismatch_players(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Installed players playing from other countries."""
+    return PL.country_mismatch_players(staged_events(spark, source_dir), staged_installs(spark, source_dir))
+
+
+def duplicate_installs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Players with several install rows."""
+    return PL.duplicate_installs(staged_installs(spark, source_dir))
+
+
+# ---------------------------------------------------------------- store
+
+def refund_matching(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refunds matched to purchases by order id."""
+    return SO.refund_matching(staged_events(spark, source_dir))
+
+
+def product_revenue_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily store sales per product."""
+    return SO.product_revenue_daily(staged_events(spark, source_dir))
+
+
+def top_spenders_by_country(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """Top-k net spenders per country."""
+    return SO.top_spenders_by_country(staged_events(spark, source_dir), k)
+
+
+def daily_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily game KPIs."""
+    return SO.daily_kpis(staged_events(spark, source_dir), staged_installs(spark, source_dir))
+
+
+def daily_revenue_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Country-days with anomalous purchase revenue."""
+    return SO.daily_revenue_anomalies(staged_events(spark, source_dir))
+
+
+def rolling_active_players(spark: SparkSession, source_dir: str) -> DataFrame:
+    """DAU, WAU, MAU and stickiness for every date."""
+    return SO.rolling_active_players(staged_events(spark, source_dir))
+
+
+# ---------------------------------------------------------------- marketing
+
+def roas_curve_dense(spark: SparkSession, source_dir: str, max_age: int = 90) -> DataFrame:
+    """Gap-free cumulative ROAS curve per cohort."""
+    return MK.roas_curve_dense(build_roas_cohorts(spark, source_dir), staged_events(spark, source_dir), max_age)
+
+
+def roas_dashboard_spend_weighted(
+    spark: SparkSession, source_dir: str, install_date: _dt.date = DEFAULT_DASHBOARD_DATE,
+    horizons: tuple[int, ...] = R.DEFAULT_HORIZONS,
+) -> DataFrame:
+    """Spend-weighted ROAS per media source for one install date."""
+    events = staged_events(spark, source_dir)
+    dense = MK.roas_curve_dense(build_roas_cohorts(spark, source_dir), events, max(horizons))
+    return MK.roas_dashboard_spend_weighted(dense, staged_spend(spark, source_dir), events, install_date, horizons)
+
+
+def payback_age(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First age at which cohort ROAS reaches 100 percent."""
+    return MK.payback_age(build_roas_cohorts(spark, source_dir))
+
+
+def weekly_roas_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly install cohorts per media source with day-7 and day-30 ROAS."""
+    return MK.weekly_roas_rollup(
+        staged_events(spark, source_dir), staged_installs(spark, source_dir), staged_spend(spark, source_dir)
+    )
+
+
+def spend_without_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Paid cohorts with spend but no ROAS row."""
+    return MK.spend_without_revenue(
+        build_roas_cohorts(spark, source_dir), staged_spend(spark, source_dir), staged_installs(spark, source_dir)
+    )
+
+
+def unattributed_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Priced revenue by attribution outcome."""
+    return MK.unattributed_revenue(staged_events(spark, source_dir), staged_installs(spark, source_dir))
+
+
+def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily purchase, priced, attributed and unmatched revenue."""
+    return MK.revenue_reconciliation(staged_events(spark, source_dir), staged_installs(spark, source_dir))
+
+
+def cost_per_install(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cost per install per install date, source and country."""
+    return MK.cost_per_install(staged_installs(spark, source_dir), staged_spend(spark, source_dir))
+
+
+def media_source_label_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Media source labels that differ only by case or surrounding white space."""
+    return MK.media_source_label_variants(staged_installs(spark, source_dir), staged_spend(spark, source_dir))
+
+
+# ---------------------------------------------------------------- approximate and sampled
+
+def approx_daily_active(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct active players per date."""
+    return AP.approx_daily_active(staged_events(spark, source_dir))
+
+
+def approx_play_duration_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sketched play-duration percentiles per tournament."""
+    return AP.approx_play_duration_quantiles(staged_events(spark, source_dir))
+
+
+def approx_heavy_hitter_players(spark: SparkSession, source_dir: str, phi: float = 0.01) -> DataFrame:
+    """Players generating at least ``phi`` of all rows."""
+    return AP.approx_heavy_hitter_players(TB.read_raw_events(spark, source_dir), phi)
+
+
+def sample_player_days(spark: SparkSession, source_dir: str, rate: float = 0.1, seed: int = 7) -> DataFrame:
+    """Player-level reproducible sample of the daily player table."""
+    return AP.sample_player_days(build_player_days(spark, source_dir), rate, seed)
