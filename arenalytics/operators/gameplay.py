@@ -9,7 +9,10 @@ from arenalytics.functions.events import CLAIM, CLOSE, FINISH, JOIN, is_event
 from arenalytics.functions.measures import (
     MICROS_PER_HOUR, MICROS_PER_MINUTE, epoch, epoch_micros, seconds_between,
 )
+from arenalytics.operators.games import GAMES_SQL
+from arenalytics.operators.rooms import ROOMS_SQL
 from arenalytics.operators.selection import nearest_rank_quantiles, null_safe_join
+from arenalytics.operators.staging import STAGED_EVENTS_SQL, STAGED_TABLES_SQL
 from arenalytics.operators.sequence import with_previous
 
 LOST_EVENTS = (FINISH, CLOSE, CLAIM)
@@ -338,3 +341,197 @@ def sessionize_player_events(staged: DataFrame, gap_minutes: int = 30) -> DataFr
         )
         .withColumn("duration_seconds", seconds_between(F.col("session_start"), F.col("session_end")))
     )
+
+
+# Reference SQL (DuckDB dialect) for the gameplay reports, over the raw tables.
+def _over(inner: str, name: str) -> str:
+    return f"WITH {name} AS ({inner})\n"
+
+
+GAMES_LOST_AFTER_MIDNIGHT_SQL = STAGED_TABLES_SQL + """,
+joins AS (
+    SELECT DISTINCT date_utc, player_id, tournament_id, room_id FROM stg_events
+    WHERE event_name = 'tournamentJoined' AND timestamp_utc IS NOT NULL
+),
+lost AS (
+    SELECT e.* FROM stg_events e
+    WHERE e.event_name IN ('tournamentFinished', 'tournamentRoomClosed', 'tournamentRewardClaimed')
+      AND NOT EXISTS (SELECT 1 FROM joins j
+                      WHERE j.date_utc IS NOT DISTINCT FROM e.date_utc AND j.player_id IS NOT DISTINCT FROM e.player_id
+                        AND j.tournament_id IS NOT DISTINCT FROM e.tournament_id AND j.room_id IS NOT DISTINCT FROM e.room_id)
+)
+SELECT date_utc, event_name, count(*) AS lost_rows,
+    count(DISTINCT (coalesce(player_id, '<null>'), coalesce(tournament_id, '<null>'), coalesce(room_id, '<null>'))) AS seats,
+    coalesce(sum(CASE WHEN event_name = 'tournamentRewardClaimed' THEN coins_claimed END), 0) AS lost_coins_claimed
+FROM lost GROUP BY date_utc, event_name
+"""
+
+ROOM_TIMING_ANOMALIES_SQL = _over(ROOMS_SQL, "rooms") + """,
+ev AS (""" + STAGED_EVENTS_SQL + """),
+latest AS (SELECT max(timestamp_utc) AS t FROM ev),
+tagged AS (
+    SELECT r.*, CASE
+        WHEN room_open_time IS NULL THEN 'no_join'
+        WHEN room_closing_time < room_open_time THEN 'closed_before_open'
+        WHEN is_closed = 0 AND room_open_time < (SELECT t FROM latest) - INTERVAL 24 HOUR THEN 'never_closed'
+        WHEN room_open_duration > 1440 THEN 'long_open' END AS anomaly
+    FROM rooms r
+)
+SELECT room_id, anomaly, tournament_id, room_open_time, room_closing_time FROM tagged WHERE anomaly IS NOT NULL
+"""
+
+TOURNAMENT_DAILY_STATS_SQL = _over(ROOMS_SQL, "rooms") + """
+SELECT CAST(room_open_time AS DATE) AS open_date, tournament_id, count(*) AS rooms,
+    count(*) FILTER (WHERE is_full = 1) AS full_rooms, count(*) FILTER (WHERE is_closed = 1) AS closed_rooms,
+    sum(actual_players) AS seats, sum(players_capacity) AS capacity,
+    CASE WHEN sum(players_capacity) > 0 THEN sum(actual_players) / sum(players_capacity) END AS fill_rate,
+    sum(total_coins_sink) AS coins_sink, sum(total_coins_rewards) AS coins_rewards,
+    sum(total_coins_sink) - sum(total_coins_rewards) AS house_margin
+FROM rooms WHERE room_open_time IS NOT NULL GROUP BY ALL
+"""
+
+HOURLY_ROOM_CONCURRENCY_SQL = _over(ROOMS_SQL, "rooms") + """,
+hours AS (
+    SELECT unnest(generate_series(date_trunc('hour', room_open_time), date_trunc('hour', room_closing_time),
+                                  INTERVAL 1 HOUR)) AS hour_start, actual_players
+    FROM rooms WHERE room_open_time IS NOT NULL AND room_closing_time IS NOT NULL
+      AND room_open_time <= room_closing_time
+)
+SELECT hour_start, count(*) AS open_rooms, sum(actual_players) AS seats FROM hours GROUP BY hour_start
+"""
+
+TOURNAMENT_LEADERBOARD_SQL = STAGED_TABLES_SQL + """,
+totals AS (
+    SELECT date_utc, tournament_id, player_id, sum(score) AS total_score, count(*) AS finishes
+    FROM stg_events
+    WHERE event_name = 'tournamentFinished' AND player_id IS NOT NULL AND tournament_id IS NOT NULL
+      AND date_utc IS NOT NULL AND score IS NOT NULL
+    GROUP BY ALL
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY date_utc, tournament_id
+                                 ORDER BY total_score DESC, finishes ASC, player_id ASC) AS rank
+    FROM totals
+)
+SELECT date_utc, tournament_id, rank, player_id, total_score, finishes FROM ranked WHERE rank <= 100
+"""
+
+PLAYER_WIN_RATE_SQL = _over(GAMES_SQL, "games") + """
+SELECT player_id, tournament_id, count(*) AS games,
+    count(*) FILTER (WHERE did_claim_reward = 1 AND reward > 0) AS wins,
+    (count(*) FILTER (WHERE did_claim_reward = 1 AND reward > 0)) / count(*) AS win_rate,
+    avg(position) AS avg_position,
+    coalesce(sum(reward) FILTER (WHERE did_claim_reward = 1 AND reward > 0), 0) AS coins_won
+FROM games GROUP BY ALL
+"""
+
+UNCLAIMED_REWARDS_SQL = STAGED_TABLES_SQL + """
+SELECT player_id, room_id, max(tournament_id) AS tournament_id,
+    max(reward) FILTER (WHERE event_name = 'tournamentRoomClosed') AS reward,
+    max(timestamp_utc) FILTER (WHERE event_name = 'tournamentRoomClosed') AS close_time
+FROM stg_events WHERE player_id IS NOT NULL AND room_id IS NOT NULL
+GROUP BY player_id, room_id
+HAVING count(*) FILTER (WHERE event_name = 'tournamentRoomClosed' AND reward > 0) > 0
+   AND count(*) FILTER (WHERE event_name = 'tournamentRewardClaimed') = 0
+"""
+
+OVERFULL_ROOMS_SQL = _over(ROOMS_SQL, "rooms") + """,
+ev AS (""" + STAGED_EVENTS_SQL + """),
+j AS (SELECT room_id, count(*) AS join_rows, max(timestamp_utc) AS last_join_time
+      FROM ev WHERE event_name = 'tournamentJoined' GROUP BY room_id)
+SELECT r.room_id, r.tournament_id, r.players_capacity, r.actual_players,
+    r.actual_players - r.players_capacity AS extra_players, coalesce(j.join_rows, 0) AS join_rows, j.last_join_time
+FROM rooms r LEFT JOIN j ON r.room_id = j.room_id
+WHERE r.players_capacity IS NOT NULL AND r.actual_players > r.players_capacity
+"""
+
+CLAIM_LATENCY_SQL = STAGED_TABLES_SQL + """,
+seats AS (
+    SELECT player_id, room_id, max(tournament_id) AS tournament_id,
+        epoch_us(min(timestamp_utc) FILTER (WHERE event_name = 'tournamentRewardClaimed')
+                 - max(timestamp_utc) FILTER (WHERE event_name = 'tournamentRoomClosed')) / 1e6 AS latency
+    FROM stg_events WHERE player_id IS NOT NULL AND room_id IS NOT NULL GROUP BY ALL
+),
+ranked AS (
+    SELECT tournament_id, latency,
+        row_number() OVER (PARTITION BY tournament_id ORDER BY latency) AS rn,
+        count(*) OVER (PARTITION BY tournament_id) AS n
+    FROM seats WHERE latency IS NOT NULL
+)
+SELECT tournament_id, max(n) AS seats,
+    max(latency) FILTER (WHERE rn = ceil(n * 0.5)) AS median_seconds,
+    max(latency) FILTER (WHERE rn = ceil(n * 9 / 10)) AS p90_seconds,
+    count(*) FILTER (WHERE latency > 86400) AS over_one_day
+FROM ranked GROUP BY tournament_id
+"""
+
+PLAYER_DAY_STREAKS_SQL = _over(GAMES_SQL, "games") + """,
+ordered AS (
+    SELECT date_utc, player_id, CASE WHEN did_claim_reward = 1 AND reward > 0 THEN 1 ELSE 0 END AS won,
+        row_number() OVER (PARTITION BY date_utc, player_id
+                           ORDER BY joined_time NULLS LAST, room_id NULLS LAST, tournament_id NULLS LAST) AS rn
+    FROM games
+),
+marked AS (
+    SELECT *, CASE WHEN won IS DISTINCT FROM lag(won) OVER (PARTITION BY date_utc, player_id ORDER BY rn)
+                   THEN 1 ELSE 0 END AS new_run
+    FROM ordered
+),
+runs AS (
+    SELECT *, sum(new_run) OVER (PARTITION BY date_utc, player_id ORDER BY rn) AS run_id FROM marked
+),
+lengths AS (SELECT date_utc, player_id, won, run_id, count(*) AS len FROM runs GROUP BY ALL)
+SELECT date_utc, player_id, sum(len) AS games,
+    coalesce(max(len) FILTER (WHERE won = 1), 0) AS max_reward_won_streak,
+    coalesce(max(len) FILTER (WHERE won = 0), 0) AS max_losing_streak
+FROM lengths GROUP BY date_utc, player_id
+"""
+
+SUSPICIOUS_PLAYERS_SQL = STAGED_TABLES_SQL + """,
+j AS (SELECT * FROM stg_events WHERE event_name = 'tournamentJoined' AND player_id IS NOT NULL AND room_id IS NOT NULL),
+daily AS (SELECT player_id, date_utc, count(DISTINCT room_id) AS rooms FROM j GROUP BY ALL),
+d AS (SELECT player_id, count(*) FILTER (WHERE rooms > 150) AS flagged_days, max(rooms) AS max_daily_rooms
+      FROM daily GROUP BY player_id),
+m AS (SELECT player_id, count(*) AS multi_seat_rooms FROM (
+        SELECT player_id, room_id FROM j GROUP BY ALL HAVING count(DISTINCT timestamp_utc) >= 2) GROUP BY player_id)
+SELECT d.player_id, d.flagged_days, d.max_daily_rooms, coalesce(m.multi_seat_rooms, 0) AS multi_seat_rooms
+FROM d LEFT JOIN m ON d.player_id = m.player_id
+WHERE d.flagged_days > 0 OR coalesce(m.multi_seat_rooms, 0) > 0
+"""
+
+LEVEL_DISTRIBUTION_DAILY_SQL = STAGED_TABLES_SQL + """
+SELECT date_utc, level, count(*) AS players FROM (
+    SELECT date_utc, player_id, max(level) AS level FROM stg_events
+    WHERE date_utc IS NOT NULL AND player_id IS NOT NULL AND level IS NOT NULL GROUP BY ALL)
+GROUP BY ALL
+"""
+
+COIN_ECONOMY_DAILY_SQL = STAGED_TABLES_SQL + """
+SELECT date_utc,
+    coalesce(sum(entry_fee) FILTER (WHERE event_name = 'tournamentJoined'), 0) AS coins_sink_entry,
+    coalesce(sum(coins_claimed) FILTER (WHERE event_name = 'tournamentRewardClaimed'), 0) AS coins_source_rewards,
+    coalesce(sum(coins_spent) FILTER (WHERE event_name = 'purchase'), 0) AS coins_source_purchases,
+    coalesce(sum(coins_claimed) FILTER (WHERE event_name = 'tournamentRewardClaimed'), 0)
+      + coalesce(sum(coins_spent) FILTER (WHERE event_name = 'purchase'), 0)
+      - coalesce(sum(entry_fee) FILTER (WHERE event_name = 'tournamentJoined'), 0) AS net_flow,
+    count(DISTINCT player_id) AS players
+FROM stg_events GROUP BY date_utc
+"""
+
+SESSIONIZE_PLAYER_EVENTS_SQL = STAGED_TABLES_SQL + """,
+ev AS (
+    SELECT player_id, timestamp_utc, event_name,
+        lag(timestamp_utc) OVER (PARTITION BY player_id ORDER BY timestamp_utc) AS prev
+    FROM stg_events WHERE player_id IS NOT NULL AND timestamp_utc IS NOT NULL
+),
+marked AS (
+    SELECT *, sum(CASE WHEN prev IS NULL OR timestamp_utc - prev > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+        OVER (PARTITION BY player_id ORDER BY timestamp_utc RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+        AS session_index
+    FROM ev
+)
+SELECT player_id, session_index, min(timestamp_utc) AS session_start, max(timestamp_utc) AS session_end,
+    count(*) AS events, count(*) FILTER (WHERE event_name = 'tournamentJoined') AS joins,
+    epoch_us(max(timestamp_utc) - min(timestamp_utc)) / 1e6 AS duration_seconds
+FROM marked GROUP BY player_id, session_index
+"""

@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 
 from arenalytics.functions.events import PURCHASE, is_event
 from arenalytics.functions.measures import roas_percentage, rounded_ratio
-from arenalytics.operators.roas import COHORT_KEYS, DEFAULT_HORIZONS, attribute_revenue, priced_revenue_by_day
+from arenalytics.operators.roas import (
+    COHORT_KEYS, DEFAULT_HORIZONS, ROAS_COHORTS_SQL, attribute_revenue, priced_revenue_by_day,
+)
+from arenalytics.operators.staging import (
+    STAGED_EVENTS_SQL, STAGED_INSTALLS_SQL, STAGED_SPEND_SQL, STAGED_TABLES_SQL,
+)
 
 
 def roas_curve_dense(cohorts: DataFrame, staged: DataFrame, max_age: int = 90) -> DataFrame:
@@ -249,3 +254,159 @@ def media_source_label_variants(installs: DataFrame, spend: DataFrame) -> DataFr
         )
         .where(F.size("labels") >= 2)
     )
+
+
+# Reference SQL (DuckDB dialect) for the marketing reports, over the raw tables.
+def _tenths(revenue: str, spend: str) -> str:
+    """ROAS in tenths of a percent, halves away from zero, as exact integer arithmetic."""
+    return (f"sign({revenue}) * ((2000 * abs(CAST({revenue} * 100 AS HUGEINT)) + CAST({spend} * 100 AS HUGEINT))"
+            f" // (2 * CAST({spend} * 100 AS HUGEINT))) / 10.0")
+
+
+ROAS_CURVE_DENSE_SQL = "WITH cohorts AS (" + ROAS_COHORTS_SQL + "), ev AS (" + STAGED_EVENTS_SQL + """),
+spans AS (
+    SELECT install_date, media_source, country, max(total_spend) AS total_spend,
+        least(90, date_diff('day', install_date, (SELECT max(date_utc) FROM ev))) AS top
+    FROM cohorts GROUP BY ALL
+),
+grid AS (SELECT s.*, unnest(range(0, top + 1)) AS days_since_install FROM spans s WHERE top >= 0),
+filled AS (
+    SELECT g.install_date, g.media_source, g.country, g.days_since_install, g.total_spend,
+        coalesce((SELECT c.cumulative_revenue FROM cohorts c
+                  WHERE c.install_date = g.install_date AND c.media_source = g.media_source AND c.country = g.country
+                    AND c.days_since_install <= g.days_since_install
+                  ORDER BY c.days_since_install DESC LIMIT 1), 0) AS cumulative_revenue
+    FROM grid g
+)
+SELECT install_date, media_source, country, days_since_install, cumulative_revenue, total_spend,
+    CASE WHEN total_spend > 0 THEN """ + _tenths("cumulative_revenue", "total_spend") + """ END AS roas_percentage
+FROM filled
+"""
+
+ROAS_DASHBOARD_SPEND_WEIGHTED_SQL = "WITH dense AS (" + ROAS_CURVE_DENSE_SQL + "), ev AS (" + STAGED_EVENTS_SQL + \
+    "), sp AS (" + STAGED_SPEND_SQL + """),
+sources AS (
+    SELECT media_source FROM dense WHERE install_date = DATE '2024-07-01'
+    UNION SELECT media_source FROM sp WHERE install_date = DATE '2024-07-01'
+),
+agg AS (
+    SELECT s.media_source,
+        coalesce((SELECT sum(cumulative_revenue) FROM dense d WHERE d.media_source = s.media_source
+                  AND d.install_date = DATE '2024-07-01' AND d.days_since_install = 7), 0) AS r7,
+        coalesce((SELECT sum(cumulative_revenue) FROM dense d WHERE d.media_source = s.media_source
+                  AND d.install_date = DATE '2024-07-01' AND d.days_since_install = 30), 0) AS r30,
+        coalesce((SELECT sum(cumulative_revenue) FROM dense d WHERE d.media_source = s.media_source
+                  AND d.install_date = DATE '2024-07-01' AND d.days_since_install = 90), 0) AS r90,
+        (SELECT sum(spend) FROM sp WHERE sp.media_source = s.media_source AND sp.install_date = DATE '2024-07-01') AS spend,
+        (SELECT max(date_utc) FROM ev) AS last_day
+    FROM sources s
+)
+SELECT media_source,
+    CASE WHEN spend > 0 AND DATE '2024-07-01' + 7 <= last_day THEN """ + _tenths("r7", "spend") + """ END AS d7,
+    CASE WHEN spend > 0 AND DATE '2024-07-01' + 30 <= last_day THEN """ + _tenths("r30", "spend") + """ END AS d30,
+    CASE WHEN spend > 0 AND DATE '2024-07-01' + 90 <= last_day THEN """ + _tenths("r90", "spend") + """ END AS d90
+FROM agg
+"""
+
+PAYBACK_AGE_SQL = "WITH cohorts AS (" + ROAS_COHORTS_SQL + """)
+SELECT install_date, media_source, country, max(total_spend) AS total_spend,
+    min(days_since_install) FILTER (WHERE roas_percentage >= 100) AS payback_day,
+    max(days_since_install) AS last_age, arg_max(roas_percentage, days_since_install) AS last_roas
+FROM cohorts WHERE total_spend > 0 GROUP BY ALL
+"""
+
+WEEKLY_ROAS_ROLLUP_SQL = STAGED_TABLES_SQL + """,
+pairs AS (
+    SELECT i.install_date, i.media_source, date_diff('day', i.install_date, e.date_utc) AS age, e.price_usd
+    FROM stg_events e JOIN stg_installs i
+      ON e.player_id = i.player_id AND e.country_code = i.install_country AND e.date_utc >= i.install_date
+    WHERE e.price_usd IS NOT NULL
+),
+keys AS (
+    SELECT date_trunc('week', install_date)::DATE AS week_start, media_source FROM stg_installs WHERE install_date IS NOT NULL
+    UNION SELECT date_trunc('week', install_date)::DATE, media_source FROM stg_spend WHERE install_date IS NOT NULL
+    UNION SELECT date_trunc('week', install_date)::DATE, media_source FROM pairs
+),
+agg AS (
+    SELECT k.week_start, k.media_source,
+        (SELECT count(*) FROM stg_installs i WHERE date_trunc('week', i.install_date)::DATE = k.week_start
+            AND i.media_source = k.media_source) AS installs,
+        coalesce((SELECT sum(spend) FROM stg_spend s WHERE date_trunc('week', s.install_date)::DATE = k.week_start
+            AND s.media_source = k.media_source), 0) AS spend,
+        coalesce((SELECT sum(price_usd) FROM pairs p WHERE date_trunc('week', p.install_date)::DATE = k.week_start
+            AND p.media_source = k.media_source AND p.age <= 7), 0) AS revenue_d7,
+        coalesce((SELECT sum(price_usd) FROM pairs p WHERE date_trunc('week', p.install_date)::DATE = k.week_start
+            AND p.media_source = k.media_source AND p.age <= 30), 0) AS revenue_d30
+    FROM keys k
+)
+SELECT *, CASE WHEN spend > 0 THEN """ + _tenths("revenue_d7", "spend") + """ END AS roas_d7,
+    CASE WHEN spend > 0 THEN """ + _tenths("revenue_d30", "spend") + """ END AS roas_d30
+FROM agg
+"""
+
+SPEND_WITHOUT_REVENUE_SQL = "WITH cohorts AS (" + ROAS_COHORTS_SQL + "), sp AS (" + STAGED_SPEND_SQL + \
+    "), inst AS (" + STAGED_INSTALLS_SQL + """)
+SELECT s.install_date, s.media_source, s.country, sum(s.spend) AS total_spend,
+    (SELECT count(*) FROM inst i WHERE i.install_date = s.install_date AND i.media_source = s.media_source
+        AND i.install_country = s.country) AS installs
+FROM sp s
+WHERE s.install_date IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM cohorts c WHERE c.install_date = s.install_date AND c.media_source = s.media_source
+      AND c.country = s.country)
+GROUP BY s.install_date, s.media_source, s.country
+"""
+
+UNATTRIBUTED_REVENUE_SQL = STAGED_TABLES_SQL + """,
+tagged AS (
+    SELECT e.price_usd, CASE
+        WHEN EXISTS (SELECT 1 FROM stg_installs i WHERE i.player_id = e.player_id AND i.install_country = e.country_code
+                     AND i.install_date <= e.date_utc) THEN 'attributed'
+        WHEN NOT EXISTS (SELECT 1 FROM stg_installs i WHERE i.player_id = e.player_id) THEN 'no_install'
+        WHEN NOT EXISTS (SELECT 1 FROM stg_installs i WHERE i.player_id = e.player_id
+                         AND i.install_country = e.country_code) THEN 'country_mismatch'
+        ELSE 'before_install' END AS reason
+    FROM stg_events e WHERE e.price_usd IS NOT NULL
+)
+SELECT reason, count(*) AS events, sum(price_usd) AS revenue FROM tagged GROUP BY reason
+"""
+
+REVENUE_RECONCILIATION_SQL = STAGED_TABLES_SQL + """,
+ev AS (
+    SELECT e.*, (SELECT count(*) FROM stg_installs i WHERE i.player_id = e.player_id
+                 AND i.install_country = e.country_code AND i.install_date <= e.date_utc) AS pairs
+    FROM stg_events e WHERE e.price_usd IS NOT NULL
+)
+SELECT date_utc, coalesce(sum(price_usd) FILTER (WHERE event_name = 'purchase'), 0) AS purchase_revenue,
+    sum(price_usd) AS priced_revenue, sum(price_usd * pairs) AS attributed_revenue,
+    coalesce(sum(price_usd) FILTER (WHERE pairs = 0), 0) AS unmatched_revenue
+FROM ev GROUP BY date_utc
+"""
+
+COST_PER_INSTALL_SQL = STAGED_TABLES_SQL + """,
+keys AS (
+    SELECT install_date, media_source, install_country AS country FROM stg_installs WHERE install_date IS NOT NULL
+    UNION SELECT install_date, media_source, country FROM stg_spend WHERE install_date IS NOT NULL
+),
+agg AS (
+    SELECT k.*,
+        (SELECT count(DISTINCT player_id) FROM stg_installs i WHERE i.install_date = k.install_date
+            AND i.media_source = k.media_source AND i.install_country = k.country) AS installs,
+        (SELECT sum(spend) FROM stg_spend s WHERE s.install_date = k.install_date
+            AND s.media_source = k.media_source AND s.country = k.country) AS spend
+    FROM keys k
+)
+SELECT *, CASE WHEN installs > 0 AND spend IS NOT NULL THEN
+    sign(spend) * ((2 * abs(CAST(spend * 100 AS HUGEINT)) * 100 + installs) // (2 * installs)) / 10000.0 END AS cpi
+FROM agg
+"""
+
+MEDIA_SOURCE_LABEL_VARIANTS_SQL = STAGED_TABLES_SQL + """,
+labels AS (
+    SELECT media_source AS label, count(*) AS i, 0 AS s FROM stg_installs GROUP BY 1
+    UNION ALL SELECT media_source, 0, count(*) FROM stg_spend GROUP BY 1
+),
+per_label AS (SELECT label, sum(i) AS i, sum(s) AS s FROM labels WHERE label IS NOT NULL GROUP BY label)
+SELECT lower(regexp_replace(label, '^\\s+|\\s+$', '', 'g')) AS normalized,
+    list_sort(list(label)) AS labels, sum(i) AS install_rows, sum(s) AS spend_lines
+FROM per_label GROUP BY 1 HAVING count(*) >= 2
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arenalytics.functions.events import CLAIM, FINISH, JOIN, PURCHASE, SESSION, is_event
+from arenalytics.operators.staging import STAGED_TABLES_SQL
 
 ARPU_AGES = (0, 1, 3, 7, 14, 30, 60, 90)
 FUNNEL_STEPS = ("any_event", "session", "joined", "finished", "claimed", "purchased")
@@ -288,3 +289,139 @@ def duplicate_installs(installs: DataFrame) -> DataFrame:
 def as_date(value) -> _dt.date:
     """Accept a date or ISO text."""
     return value if isinstance(value, _dt.date) else _dt.date.fromisoformat(str(value))
+
+
+# Reference SQL (DuckDB dialect) for the player and cohort reports, over the raw tables.
+_FIRST_INSTALLS_SQL = STAGED_TABLES_SQL + """,
+first_install AS (
+    SELECT player_id, install_date, media_source, install_country FROM (
+        SELECT *, row_number() OVER (PARTITION BY player_id
+            ORDER BY install_date, media_source COLLATE "C", install_country COLLATE "C") AS rn
+        FROM stg_installs WHERE install_date IS NOT NULL) WHERE rn = 1
+),
+last_day AS (SELECT max(date_utc) AS d FROM stg_events)
+"""
+
+RETENTION_BY_COHORT_SQL = _FIRST_INSTALLS_SQL + """,
+act AS (SELECT DISTINCT player_id, date_utc FROM stg_events WHERE player_id IS NOT NULL AND date_utc IS NOT NULL),
+flags AS (
+    SELECT f.player_id, f.install_date, f.media_source,
+        EXISTS (SELECT 1 FROM act a WHERE a.player_id = f.player_id AND a.date_utc = f.install_date + 1) AS r1,
+        EXISTS (SELECT 1 FROM act a WHERE a.player_id = f.player_id AND a.date_utc = f.install_date + 7) AS r7,
+        EXISTS (SELECT 1 FROM act a WHERE a.player_id = f.player_id AND a.date_utc = f.install_date + 30) AS r30
+    FROM first_install f
+)
+SELECT install_date, media_source, count(*) AS installs,
+    count(*) FILTER (WHERE r1) AS d1, count(*) FILTER (WHERE r7) AS d7, count(*) FILTER (WHERE r30) AS d30,
+    CASE WHEN install_date + 1 <= (SELECT d FROM last_day) THEN count(*) FILTER (WHERE r1) / count(*) END AS d1_rate,
+    CASE WHEN install_date + 7 <= (SELECT d FROM last_day) THEN count(*) FILTER (WHERE r7) / count(*) END AS d7_rate,
+    CASE WHEN install_date + 30 <= (SELECT d FROM last_day) THEN count(*) FILTER (WHERE r30) / count(*) END AS d30_rate
+FROM flags GROUP BY install_date, media_source
+"""
+
+COHORT_ARPU_CURVE_SQL = _FIRST_INSTALLS_SQL + """,
+ages AS (SELECT unnest([0, 1, 3, 7, 14, 30, 60, 90]) AS age),
+cohorts AS (SELECT install_date, media_source, count(*) AS installs FROM first_install GROUP BY ALL),
+grid AS (SELECT c.*, a.age FROM cohorts c, ages a WHERE c.install_date + a.age <= (SELECT d FROM last_day)),
+rev AS (
+    SELECT f.install_date, f.media_source, date_diff('day', f.install_date, e.date_utc) AS age, e.price_usd
+    FROM first_install f JOIN stg_events e ON e.player_id = f.player_id
+    WHERE e.price_usd IS NOT NULL AND e.date_utc >= f.install_date
+)
+SELECT g.install_date, g.media_source, g.age, g.installs,
+    coalesce((SELECT sum(r.price_usd) FROM rev r WHERE r.install_date = g.install_date
+              AND r.media_source = g.media_source AND r.age <= g.age), 0) AS revenue,
+    coalesce((SELECT sum(r.price_usd) FROM rev r WHERE r.install_date = g.install_date
+              AND r.media_source = g.media_source AND r.age <= g.age), 0) / g.installs AS arpi
+FROM grid g
+"""
+
+PAYER_CONVERSION_BY_COHORT_SQL = _FIRST_INSTALLS_SQL + """,
+paid AS (
+    SELECT f.player_id, min(date_diff('day', f.install_date, e.date_utc)) AS age
+    FROM first_install f JOIN stg_events e ON e.player_id = f.player_id
+    WHERE e.event_name = 'purchase' AND e.price_usd > 0 AND e.date_utc >= f.install_date
+    GROUP BY f.player_id
+)
+SELECT f.install_date, f.media_source, count(*) AS installs,
+    count(*) FILTER (WHERE p.age <= 0) AS payers_d0, count(*) FILTER (WHERE p.age <= 7) AS payers_d7,
+    count(*) FILTER (WHERE p.age <= 30) AS payers_d30,
+    (count(*) FILTER (WHERE p.age <= 7)) / count(*) AS conversion_d7
+FROM first_install f LEFT JOIN paid p ON p.player_id = f.player_id
+GROUP BY f.install_date, f.media_source
+"""
+
+ONBOARDING_FUNNEL_SQL = _FIRST_INSTALLS_SQL + """,
+steps AS (SELECT unnest(['any_event', 'session', 'joined', 'finished', 'claimed', 'purchased']) AS step),
+hits AS (
+    SELECT f.player_id, s.step FROM first_install f CROSS JOIN steps s
+    WHERE EXISTS (SELECT 1 FROM stg_events e WHERE e.player_id = f.player_id AND e.date_utc = f.install_date
+        AND (s.step = 'any_event'
+             OR (s.step = 'session' AND e.event_name = 'sessionStart')
+             OR (s.step = 'joined' AND e.event_name = 'tournamentJoined')
+             OR (s.step = 'finished' AND e.event_name = 'tournamentFinished')
+             OR (s.step = 'claimed' AND e.event_name = 'tournamentRewardClaimed')
+             OR (s.step = 'purchased' AND e.event_name = 'purchase')))
+),
+cohorts AS (SELECT install_date, media_source, count(*) AS installs FROM first_install GROUP BY ALL)
+SELECT c.install_date, c.media_source, s.step, c.installs,
+    (SELECT count(*) FROM hits h JOIN first_install f ON f.player_id = h.player_id
+     WHERE h.step = s.step AND f.install_date = c.install_date AND f.media_source = c.media_source) AS players,
+    (SELECT count(*) FROM hits h JOIN first_install f ON f.player_id = h.player_id
+     WHERE h.step = s.step AND f.install_date = c.install_date AND f.media_source = c.media_source) / c.installs AS share
+FROM cohorts c CROSS JOIN steps s
+"""
+
+FIRST_PURCHASE_DELAY_SQL = _FIRST_INSTALLS_SQL + """,
+p AS (
+    SELECT f.player_id, f.install_date, f.media_source, e.timestamp_utc, e.date_utc, e.product_id, e.price_usd,
+        row_number() OVER (PARTITION BY f.player_id ORDER BY e.timestamp_utc, e.purchase_id COLLATE "C" NULLS LAST) AS rn
+    FROM first_install f JOIN stg_events e ON e.player_id = f.player_id
+    WHERE e.event_name = 'purchase' AND e.timestamp_utc IS NOT NULL AND e.date_utc >= f.install_date
+)
+SELECT player_id, install_date, media_source, timestamp_utc AS first_purchase_time,
+    date_diff('day', install_date, date_utc) AS days_to_first_purchase,
+    product_id AS first_product_id, price_usd AS first_price
+FROM p WHERE rn = 1
+"""
+
+PLAYER_LIFETIME_SUMMARY_SQL = _FIRST_INSTALLS_SQL + """,
+countries AS (
+    SELECT player_id, country_code, row_number() OVER (PARTITION BY player_id
+        ORDER BY count(*) DESC, country_code COLLATE "C") AS rn
+    FROM stg_events WHERE player_id IS NOT NULL AND country_code IS NOT NULL GROUP BY player_id, country_code
+),
+profile AS (
+    SELECT player_id, min(timestamp_utc) AS first_seen, max(timestamp_utc) AS last_seen,
+        count(DISTINCT date_utc) AS active_days,
+        count(DISTINCT room_id) FILTER (WHERE event_name = 'tournamentJoined') AS matches,
+        count(DISTINCT room_id) FILTER (WHERE event_name = 'tournamentRewardClaimed' AND reward > 0) AS wins,
+        coalesce(sum(price_usd) FILTER (WHERE event_name = 'purchase'), 0) AS revenue,
+        count(*) FILTER (WHERE event_name = 'purchase') AS purchases
+    FROM stg_events WHERE player_id IS NOT NULL GROUP BY player_id
+)
+SELECT p.*, c.country_code AS main_country, f.install_date, f.media_source
+FROM profile p
+LEFT JOIN countries c ON c.player_id = p.player_id AND c.rn = 1
+LEFT JOIN first_install f ON f.player_id = p.player_id
+"""
+
+COUNTRY_MISMATCH_PLAYERS_SQL = _FIRST_INSTALLS_SQL + """
+SELECT f.player_id, f.install_country, count(*) AS event_rows,
+    count(*) FILTER (WHERE e.country_code <> f.install_country) AS other_country_rows,
+    (count(*) FILTER (WHERE e.country_code <> f.install_country)) / count(*) AS other_country_share,
+    list_sort(list(DISTINCT e.country_code) FILTER (WHERE e.country_code <> f.install_country)) AS other_countries,
+    count(*) FILTER (WHERE e.country_code <> f.install_country AND e.price_usd IS NOT NULL) AS priced_rows_lost
+FROM first_install f JOIN stg_events e ON e.player_id = f.player_id
+WHERE e.country_code IS NOT NULL
+GROUP BY f.player_id, f.install_country
+HAVING count(*) FILTER (WHERE e.country_code <> f.install_country) > 0
+"""
+
+DUPLICATE_INSTALLS_SQL = STAGED_TABLES_SQL + """
+SELECT player_id, count(*) AS install_rows,
+    count(DISTINCT (coalesce(CAST(install_date AS VARCHAR), '<null>'), media_source, install_country)) AS distinct_rows,
+    min(install_date) AS first_install_date, max(install_date) AS last_install_date,
+    list_sort(list(DISTINCT media_source)) AS sources
+FROM stg_installs GROUP BY player_id HAVING count(*) >= 2
+"""

@@ -113,3 +113,32 @@ SELECT 'timestamp_utc' AS "column", t AS failures, CASE WHEN t = 0 THEN 1 ELSE 0
 UNION ALL
 SELECT 'player_id', p, CASE WHEN p = 0 THEN 1 ELSE 0 END FROM c
 """
+
+# Reference SQL (DuckDB dialect) for the cleaning and lateness reports.
+DEDUPE_RAW_EVENTS_SQL = """
+SELECT timestamp_utc, date_utc, event_name, player_id, level, balance_before, country_code, tournament_id, room_id,
+    entry_fee, coins_spent, players_capacity, play_duration, score, position, reward, coins_claimed, purchase_id,
+    product_id, price_usd, min(loaded_at) AS loaded_at, count(*) AS copies
+FROM raw_events GROUP BY ALL
+"""
+
+LATE_EVENT_REPORT_SQL = STAGED_TABLES_SQL + """,
+r AS (
+    SELECT s.date_utc, s.timestamp_utc,
+        (epoch_us(timezone('UTC', e.loaded_at)) - epoch_us(s.timestamp_utc)) / 3600e6 AS late_h
+    FROM (SELECT *, row_number() OVER () AS rid FROM raw_events) e
+    JOIN (SELECT *, row_number() OVER () AS rid FROM stg_events) s USING (rid)
+)
+SELECT date_utc, CASE WHEN timestamp_utc IS NULL THEN 'no_time' WHEN late_h < 1 THEN 'under_1h'
+    WHEN late_h < 24 THEN '1h_to_1d' WHEN late_h < 72 THEN '1d_to_3d' ELSE 'over_3d' END AS bucket,
+    count(*) AS rows, max(late_h) AS max_lateness_hours
+FROM r GROUP BY ALL
+"""
+
+DATE_TIMESTAMP_MISMATCH_SQL = STAGED_TABLES_SQL + """
+SELECT date_utc, date_diff('day', CAST(timestamp_utc AS DATE), date_utc) AS days_off, count(*) AS rows,
+    count(DISTINCT player_id) AS players
+FROM stg_events
+WHERE date_utc IS NOT NULL AND timestamp_utc IS NOT NULL AND date_utc <> CAST(timestamp_utc AS DATE)
+GROUP BY ALL
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arenalytics.functions.events import JOIN, PURCHASE, REFUND, is_event
+from arenalytics.operators.staging import STAGED_TABLES_SQL
 
 
 def refund_matching(staged: DataFrame) -> DataFrame:
@@ -187,3 +188,97 @@ def rolling_active_players(staged: DataFrame) -> DataFrame:
                       for m in ("dau", "wau", "mau")]
     )
     return counts.withColumn("stickiness", F.when(F.col("mau") > 0, F.col("dau") / F.col("mau")))
+
+
+# Reference SQL (DuckDB dialect) for the store and activity reports, over the raw tables.
+REFUND_MATCHING_SQL = STAGED_TABLES_SQL + """,
+o AS (
+    SELECT purchase_id,
+        count(*) FILTER (WHERE event_name = 'purchaseRefund') AS refunds,
+        -sum(price_usd) FILTER (WHERE event_name = 'purchaseRefund') AS refunded,
+        count(*) FILTER (WHERE event_name = 'purchase') AS purchase_rows,
+        max(price_usd) FILTER (WHERE event_name = 'purchase') AS purchase_price,
+        date_diff('day', min(date_utc) FILTER (WHERE event_name = 'purchase'),
+                  min(date_utc) FILTER (WHERE event_name = 'purchaseRefund')) AS days_to_refund
+    FROM stg_events WHERE purchase_id IS NOT NULL GROUP BY purchase_id
+)
+SELECT purchase_id, refunds, refunded, purchase_rows, purchase_price,
+    CASE WHEN purchase_rows = 0 THEN 'orphan' WHEN refunded > purchase_price THEN 'over_refunded' ELSE 'matched' END AS status,
+    days_to_refund
+FROM o WHERE refunds > 0
+"""
+
+PRODUCT_REVENUE_DAILY_SQL = STAGED_TABLES_SQL + """
+SELECT date_utc, product_id,
+    count(*) FILTER (WHERE event_name = 'purchase') AS purchases,
+    count(*) FILTER (WHERE event_name = 'purchaseRefund') AS refunds,
+    coalesce(sum(price_usd) FILTER (WHERE event_name = 'purchase'), 0) AS gross,
+    coalesce(-sum(price_usd) FILTER (WHERE event_name = 'purchaseRefund'), 0) AS refunded,
+    coalesce(sum(price_usd) FILTER (WHERE event_name = 'purchase'), 0)
+      - coalesce(-sum(price_usd) FILTER (WHERE event_name = 'purchaseRefund'), 0) AS net,
+    count(DISTINCT player_id) FILTER (WHERE event_name = 'purchase') AS buyers
+FROM stg_events WHERE event_name IN ('purchase', 'purchaseRefund') AND product_id IS NOT NULL
+GROUP BY date_utc, product_id
+"""
+
+TOP_SPENDERS_BY_COUNTRY_SQL = STAGED_TABLES_SQL + """,
+net AS (
+    SELECT country_code, player_id, sum(price_usd) AS net_revenue,
+        count(*) FILTER (WHERE event_name = 'purchase') AS purchases
+    FROM stg_events WHERE event_name IN ('purchase', 'purchaseRefund')
+      AND country_code IS NOT NULL AND player_id IS NOT NULL GROUP BY ALL
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY country_code ORDER BY net_revenue DESC, player_id) AS rank
+    FROM net WHERE net_revenue > 0
+)
+SELECT country_code, rank, player_id, net_revenue, purchases FROM ranked WHERE rank <= 10
+"""
+
+DAILY_KPIS_SQL = STAGED_TABLES_SQL + """,
+d AS (
+    SELECT date_utc, count(DISTINCT player_id) AS dau,
+        count(DISTINCT player_id) FILTER (WHERE event_name = 'purchase' AND price_usd > 0) AS payers,
+        coalesce(sum(price_usd) FILTER (WHERE event_name = 'purchase'), 0) AS revenue,
+        count(DISTINCT (player_id, room_id)) FILTER (WHERE event_name = 'tournamentJoined'
+            AND player_id IS NOT NULL AND room_id IS NOT NULL) AS matches
+    FROM stg_events WHERE date_utc IS NOT NULL GROUP BY date_utc
+),
+i AS (SELECT install_date, count(*) AS n FROM stg_installs GROUP BY install_date)
+SELECT d.date_utc, dau, payers, revenue, CASE WHEN dau > 0 THEN revenue / dau END AS arpdau, matches,
+    coalesce(i.n, 0) AS new_installs
+FROM d LEFT JOIN i ON i.install_date = d.date_utc
+"""
+
+DAILY_REVENUE_ANOMALIES_SQL = STAGED_TABLES_SQL + """,
+run AS (SELECT unnest(generate_series(min(date_utc), max(date_utc), INTERVAL 1 DAY))::DATE AS date_utc FROM stg_events),
+countries AS (SELECT DISTINCT country_code FROM stg_events WHERE event_name = 'purchase' AND country_code IS NOT NULL),
+daily AS (
+    SELECT c.country_code, r.date_utc,
+        coalesce((SELECT sum(price_usd) FROM stg_events e WHERE e.event_name = 'purchase'
+                  AND e.country_code = c.country_code AND e.date_utc = r.date_utc), 0) AS revenue
+    FROM countries c CROSS JOIN run r
+),
+w AS (
+    SELECT *, count(*) OVER p AS n, avg(revenue::DOUBLE) OVER p AS mean_28d, stddev_pop(revenue::DOUBLE) OVER p AS sd_28d
+    FROM daily WINDOW p AS (PARTITION BY country_code ORDER BY date_utc ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)
+)
+SELECT country_code, date_utc, revenue, mean_28d, sd_28d,
+    CASE WHEN sd_28d <> 0 THEN (revenue::DOUBLE - mean_28d) / sd_28d END AS z,
+    CASE WHEN abs(CASE WHEN sd_28d <> 0 THEN (revenue::DOUBLE - mean_28d) / sd_28d END) > 3 THEN 1 ELSE 0 END AS is_anomaly
+FROM w WHERE n = 28
+"""
+
+ROLLING_ACTIVE_PLAYERS_SQL = STAGED_TABLES_SQL + """,
+act AS (SELECT DISTINCT player_id, date_utc FROM stg_events WHERE player_id IS NOT NULL AND date_utc IS NOT NULL),
+run AS (SELECT unnest(generate_series(min(date_utc), max(date_utc), INTERVAL 1 DAY))::DATE AS date_utc FROM stg_events)
+SELECT r.date_utc,
+    (SELECT count(DISTINCT player_id) FROM act a WHERE a.date_utc = r.date_utc) AS dau,
+    (SELECT count(DISTINCT player_id) FROM act a WHERE a.date_utc BETWEEN r.date_utc - 6 AND r.date_utc) AS wau,
+    (SELECT count(DISTINCT player_id) FROM act a WHERE a.date_utc BETWEEN r.date_utc - 29 AND r.date_utc) AS mau,
+    CASE WHEN (SELECT count(DISTINCT player_id) FROM act a WHERE a.date_utc BETWEEN r.date_utc - 29 AND r.date_utc) > 0
+         THEN (SELECT count(DISTINCT player_id) FROM act a WHERE a.date_utc = r.date_utc)
+              / (SELECT count(DISTINCT player_id) FROM act a WHERE a.date_utc BETWEEN r.date_utc - 29 AND r.date_utc)
+    END AS stickiness
+FROM run r
+"""
