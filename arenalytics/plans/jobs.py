@@ -349,3 +349,18 @@ def approx_heavy_hitter_players(spark: SparkSession, source_dir: str, phi: float
 def sample_player_days(spark: SparkSession, source_dir: str, rate: float = 0.1, seed: int = 7) -> DataFrame:
     """Player-level reproducible sample of the daily player table."""
     return AP.sample_player_days(build_player_days(spark, source_dir), rate, seed)
+
+
+# ---------------------------------------------------------------- stored runs
+
+def run_all_models(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, run_ts: _dt.datetime | None = None
+) -> DataFrame:
+    """Full build of the seven stored tables; returns (table_name, rows).
+
+    Without ``warehouse_dir`` the tables go to a new folder under the
+    session's shared checkpoint folder.
+    """
+    from arenalytics.plans import runs
+
+    return runs.run_all_models(spark, source_dir, warehouse_dir or scratch_path(spark, "warehouse"), run_ts)
