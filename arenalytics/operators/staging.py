@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,13 +18,13 @@ def _typed(name: str, schema) -> F.Column:
     return F.col(name).cast(schema[name].dataType).alias(name)
 
 
-def stage_events(raw: DataFrame, run_ts: _dt.datetime | None = None) -> DataFrame:
+def stage_events(raw: DataFrame, run_ts: _dt.datetime | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """One staged row per raw event.
 
     The event time is read as wall-clock time without zone, the day-first
     date is parsed on its own (never derived from the time, so the two may
     disagree), three coin columns are zero-filled and the run is stamped.
-    ``loaded_at`` is not carried.
+    ``loaded_at`` is not carried; columns named in ``keep`` are carried after the staged ones.
     """
     passthrough = {
         name for name in S.STAGED_EVENTS_SCHEMA.fieldNames()
@@ -42,7 +43,7 @@ def stage_events(raw: DataFrame, run_ts: _dt.datetime | None = None) -> DataFram
             cols.append(audit_stamp(run_ts).alias(name))
         elif name in passthrough:
             cols.append(_typed(name, S.STAGED_EVENTS_SCHEMA))
-    return raw.select(*cols)
+    return raw.select(*cols, *keep)
 
 
 def stage_installs(raw: DataFrame, run_ts: _dt.datetime | None = None) -> DataFrame:
