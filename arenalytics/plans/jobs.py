@@ -16,6 +16,7 @@ from arenalytics.operators import approx as AP
 from arenalytics.operators import games as G
 from arenalytics.operators import gameplay as GP
 from arenalytics.operators import marketing as MK
+from arenalytics.operators import models as MD
 from arenalytics.operators import player_days as P
 from arenalytics.operators import players as PL
 from arenalytics.operators import quality as Q
@@ -23,7 +24,7 @@ from arenalytics.operators import roas as R
 from arenalytics.operators import rooms as RM
 from arenalytics.operators import staging as ST
 from arenalytics.operators import store as SO
-from arenalytics.session import scratch_path
+from arenalytics.session import checkpoint_dir, scratch_path
 from arenalytics.sources import tables as TB
 from arenalytics.sources.warehouse import read_stored, write_table
 
@@ -364,3 +365,44 @@ def run_all_models(
     from arenalytics.plans import runs
 
     return runs.run_all_models(spark, source_dir, warehouse_dir or scratch_path(spark, "warehouse"), run_ts)
+
+
+# ---------------------------------------------------------------- models and audits
+
+def payer_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Probability that a newly installed player pays within 30 days (held-out recent installs)."""
+    return MD.payer_propensity(staged_events(spark, source_dir), staged_installs(spark, source_dir))
+
+
+def churn_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Churn probability of currently active players."""
+    return MD.churn_risk(staged_events(spark, source_dir), staged_installs(spark, source_dir))
+
+
+def player_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Behavioural player segments."""
+    return MD.player_segments(staged_events(spark, source_dir), staged_installs(spark, source_dir))
+
+
+def player_skill_rating(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Elo-style skill ratings from room outcomes."""
+    checkpoint_dir(spark)
+    return MD.player_skill_rating(staged_events(spark, source_dir))
+
+
+def predict_cohort_d90_roas(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Day-90 ROAS forecasts for cohorts younger than 90 days."""
+    return MD.predict_cohort_d90_roas(roas_curve_dense(spark, source_dir))
+
+
+def coin_ledger_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unexplained coin balance jumps per player."""
+    return MD.coin_ledger_audit(staged_events(spark, source_dir))
+
+
+def coplay_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Connected communities of players sharing rooms."""
+    from arenalytics.operators.graph import coplay_components as components
+
+    checkpoint_dir(spark)
+    return components(staged_events(spark, source_dir))
