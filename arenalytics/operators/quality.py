@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from arenalytics import schemas as S
 from arenalytics.functions.measures import MICROS_PER_HOUR, epoch_micros, utc_wall_clock
@@ -13,6 +14,7 @@ from arenalytics.functions.parsing import day_first_date, event_timestamp
 from arenalytics.operators.staging import STAGED_TABLES_SQL
 
 NOT_NULL_COLUMNS = ("timestamp_utc", "player_id")
+QUARANTINE_SCHEMA = T.StructType([*S.RAW_EVENTS_SCHEMA.fields, T.StructField("reasons", T.ArrayType(T.StringType()))])
 
 
 def check_not_null(staged: DataFrame, columns: Sequence[str] = NOT_NULL_COLUMNS) -> DataFrame:
@@ -142,3 +144,24 @@ FROM stg_events
 WHERE date_utc IS NOT NULL AND timestamp_utc IS NOT NULL AND date_utc <> CAST(timestamp_utc AS DATE)
 GROUP BY ALL
 """
+
+QUARANTINE_BAD_EVENTS_SQL = r"""
+WITH parsed AS (
+    SELECT *,
+        CASE WHEN regexp_full_match(timestamp_utc, '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?')
+             THEN TRY_CAST(replace(timestamp_utc, 'T', ' ') AS TIMESTAMP) END AS ts,
+        CASE WHEN regexp_full_match(date_utc, '\d{1,2}/\d{1,2}/\d{4}')
+             THEN TRY(make_date(CAST(split_part(date_utc, '/', 3) AS INTEGER),
+                                CAST(split_part(date_utc, '/', 2) AS INTEGER),
+                                CAST(split_part(date_utc, '/', 1) AS INTEGER))) END AS d
+    FROM raw_events
+),
+tagged AS (
+    SELECT * EXCLUDE (ts, d), list_filter([
+        CASE WHEN ts IS NULL THEN 'bad_timestamp' END,
+        CASE WHEN d IS NULL THEN 'bad_date' END,
+        CASE WHEN player_id IS NULL THEN 'null_player' END], lambda x: x IS NOT NULL) AS reasons
+    FROM parsed
+)
+SELECT * FROM tagged WHERE len(reasons) > 0
+"""

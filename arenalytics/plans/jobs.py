@@ -406,3 +406,19 @@ def coplay_components(spark: SparkSession, source_dir: str) -> DataFrame:
 
     checkpoint_dir(spark)
     return components(staged_events(spark, source_dir))
+
+
+def quarantine_bad_events(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None, run_ts: _dt.datetime | None = None
+) -> DataFrame:
+    """Split raw events: good rows are staged into ``clean_events``; bad rows go to ``quarantine``.
+
+    A row is bad when its time or date cannot be read or its player is
+    missing; it keeps its raw text (so a corrected parser can replay it) plus
+    its reason codes. Returns the stored quarantine table.
+    """
+    out = (out_dir or scratch_path(spark, "quarantine")).rstrip("/")
+    good, bad = Q.split_bad_events(TB.read_raw_events(spark, source_dir))
+    write_table(ST.stage_events(good, run_ts), f"{out}/clean_events", ["date_utc"], ["player_id"])
+    write_table(bad, f"{out}/quarantine", [], ["loaded_at"])
+    return read_stored(spark, f"{out}/quarantine", Q.QUARANTINE_SCHEMA)
