@@ -23,8 +23,18 @@ def settled_balance(after_claim: Column, before: Column, fee: Column) -> Column:
 
 
 def epoch_micros(ts: Column) -> Column:
-    """Microseconds from 1970-01-01 00:00 to a wall-clock timestamp (zone-free)."""
-    return F.timestamp_diff("MICROSECOND", epoch(), ts)
+    """Microseconds from 1970-01-01 00:00 to a wall-clock timestamp.
+
+    Built from calendar parts of the timestamp without zone, so the result
+    never depends on the session time zone or its daylight-saving rules.
+    """
+    seconds = F.date_part(F.lit("SECOND"), ts) * F.lit(MICROS_PER_SECOND)
+    return (
+        F.unix_date(F.to_date(ts)).cast("bigint") * F.lit(24 * MICROS_PER_HOUR)
+        + F.hour(ts).cast("bigint") * F.lit(MICROS_PER_HOUR)
+        + F.minute(ts).cast("bigint") * F.lit(MICROS_PER_MINUTE)
+        + seconds.cast("bigint")
+    )
 
 
 def utc_wall_clock(instant: Column) -> Column:
@@ -32,14 +42,19 @@ def utc_wall_clock(instant: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch())
 
 
+def micros_between(start: Column, end: Column) -> Column:
+    """``end - start`` in microseconds of wall-clock time; NULL if either is NULL."""
+    return epoch_micros(end) - epoch_micros(start)
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """``end - start`` in fractional seconds; NULL if either is NULL."""
-    return F.timestamp_diff("MICROSECOND", start, end) / F.lit(float(MICROS_PER_SECOND))
+    return micros_between(start, end) / F.lit(float(MICROS_PER_SECOND))
 
 
 def minutes_between(start: Column, end: Column) -> Column:
     """``end - start`` in fractional minutes; NULL if either is NULL, may be negative."""
-    return F.timestamp_diff("MICROSECOND", start, end) / F.lit(float(MICROS_PER_MINUTE))
+    return micros_between(start, end) / F.lit(float(MICROS_PER_MINUTE))
 
 
 def bucket_start(ts: Column, width_micros: int) -> Column:

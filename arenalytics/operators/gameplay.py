@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from arenalytics.functions.events import CLAIM, CLOSE, FINISH, JOIN, is_event
 from arenalytics.functions.measures import (
-    MICROS_PER_HOUR, MICROS_PER_MINUTE, epoch, epoch_micros, seconds_between,
+    MICROS_PER_HOUR, MICROS_PER_MINUTE, epoch, epoch_micros, micros_between, seconds_between,
 )
 from arenalytics.operators.games import GAMES_SQL
 from arenalytics.operators.rooms import ROOMS_SQL
@@ -316,7 +316,7 @@ def sessionize_player_events(staged: DataFrame, gap_minutes: int = 30) -> DataFr
         "player_id", "timestamp_utc", F.when(is_event(JOIN), 1).otherwise(0).alias("is_join")
     )
     ev = with_previous(ev, "player_id", "timestamp_utc", ["timestamp_utc"])
-    gap = F.timestamp_diff("MICROSECOND", F.col("prev_timestamp_utc"), F.col("timestamp_utc"))
+    gap = micros_between(F.col("prev_timestamp_utc"), F.col("timestamp_utc"))
     ev = ev.withColumn(
         "start", F.when(F.col("prev_timestamp_utc").isNull() | (gap > gap_minutes * MICROS_PER_MINUTE), 1)
         .otherwise(0)
