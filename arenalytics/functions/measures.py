@@ -25,16 +25,17 @@ def settled_balance(after_claim: Column, before: Column, fee: Column) -> Column:
 def epoch_micros(ts: Column) -> Column:
     """Microseconds from 1970-01-01 00:00 to a wall-clock timestamp.
 
-    Built from calendar parts of the timestamp without zone, so the result
-    never depends on the session time zone or its daylight-saving rules.
+    Whole seconds come from calendar parts of the timestamp without zone, so
+    the result never depends on the session time zone or its daylight-saving
+    rules; the sub-second part is unchanged by any zone offset (offsets are
+    whole seconds).
     """
-    seconds = F.date_part(F.lit("SECOND"), ts) * F.lit(MICROS_PER_SECOND)
-    return (
-        F.unix_date(F.to_date(ts)).cast("bigint") * F.lit(24 * MICROS_PER_HOUR)
-        + F.hour(ts).cast("bigint") * F.lit(MICROS_PER_HOUR)
-        + F.minute(ts).cast("bigint") * F.lit(MICROS_PER_MINUTE)
-        + seconds.cast("bigint")
+    whole_seconds = (
+        F.unix_date(F.to_date(ts)).cast("bigint") * F.lit(86_400)
+        + F.hour(ts) * F.lit(3_600) + F.minute(ts) * F.lit(60) + F.second(ts)
     )
+    fraction = F.pmod(F.unix_micros(ts.cast("timestamp")), F.lit(MICROS_PER_SECOND))
+    return whole_seconds * F.lit(MICROS_PER_SECOND) + fraction
 
 
 def utc_wall_clock(instant: Column) -> Column:

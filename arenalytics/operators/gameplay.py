@@ -223,22 +223,68 @@ def claim_latency(staged: DataFrame) -> DataFrame:
 def player_day_streaks(games: DataFrame) -> DataFrame:
     """Longest runs of won and of lost games per player and day.
 
-    Runs are found with the difference of two row numbers (gaps and islands).
+    Games are ordered by join time, room and tournament (NULLs last). Each
+    player-day is cut into hour buckets of join time; runs inside a bucket
+    come from the difference of two row numbers, and the bucket summaries
+    (first run, last run, longest runs) are folded in time order. A very
+    active player's day is therefore spread over many tasks, and the fold
+    holds one small summary per hour.
     """
     order = [F.col("joined_time").asc_nulls_last(), F.col("room_id").asc_nulls_last(),
              F.col("tournament_id").asc_nulls_last()]
-    day = Window.partitionBy("date_utc", "player_id").orderBy(*order)
-    by_outcome = Window.partitionBy("date_utc", "player_id", "won").orderBy(*order)
-    runs = (
-        games.withColumn("won", F.when(_won(games), 1).otherwise(0))
-        .withColumn("run", F.row_number().over(day) - F.row_number().over(by_outcome))
-        .groupBy("date_utc", "player_id", "won", "run")
-        .agg(F.count(F.lit(1)).alias("length"))
-    )
-    return runs.groupBy("date_utc", "player_id").agg(
-        F.sum("length").cast("bigint").alias("games"),
-        F.coalesce(F.max(F.when(F.col("won") == 1, F.col("length"))), F.lit(0)).cast("int").alias("max_reward_won_streak"),
-        F.coalesce(F.max(F.when(F.col("won") == 0, F.col("length"))), F.lit(0)).cast("int").alias("max_losing_streak"),
+    keys = ["date_utc", "player_id"]
+    hour = F.floor(epoch_micros(F.col("joined_time")) / F.lit(MICROS_PER_HOUR))
+    rows = games.select(
+        *keys, "joined_time", "room_id", "tournament_id",
+        F.when(_won(games), 1).otherwise(0).alias("won"),
+        F.coalesce(hour, F.lit(2**62)).alias("bucket"),
+    )
+    in_bucket = Window.partitionBy(*keys, "bucket").orderBy(*order)
+    by_outcome = Window.partitionBy(*keys, "bucket", "won").orderBy(*order)
+    rows = rows.withColumn("rn", F.row_number().over(in_bucket)).withColumn(
+        "run", F.col("rn") - F.row_number().over(by_outcome)
+    )
+    runs = rows.groupBy(*keys, "bucket", "won", "run").agg(
+        F.min("rn").alias("start"), F.count(F.lit(1)).alias("length")
+    )
+    run = F.struct(F.col("start"), F.col("won"), F.col("length"))
+    buckets = runs.groupBy(*keys, "bucket").agg(
+        F.min(run).alias("first"), F.max(run).alias("last"), F.count(F.lit(1)).alias("runs"),
+        F.sum("length").alias("n"),
+        F.coalesce(F.max(F.when(F.col("won") == 1, F.col("length"))), F.lit(0)).alias("best_win"),
+        F.coalesce(F.max(F.when(F.col("won") == 0, F.col("length"))), F.lit(0)).alias("best_loss"),
+    )
+    summary = F.struct(
+        F.col("bucket"), F.col("n").cast("bigint").alias("n"),
+        F.col("first.won").alias("first_won"), F.col("first.length").cast("bigint").alias("prefix"),
+        F.col("last.won").alias("last_won"), F.col("last.length").cast("bigint").alias("suffix"),
+        F.col("best_win").cast("bigint").alias("best_win"), F.col("best_loss").cast("bigint").alias("best_loss"),
+        (F.col("runs") == 1).alias("single"),
+    )
+    per_day = buckets.groupBy(*keys).agg(F.array_sort(F.collect_list(summary)).alias("parts"))
+
+    def merge(a, b):
+        joined = a["last_won"] == b["first_won"]
+        cross = F.when(joined, a["suffix"] + b["prefix"]).otherwise(F.lit(0).cast("bigint"))
+        return F.struct(
+            b["bucket"].alias("bucket"), (a["n"] + b["n"]).alias("n"),
+            a["first_won"].alias("first_won"),
+            F.when(a["single"] & joined, a["n"] + b["prefix"]).otherwise(a["prefix"]).alias("prefix"),
+            b["last_won"].alias("last_won"),
+            F.when(b["single"] & joined, b["n"] + a["suffix"]).otherwise(b["suffix"]).alias("suffix"),
+            F.greatest(a["best_win"], b["best_win"], F.when(joined & (b["first_won"] == 1), cross)
+                       .otherwise(F.lit(0).cast("bigint"))).alias("best_win"),
+            F.greatest(a["best_loss"], b["best_loss"], F.when(joined & (b["first_won"] == 0), cross)
+                       .otherwise(F.lit(0).cast("bigint"))).alias("best_loss"),
+            (a["single"] & b["single"] & joined).alias("single"),
+        )
+
+    folded = F.aggregate(F.slice("parts", 2, 1 << 20), F.col("parts")[0], merge)
+    return per_day.select(
+        *keys,
+        folded["n"].alias("games"),
+        folded["best_win"].cast("int").alias("max_reward_won_streak"),
+        folded["best_loss"].cast("int").alias("max_losing_streak"),
     )
 
 

@@ -20,9 +20,15 @@ RECOMMENDED_CONF = {
 }
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "arenalytics") -> SparkSession:
-    """A local session with the recommended settings, for tests and small runs."""
-    builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
+def local_session(
+    cores: int = 8, shuffle_partitions: int = 8, app: str = "arenalytics", memory: str = "12g"
+) -> SparkSession:
+    """A local session with the recommended settings, for tests and small runs.
+
+    In local mode every task runs inside the driver, so ``memory`` sizes the
+    driver heap.
+    """
+    builder = SparkSession.builder.master(f"local[{cores}]").appName(app).config("spark.driver.memory", memory)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
