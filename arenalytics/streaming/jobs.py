@@ -41,7 +41,7 @@ from arenalytics.operators.staging import STAGED_TABLES_SQL, stage_events
 from arenalytics.sources.warehouse import Warehouse, read_stored, write_table
 
 OUTPUT = "table"
-ROOM_BUCKETS = 64
+ROOM_BUCKETS = 32
 
 
 def raw_event_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -103,22 +103,25 @@ class KeyedStreamTable:
         return self.spark.read.schema(schema).parquet(self.warehouse.path(OUTPUT))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        parts = self.partials(batch).persist()
-        write_table(parts, f"{self.partials_path}/batch_id={batch_id}")
-        all_parts = self.spark.read.option("basePath", self.partials_path).parquet(self.partials_path)
-        touched = parts.select(*self.keys).distinct()
+        parts = self.partials(batch)
+        parts = parts.withColumn(self.partition_name, self.partition_expr.cast("string")).persist()
+        write_table(parts, f"{self.partials_path}/batch_id={batch_id}", [self.partition_name])
+        touched = parts.select(*self.keys, self.partition_name).distinct()
+        # Output partitions are days or hash buckets: a bounded list, read to prune the partial scan.
+        partitions = [r[0] for r in touched.select(self.partition_name).distinct().collect()]
+        all_parts = (
+            self.spark.read.option("basePath", self.partials_path).parquet(self.partials_path)
+            .where(F.col(self.partition_name).cast("string").isin(partitions))
+            .drop("batch_id", self.partition_name)
+        )
 
         def build() -> DataFrame:
-            fresh = self.finish(null_safe_join(all_parts.drop("batch_id"), touched, self.keys, "left_semi"))
+            fresh = self.finish(null_safe_join(all_parts, touched.drop(self.partition_name), self.keys, "left_semi"))
             fresh = fresh.withColumn(self.partition_name, self.partition_expr.cast("string"))
             if not self.warehouse.exists(OUTPUT):
                 return fresh
-            stored = self._stored()
-            parts_touched = fresh.select(self.partition_name).distinct()
-            keep = null_safe_join(
-                null_safe_join(stored, parts_touched, [self.partition_name], "left_semi"),
-                touched, self.keys, "left_anti",
-            )
+            stored = self._stored().where(F.col(self.partition_name).isin(partitions))
+            keep = null_safe_join(stored, touched.drop(self.partition_name), self.keys, "left_anti")
             return keep.unionByName(fresh)
 
         self.warehouse.replace_partitions(OUTPUT, build, f"batch-{batch_id}", self.partition_name)
