@@ -86,6 +86,13 @@ def roas_dashboard(
     return R.roas_dashboard(build_roas_cohorts(spark, source_dir), install_date, horizons)
 
 
+def roas_dashboard_by_date(
+    spark: SparkSession, source_dir: str, horizons: tuple[int, ...] = R.DEFAULT_HORIZONS
+) -> DataFrame:
+    """ROAS at days 7, 30 and 90 per install date and media source."""
+    return R.roas_dashboard_by_date(build_roas_cohorts(spark, source_dir), horizons)
+
+
 def dedupe_raw_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw events with repeated deliveries merged."""
     return Q.dedupe_events(TB.read_raw_events(spark, source_dir))
