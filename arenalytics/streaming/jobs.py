@@ -109,6 +109,9 @@ class KeyedStreamTable:
         touched = parts.select(*self.keys, self.partition_name).distinct()
         # Output partitions are days or hash buckets: a bounded list, read to prune the partial scan.
         partitions = [r[0] for r in touched.select(self.partition_name).distinct().collect()]
+        if not partitions:
+            parts.unpersist()
+            return
         all_parts = (
             self.spark.read.option("basePath", self.partials_path).parquet(self.partials_path)
             .where(F.col(self.partition_name).cast("string").isin(partitions))
