@@ -124,17 +124,23 @@ SELECT timestamp_utc, date_utc, event_name, player_id, level, balance_before, co
 FROM raw_events GROUP BY ALL
 """
 
-LATE_EVENT_REPORT_SQL = STAGED_TABLES_SQL + """,
-r AS (
-    SELECT s.date_utc, s.timestamp_utc,
-        (epoch_us(timezone('UTC', e.loaded_at)) - epoch_us(s.timestamp_utc)) / 3600e6 AS late_h
-    FROM (SELECT *, row_number() OVER () AS rid FROM raw_events) e
-    JOIN (SELECT *, row_number() OVER () AS rid FROM stg_events) s USING (rid)
-)
-SELECT date_utc, CASE WHEN timestamp_utc IS NULL THEN 'no_time' WHEN late_h < 1 THEN 'under_1h'
+LATE_EVENT_REPORT_SQL = r"""
+WITH r AS (
+    SELECT
+        CASE WHEN regexp_full_match(timestamp_utc, '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?')
+             THEN TRY_CAST(replace(timestamp_utc, 'T', ' ') AS TIMESTAMP) END AS ts,
+        CASE WHEN regexp_full_match(date_utc, '\d{1,2}/\d{1,2}/\d{4}')
+             THEN TRY(make_date(CAST(split_part(date_utc, '/', 3) AS INTEGER),
+                                CAST(split_part(date_utc, '/', 2) AS INTEGER),
+                                CAST(split_part(date_utc, '/', 1) AS INTEGER))) END AS date_utc,
+        loaded_at
+    FROM raw_events
+),
+l AS (SELECT date_utc, ts, (epoch_us(timezone('UTC', loaded_at)) - epoch_us(ts)) / 3600e6 AS late_h FROM r)
+SELECT date_utc, CASE WHEN ts IS NULL THEN 'no_time' WHEN late_h < 1 THEN 'under_1h'
     WHEN late_h < 24 THEN '1h_to_1d' WHEN late_h < 72 THEN '1d_to_3d' ELSE 'over_3d' END AS bucket,
     count(*) AS rows, max(late_h) AS max_lateness_hours
-FROM r GROUP BY ALL
+FROM l GROUP BY ALL
 """
 
 DATE_TIMESTAMP_MISMATCH_SQL = STAGED_TABLES_SQL + """
