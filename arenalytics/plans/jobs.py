@@ -51,23 +51,23 @@ def check_staged_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.check_not_null(staged_events(spark, source_dir))
 
 
-def build_games(spark: SparkSession, source_dir: str, run_ts: _dt.datetime | None = None) -> DataFrame:
-    """Full build of the games table."""
+def games_frame(spark: SparkSession, source_dir: str, run_ts: _dt.datetime | None = None) -> DataFrame:
+    """The games table as a lazy DataFrame (nothing written)."""
     return G.game_sessions(staged_events(spark, source_dir, run_ts), run_ts)
 
 
-def build_player_days(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Full build of the daily player table."""
+def player_days_frame(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily player table as a lazy DataFrame (nothing written)."""
     return P.player_days(staged_events(spark, source_dir))
 
 
-def build_rooms(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Full build of the rooms table."""
+def rooms_frame(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The rooms table as a lazy DataFrame (nothing written)."""
     return RM.room_summary(staged_events(spark, source_dir))
 
 
-def build_roas_cohorts(spark: SparkSession, source_dir: str, run_ts: _dt.datetime | None = None) -> DataFrame:
-    """Full rebuild of the cohort ROAS table."""
+def roas_cohorts_frame(spark: SparkSession, source_dir: str, run_ts: _dt.datetime | None = None) -> DataFrame:
+    """The cohort ROAS table as a lazy DataFrame (nothing written)."""
     return R.roas_cohorts(
         staged_events(spark, source_dir),
         staged_installs(spark, source_dir),
@@ -76,6 +76,40 @@ def build_roas_cohorts(spark: SparkSession, source_dir: str, run_ts: _dt.datetim
     )
 
 
+def _stored_fact(spark, source_dir, name, out_dir, run_ts):
+    from arenalytics.plans import runs
+
+    return runs.build_fact_table(spark, source_dir, out_dir or scratch_path(spark, "warehouse"), name, run_ts)
+
+
+def build_games(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None, run_ts: _dt.datetime | None = None
+) -> DataFrame:
+    """Full build of the games table, written partitioned by date and sorted by player and tournament."""
+    return _stored_fact(spark, source_dir, S.FCT_GAMES, out_dir, run_ts)
+
+
+def build_player_days(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None, run_ts: _dt.datetime | None = None
+) -> DataFrame:
+    """Full build of the daily player table, written partitioned by date and sorted by player."""
+    return _stored_fact(spark, source_dir, S.DAILY_PLAYER, out_dir, run_ts)
+
+
+def build_rooms(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None, run_ts: _dt.datetime | None = None
+) -> DataFrame:
+    """Full build of the rooms table, written sorted by tournament and room."""
+    return _stored_fact(spark, source_dir, S.FCT_ROOMS, out_dir, run_ts)
+
+
+def build_roas_cohorts(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None, run_ts: _dt.datetime | None = None
+) -> DataFrame:
+    """Full rebuild of the cohort ROAS table, overwritten in full and returned as stored."""
+    return _stored_fact(spark, source_dir, S.FCT_ROAS, out_dir, run_ts)
+
+
 def roas_dashboard(
     spark: SparkSession,
     source_dir: str,
@@ -83,14 +117,14 @@ def roas_dashboard(
     horizons: tuple[int, ...] = R.DEFAULT_HORIZONS,
 ) -> DataFrame:
     """ROAS at days 7, 30 and 90 per media source for one install date."""
-    return R.roas_dashboard(build_roas_cohorts(spark, source_dir), install_date, horizons)
+    return R.roas_dashboard(roas_cohorts_frame(spark, source_dir), install_date, horizons)
 
 
 def roas_dashboard_by_date(
     spark: SparkSession, source_dir: str, horizons: tuple[int, ...] = R.DEFAULT_HORIZONS
 ) -> DataFrame:
     """ROAS at days 7, 30 and 90 per install date and media source."""
-    return R.roas_dashboard_by_date(build_roas_cohorts(spark, source_dir), horizons)
+    return R.roas_dashboard_by_date(roas_cohorts_frame(spark, source_dir), horizons)
 
 
 def dedupe_raw_events(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -148,12 +182,12 @@ def room_timing_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def tournament_daily_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rooms, fill, closures and coin flow per tournament and opening date."""
-    return GP.tournament_daily_stats(build_rooms(spark, source_dir))
+    return GP.tournament_daily_stats(rooms_frame(spark, source_dir))
 
 
 def hourly_room_concurrency(spark: SparkSession, source_dir: str) -> DataFrame:
     """Open rooms per UTC hour."""
-    return GP.hourly_room_concurrency(build_rooms(spark, source_dir))
+    return GP.hourly_room_concurrency(rooms_frame(spark, source_dir))
 
 
 def tournament_leaderboard(spark: SparkSession, source_dir: str, k: int = 100) -> DataFrame:
@@ -163,7 +197,7 @@ def tournament_leaderboard(spark: SparkSession, source_dir: str, k: int = 100) -
 
 def player_win_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Win rate, mean position and coins won per player and tournament."""
-    return GP.player_win_rate(build_games(spark, source_dir))
+    return GP.player_win_rate(games_frame(spark, source_dir))
 
 
 def unclaimed_rewards(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -184,7 +218,7 @@ def claim_latency(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def player_day_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Longest won and lost runs per player and day."""
-    return GP.player_day_streaks(build_games(spark, source_dir))
+    return GP.player_day_streaks(games_frame(spark, source_dir))
 
 
 def suspicious_players(spark: SparkSession, source_dir: str, max_daily_matches: int = 150) -> DataFrame:
@@ -285,7 +319,7 @@ def rolling_active_players(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def roas_curve_dense(spark: SparkSession, source_dir: str, max_age: int = 90) -> DataFrame:
     """Gap-free cumulative ROAS curve per cohort."""
-    return MK.roas_curve_dense(build_roas_cohorts(spark, source_dir), staged_events(spark, source_dir), max_age)
+    return MK.roas_curve_dense(roas_cohorts_frame(spark, source_dir), staged_events(spark, source_dir), max_age)
 
 
 def roas_dashboard_spend_weighted(
@@ -294,13 +328,13 @@ def roas_dashboard_spend_weighted(
 ) -> DataFrame:
     """Spend-weighted ROAS per media source for one install date."""
     events = staged_events(spark, source_dir)
-    dense = MK.roas_curve_dense(build_roas_cohorts(spark, source_dir), events, max(horizons))
+    dense = MK.roas_curve_dense(roas_cohorts_frame(spark, source_dir), events, max(horizons))
     return MK.roas_dashboard_spend_weighted(dense, staged_spend(spark, source_dir), events, install_date, horizons)
 
 
 def payback_age(spark: SparkSession, source_dir: str) -> DataFrame:
     """First age at which cohort ROAS reaches 100 percent."""
-    return MK.payback_age(build_roas_cohorts(spark, source_dir))
+    return MK.payback_age(roas_cohorts_frame(spark, source_dir))
 
 
 def weekly_roas_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -313,7 +347,7 @@ def weekly_roas_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 def spend_without_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Paid cohorts with spend but no ROAS row."""
     return MK.spend_without_revenue(
-        build_roas_cohorts(spark, source_dir), staged_spend(spark, source_dir), staged_installs(spark, source_dir)
+        roas_cohorts_frame(spark, source_dir), staged_spend(spark, source_dir), staged_installs(spark, source_dir)
     )
 
 
@@ -356,7 +390,7 @@ def approx_heavy_hitter_players(spark: SparkSession, source_dir: str, phi: float
 
 def sample_player_days(spark: SparkSession, source_dir: str, rate: float = 0.1, seed: int = 7) -> DataFrame:
     """Player-level reproducible sample of the daily player table."""
-    return AP.sample_player_days(build_player_days(spark, source_dir), rate, seed)
+    return AP.sample_player_days(player_days_frame(spark, source_dir), rate, seed)
 
 
 # ---------------------------------------------------------------- stored runs

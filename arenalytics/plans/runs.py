@@ -180,10 +180,15 @@ FACT_BUILDERS = {
 def build_fact_table(
     spark: SparkSession, source_dir: str, warehouse_dir: str, name: str, run_ts: _dt.datetime | None = None
 ) -> DataFrame:
-    """Full build of one event fact table (games, player days or rooms) into the warehouse."""
+    """Full build of one fact table from the raw tables into the warehouse; returns it as stored."""
     run = _Run(spark, warehouse_dir, f"build-{name}", run_ts, None)
     events = _raw_staged(spark, source_dir, run)
-    run.replace(name, lambda: FACT_BUILDERS[name](events(), run.run_ts))
+    if name == S.FCT_ROAS:
+        run.replace(name, lambda: roas_cohorts(
+            events(), stage_installs(TB.read_raw_installs(spark, source_dir), run.run_ts),
+            stage_spend(TB.read_raw_spend(spark, source_dir)), run.run_ts))
+    else:
+        run.replace(name, lambda: FACT_BUILDERS[name](events(), run.run_ts))
     return run.read(name)
 
 
