@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from arenalytics.functions.events import JOIN, is_event
 
 
-def coplay_components(staged: DataFrame, max_rounds: int = 100, checkpoint: bool = True) -> DataFrame:
+def coplay_components(staged: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Label every player with the smallest player id of its connected component.
 
     Players and rooms form a bipartite graph (an edge per distinct join), so
@@ -21,18 +21,23 @@ def coplay_components(staged: DataFrame, max_rounds: int = 100, checkpoint: bool
         staged.where(is_event(JOIN) & F.col("player_id").isNotNull() & F.col("room_id").isNotNull())
         .select("player_id", "room_id").distinct()
     )
-    if checkpoint:
-        edges = edges.checkpoint()
+    edges = edges.checkpoint()
     labels = edges.select("player_id").distinct().withColumn("component_id", F.col("player_id"))
     for _ in range(max_rounds):
         room_label = edges.join(labels, "player_id").groupBy("room_id").agg(F.min("component_id").alias("room_min"))
         reached = edges.join(room_label, "room_id").groupBy("player_id").agg(F.min("room_min").alias("reached"))
-        updated = labels.join(reached, "player_id", "left").select(
+        spread = labels.join(reached, "player_id", "left").select(
             "player_id",
             F.least(F.col("component_id"), F.coalesce(F.col("reached"), F.col("component_id"))).alias("component_id"),
-            (F.col("reached") < F.col("component_id")).alias("changed"),
+            F.col("component_id").alias("before"),
         )
-        updated = updated.checkpoint() if checkpoint else updated.cache()
+        pointers = spread.select(F.col("player_id").alias("label_player"), F.col("component_id").alias("jump"))
+        updated = spread.join(pointers, spread["component_id"] == pointers["label_player"], "left").select(
+            "player_id",
+            F.least(F.col("component_id"), F.coalesce(F.col("jump"), F.col("component_id"))).alias("component_id"),
+            F.col("before"),
+        ).withColumn("changed", F.col("component_id") < F.col("before")).drop("before")
+        updated = updated.checkpoint()
         changed = updated.where(F.col("changed")).count()
         labels = updated.drop("changed")
         if changed == 0:

@@ -188,7 +188,7 @@ def player_segments(staged: DataFrame, installs: DataFrame, k: int = 5, seed: in
 
 
 def player_skill_rating(
-    staged: DataFrame, round_days: int = 7, k_factor: float = 32.0, start: float = 1500.0, checkpoint: bool = True
+    staged: DataFrame, round_days: int = 7, k_factor: float = 32.0, start: float = 1500.0
 ) -> DataFrame:
     """Elo-style skill ratings updated room by room, in rounds of ``round_days`` days.
 
@@ -212,8 +212,7 @@ def player_skill_rating(
     seats = seats.withColumn(
         "round", F.floor(F.datediff(F.to_date("room_closed"), F.lit(first_day)) / F.lit(round_days)).cast("int")
     )
-    if checkpoint:
-        seats = seats.checkpoint()
+    seats = seats.checkpoint()
     last_round = seats.agg(F.max("round")).first()[0]
     ratings = seats.select("player_id").distinct().select(
         "player_id", F.lit(start).alias("rating"), F.lit(0).cast("bigint").alias("games")
@@ -237,8 +236,7 @@ def player_skill_rating(
             (F.col("rating") + F.coalesce(F.col("delta"), F.lit(0.0))).alias("rating"),
             (F.col("games") + F.coalesce(F.col("played"), F.lit(0))).alias("games"),
         )
-        if checkpoint:
-            ratings = ratings.checkpoint()
+        ratings = ratings.checkpoint()
     return ratings.select("player_id", "rating", "games", F.lit(last_round + 1).alias("rounds"))
 
 

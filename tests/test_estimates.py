@@ -113,5 +113,24 @@ def test_coplay_components_on_separate_groups(spark):
         row.update(event_name="tournamentJoined", player_id=player, room_id=room)
         rows.append(tuple(row[n] for n in names))
     staged = stage_events(spark.createDataFrame(rows, S.RAW_EVENTS_SCHEMA))
-    got = {r.player_id: (r.component_id, r.component_size) for r in coplay_components(staged, checkpoint=False).collect()}
+    got = {r.player_id: (r.component_id, r.component_size) for r in coplay_components(staged).collect()}
     assert got == {"a": ("a", 3), "b": ("a", 3), "c": ("a", 3), "d": ("d", 2), "e": ("d", 2), "f": ("f", 1)}
+
+
+def test_coplay_components_converge_on_a_long_chain(spark):
+    from arenalytics import schemas as S
+    from arenalytics.operators.graph import coplay_components
+    from arenalytics.operators.staging import stage_events
+
+    # Made-up chain: room k holds players k and k+1, so the component's diameter is 600 hops.
+    names = S.RAW_EVENTS_SCHEMA.fieldNames()
+    rows = []
+    for k in range(299):
+        for player in (f"p{k:03d}", f"p{k + 1:03d}"):
+            row = dict.fromkeys(names)
+            row.update(event_name="tournamentJoined", player_id=player, room_id=f"r{k:03d}")
+            rows.append(tuple(row[n] for n in names))
+    staged = stage_events(spark.createDataFrame(rows, S.RAW_EVENTS_SCHEMA))
+    got = coplay_components(staged, max_rounds=40).collect()
+    assert len(got) == 300
+    assert {(r.component_id, r.component_size) for r in got} == {("p000", 300)}
