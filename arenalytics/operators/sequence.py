@@ -36,16 +36,18 @@ def with_previous(
     rows = df.withColumn("bucket", F.floor(epoch_micros(F.col(ts)) / F.lit(bucket_micros)))
     in_bucket = Window.partitionBy(key, "bucket").orderBy(*order)
     packed = F.struct(*[F.col(c).alias(c) for c in carry])
-    rows = rows.withColumn("_prev_in_bucket", F.lag(packed).over(in_bucket))
-    # Last row of each (key, bucket), then the previous non-empty bucket's last row.
-    last = rows.groupBy(key, "bucket").agg(
-        F.max(F.struct(*[F.col(c) for c in order], packed.alias("row"))).alias("_last")
+    rows = rows.withColumn("_prev_in_bucket", F.lag(packed).over(in_bucket)).withColumn(
+        "_last_in_bucket", F.lead(F.lit(1)).over(in_bucket).isNull()
     )
+    # The last row of each (key, bucket) comes from the same window pass; the
+    # previous non-empty bucket's last row is one lag over those few rows.
     per_key = Window.partitionBy(key).orderBy("bucket")
-    edges = last.select(key, "bucket", F.lag(F.col("_last.row")).over(per_key).alias("_prev_bucket"))
+    edges = rows.where(F.col("_last_in_bucket")).select(
+        key, "bucket", F.lag(packed).over(per_key).alias("_prev_bucket")
+    )
     joined = rows.join(edges, [key, "bucket"], "left")
     prev = F.coalesce(F.col("_prev_in_bucket"), F.col("_prev_bucket"))
     out = joined
     for c in carry:
         out = out.withColumn(f"{prefix}{c}", prev.getField(c))
-    return out.drop("_prev_in_bucket", "_prev_bucket")
+    return out.drop("_prev_in_bucket", "_prev_bucket", "_last_in_bucket")
