@@ -5,9 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from pyspark.sql import functions as F
 
-from arenalytics import schemas as S
 from arenalytics.operators.gameplay import player_day_streaks
 from arenalytics.operators.sequence import with_previous
 
