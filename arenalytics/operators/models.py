@@ -240,13 +240,14 @@ def player_skill_rating(
     return ratings.select("player_id", "rating", "games", F.lit(last_round + 1).alias("rounds"))
 
 
-def predict_cohort_d90_roas(dense: DataFrame, horizon: int = 90) -> DataFrame:
+def predict_cohort_d90_roas(dense: DataFrame, horizon: int = 90, min_mature: int = 30) -> DataFrame:
     """Forecast day-90 ROAS of cohorts younger than ``horizon`` days from older cohorts' curves.
 
     For each media source and age a, mature cohorts give a growth multiple
     sum(revenue at ``horizon``) / sum(revenue at a); a young cohort's
-    forecast is its latest cumulative revenue times the multiple at its age
-    (falling back to all sources pooled), over its spend.
+    forecast is its latest cumulative revenue times the multiple at its age,
+    over its spend. A source's own multiple is used only when at least
+    ``min_mature`` mature cohorts back it; otherwise all sources are pooled.
     """
     latest = dense.groupBy(*COHORT_KEYS).agg(F.max("days_since_install").alias("age"))
     at_age = dense.join(latest, [*COHORT_KEYS], "inner")
@@ -268,7 +269,7 @@ def predict_cohort_d90_roas(dense: DataFrame, horizon: int = 90) -> DataFrame:
         pooled, "days_since_install", "left"
     )
     multiple = F.coalesce(
-        F.when(F.col("now_sum") > 0, F.col("end_sum") / F.col("now_sum")),
+        F.when((F.col("now_sum") > 0) & (F.col("n") >= min_mature), F.col("end_sum") / F.col("now_sum")),
         F.when(F.col("now_all") > 0, F.col("end_all") / F.col("now_all")),
     )
     predicted = (F.col("cumulative_revenue").cast("double") * multiple)

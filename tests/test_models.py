@@ -109,3 +109,28 @@ def test_churn_scores_recently_active_players(spark, sf001):
                           & (F.col("date_utc") <= F.lit(last))).select("player_id").distinct()
     assert sorted(r[0] for r in scored.select("player_id").collect()) == sorted(r[0] for r in active.collect())
     assert scored.where((F.col("churn_probability") < 0) | (F.col("churn_probability") > 1)).count() == 0
+
+
+def test_d90_forecast_scales_young_cohorts_by_mature_growth(spark):
+    from decimal import Decimal
+
+    from arenalytics.operators.models import predict_cohort_d90_roas
+
+    # Made-up dense curves: mature cohorts double their revenue between day 30 and day 90.
+    rows = []
+    day0 = dt.date(2024, 7, 1)
+    for c in range(3):
+        for age in range(91):
+            revenue = Decimal(10 * (c + 1)) * (1 if age <= 30 else 2)
+            rows.append((day0, "Facebook", f"C{c}", age, revenue, Decimal("100.00")))
+    for age in range(31):
+        rows.append((dt.date(2024, 8, 20), "Facebook", "YY", age, Decimal("5.00"), Decimal("50.00")))
+    schema = "install_date date, media_source string, country string, days_since_install int, " \
+             "cumulative_revenue decimal(30,2), total_spend decimal(20,2)"
+    dense = spark.createDataFrame(rows, schema).withColumn("roas_percentage", F.lit(None).cast("decimal(10,1)"))
+    got = predict_cohort_d90_roas(dense, min_mature=1).collect()
+    assert len(got) == 1
+    r = got[0]
+    assert (r.country, r.observed_age, r.mature_cohorts) == ("YY", 30, 3)
+    assert abs(r.growth_multiple - 2.0) < 1e-9
+    assert r.predicted_d90_roas == 20.0
