@@ -59,3 +59,22 @@ def test_core_plans_have_no_python_udf_or_cartesian_product(spark, sf001):
 def test_games_scan_pushes_the_event_filter(spark, sf001):
     plan = jobs.games_frame(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [In(event_name" in plan
+
+
+def test_incremental_cutoff_prunes_stored_date_partitions(spark, tmp_path):
+    from helpers import sf_dir
+
+    from arenalytics import schemas as S
+    from arenalytics.plans import runs
+    from arenalytics.sources.warehouse import Warehouse
+
+    warehouse = str(tmp_path / "warehouse")
+    runs.run_all_models(spark, sf_dir("sf0.001"), warehouse)
+    wh = Warehouse(spark, warehouse)
+    merged = INC.touched_player_days(wh.read(S.DAILY_PLAYER, S.PLAYER_DAYS_SCHEMA),
+                                     wh.read(S.STG_EVENTS, S.STAGED_EVENTS_SCHEMA))
+    merged.write.format("noop").mode("overwrite").save()
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines()
+             if "FileScan parquet" in line and "event_name" in line and "PartitionFilters" in line]
+    assert scans and all("date_utc" in line.split("PartitionFilters:")[1].split("]")[0] for line in scans)
