@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arenalytics.session import checkpoint_dir
+
 
 def _summary(links: DataFrame) -> tuple:
     """Enough to tell whether a round changed any link."""
@@ -28,6 +30,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     of links never grows. A node's neighbours are joined to its minimum, never
     collected, so a hub is spread over many tasks.
     """
+    checkpoint_dir(links.sparkSession)
     links = links.where(F.col("a") != F.col("b")).select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
     ).distinct().checkpoint()
