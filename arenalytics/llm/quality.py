@@ -161,7 +161,7 @@ def learn_cutoffs(
     by_stratum = held.groupBy(F.coalesce(F.col(stratum), F.lit("")).alias("stratum")).agg(
         F.count(F.lit(1)).alias("n"), *counts
     )
-    strata = by_stratum.agg(F.count(F.lit(1))).scalar()
+    strata = max(1, held.select(stratum).distinct().count())
     level = F.lit(error_level) / (len(CUTOFFS) * strata)
     chosen = []
     for rule, cuts in CUTOFFS.items():
