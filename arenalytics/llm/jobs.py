@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arenalytics.llm import contamination, lines, pieces, quality, simhash, token_counts
+from arenalytics.llm import contamination, licences, lines, pieces, quality, simhash, token_counts
 from arenalytics.sources.tables import read_table
 
 VOCABULARY = "piece_bpe_32k.model"
@@ -23,6 +23,11 @@ def vocabulary(folder: str | None = None) -> bytes:
     return pieces.read_model(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY))
 
 
+def scan_licences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licence notices of every document and how freely they let it be used."""
+    return licences.licence_scan(read_table(spark, sf_dir, "documents"))
+
+
 def count_tokens(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Bytes and tokens of every document, to plan training budgets and find texts over the context limit."""
     return token_counts.token_counts(read_table(spark, sf_dir, "documents"), vocabulary(tokenizer_dir))

@@ -35,12 +35,17 @@ def pieces_per_word(model: bytes, words: pa.LargeStringArray) -> np.ndarray:
     return np.where(np.array(counts, np.int64) == 0, alone, counts)
 
 
+def tokens_per_text(model: bytes, text: pa.LargeStringArray) -> np.ndarray:
+    """Tokens of each text: the summed pieces of its pre-tokens."""
+    words, codes, starts = pre_tokens(text)
+    total = np.append(0, np.cumsum(pieces_per_word(model, words)[codes])).astype(np.int64)
+    return np.diff(total[starts])
+
+
 def _counted(model: bytes, limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in text_slices(batches):
         text = rows.column("text")
-        words, codes, starts = pre_tokens(text)
-        total = np.append(0, np.cumsum(pieces_per_word(model, words)[codes])).astype(np.int64)
-        n_tokens = np.diff(total[starts])
+        n_tokens = tokens_per_text(model, text)
         yield pa.RecordBatch.from_arrays(
             [rows.column("doc_id"), pc.binary_length(text).cast(pa.int64()), pa.array(n_tokens), pa.array(n_tokens > limit)],
             names=["doc_id", "n_bytes", "n_tokens", "over_limit"],
