@@ -12,7 +12,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arenalytics.llm import contamination, licences, lines, pieces, quality, simhash, token_counts
+from arenalytics.llm import (
+    contamination, language_model, licences, lines, pieces, quality, simhash, substrings, token_counts,
+)
 from arenalytics.sources.tables import read_table
 
 VOCABULARY = "piece_bpe_32k.model"
@@ -58,3 +60,13 @@ def encode_pieces(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None =
 def group_near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """SimHash fingerprint and near-copy group of every document."""
     return simhash.simhash_groups(read_table(spark, sf_dir, "documents"))
+
+
+def score_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language-model scores of every document, to find text unlike the rest of the corpus."""
+    return language_model.language_model_scores(read_table(spark, sf_dir, "documents"))
+
+
+def remove_repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What stays of every document once long strings that occur more than once are taken out."""
+    return substrings.substring_dedup(read_table(spark, sf_dir, "documents")).drop("kept")
