@@ -106,8 +106,11 @@ def evaluate_expression(text: str) -> tuple[float, list[str]]:
             waiting.pop()
         else:
             break
-    if name_next and waiting and waiting[-1] in STRENGTH:
-        waiting.pop()  # nothing followed the last operator
+    if name_next:  # nothing followed the last operator
+        while waiting and waiting[-1] == "(":
+            waiting.pop()
+        if waiting:
+            waiting.pop()
     for operator in reversed(waiting):
         if operator != "(":
             apply(operator)
