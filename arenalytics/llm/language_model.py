@@ -1,204 +1,236 @@
-"""Scoring texts with an n-gram model whose orders are mixed by deleted interpolation.
-
-The model predicts the next byte of a text's lower-cased words from the two bytes
-before it. Maximum-likelihood estimates of order three, two, one and zero are
-mixed with weights that depend on how often the context was seen: contexts are
-put into buckets by the size of their count, and each bucket's weights are learned by
-expectation-maximisation on counts from training texts that were kept out of the
-estimates. Three bytes have at most 2^24 combinations, so the count table that
-goes to the driver and back to the tasks has a fixed bound, while its counts come
-from every training text.
-
-Beside the model's score stands a smoothed unigram score over whole words. Its
-vocabulary has no bound. The most frequent words are looked up where the texts
-are; all others are joined to the table of counts, which also keeps frequent
-words from crowding single tasks.
+"""Scoring texts with a word model whose n-gram orders are mixed by deleted interpolation.
+
+The most frequent words are classes of their own, all others share one class. The
+class of a word is predicted from the class before it: maximum-likelihood estimates
+of order two, one and zero are mixed with weights that depend on how often the
+context was seen. Contexts are put into buckets by the size of their count, and each
+bucket's weights are learned by expectation-maximisation on counts from training
+texts that were kept out of the estimates. Words of the shared class are told apart
+in the same manner, by a mixture of their own share and an even one, so unseen words
+get the mass that unseen words had in the kept-out texts.
+
+The table of class pairs has a fixed bound and goes to the driver; its counts come
+from every training text. The vocabulary has no bound. Its most frequent words are looked
+up where the texts are; all others are joined to the table of counts, which also keeps
+frequent words from crowding single tasks.
+
+Beside the model's score stands a smoothed unigram score over the same words.
 """
 
 from __future__ import annotations
 
 import os
 import zlib
-from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arenalytics.llm.arrow import text_slices
-from arenalytics.llm.simhash import LOWER
+from arenalytics.llm.arrow import strings_at, text_bytes, text_slices
 from arenalytics.session import scratch_path
 
 FOLDS = 10  # fold 0 is only scored; fold 1 teaches the mixture weights
 SMOOTHING = 0.1
-FREQUENT_WORDS = 50_000
-COUNTED_WORDS = 300_000  # distinct words that a task holds before it passes their counts on
+OWN_CLASS = 1000  # words with a class of their own
+RARE, END = OWN_CLASS, OWN_CLASS + 1  # the class of all other words; the end of a text, which also comes before the next
+CLASSES = OWN_CLASS + 2
+FREQUENT_WORDS = 50_000  # words that are looked up without a join
 ROUNDS = 40
-BUCKETS = 32
+BUCKETS = 48
+PRIOR = 0.01  # keeps weights apart from zero where nothing was kept out
 SLICE = 4 << 20
+BLANK_LOWER = np.array([b + 32 if 65 <= b <= 90 else 32 if 9 <= b <= 13 else b for b in range(256)], np.uint8)
 
 
-def fold_of(doc_id: int | None) -> int:
-    """The fold of a document: CRC-32 of its id as text, modulo ``FOLDS`` (0 for a NULL id)."""
-    return zlib.crc32(b"" if doc_id is None else str(doc_id).encode()) % FOLDS
+def folds_of(doc_ids: pa.Array) -> np.ndarray:
+    """The fold of each document: CRC-32 of its id as text, modulo ``FOLDS`` (0 for a NULL id)."""
+    return np.array([zlib.crc32(b"" if i is None else str(i).encode()) % FOLDS for i in doc_ids.to_pylist()], np.int64)
 
 
-def words_of(text: str) -> list[bytes]:
-    """Words between ASCII white space, A to Z lower-cased."""
-    return text.encode("utf-8", "surrogatepass").translate(LOWER).split()
+def split_words(text: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndarray, np.ndarray]:
+    """Distinct lower-cased words, the number of each word in reading order, and the number of words of each text."""
+    data, offsets = text_bytes(text)
+    data = BLANK_LOWER[data]
+    inside = data != 32
+    first = inside.copy()
+    first[1:] &= ~inside[:-1]
+    begins = offsets[:-1][np.diff(offsets) > 0]
+    first[begins] = inside[begins]
+    at = np.flatnonzero(first)
+    starts = np.cumsum(inside)[at] - 1  # places once white space is gone
+    letters = data[inside]
+    coded = strings_at(letters, np.append(starts, len(letters))).dictionary_encode()
+    return coded.dictionary, coded.indices.to_numpy(), np.diff(np.searchsorted(at, offsets))
 
 
-def trigram_codes(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte with the two before it as one number, for all texts, and where each text begins.
-
-    A text is its words joined by spaces and ended by a line break; it begins in the context of two
-    line breaks.
-    """
-    lines = [b"\n\n" + b" ".join(words) + b"\n" for words in texts]
-    data = np.frombuffer(b"".join(lines), np.uint8).astype(np.uint32)
-    codes = data[:-2] << 16 | data[1:-1] << 8 | data[2:]
-    starts = np.append(0, np.cumsum([len(line) for line in lines]))
-    own = np.ones(len(codes) + 2, bool)
-    own[starts[:-1]] = own[starts[:-1] + 1] = False  # predicted bytes that are context only
-    return codes[own[2:]], starts - 2 * np.arange(len(starts))
-
-
-def count_trigrams(documents: DataFrame) -> DataFrame:
-    """``code``, ``seen`` and ``kept_out``: counts in the training texts for estimates and for weights."""
+def count_words(documents: DataFrame) -> DataFrame:
+    """``word`` with ``seen`` and ``kept_out``, its counts in the training texts for estimates and for weights."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches, limit=SLICE):
-            folds = [fold_of(i) for i in rows.column("doc_id").to_pylist()]
-            texts = rows.column("text").to_pylist()
-            for name, chosen in (("seen", range(2, FOLDS)), ("kept_out", (1,))):
-                part = [words_of(t) for t, fold in zip(texts, folds, strict=True) if fold in chosen]
-                if part:
-                    codes, n = np.unique(trigram_codes(part)[0], return_counts=True)
-                    zero = np.zeros(len(n), np.int64)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(codes.astype(np.int32)), pa.array(n if name == "seen" else zero), pa.array(zero if name == "seen" else n)],
-                        names=["code", "seen", "kept_out"],
-                    )
-
-    return documents.select("doc_id", "text").mapInArrow(counted, "code int, seen bigint, kept_out bigint").groupBy(
-        "code"
+            fold = folds_of(rows.column("doc_id"))
+            words, codes, sizes = split_words(rows.column("text"))
+            fold = np.repeat(fold, sizes)
+            seen, kept_out = (np.bincount(codes[chosen], minlength=len(words)) for chosen in (fold > 1, fold == 1))
+            batch = pa.RecordBatch.from_arrays(
+                [words.cast(pa.string()), pa.array(seen), pa.array(kept_out)], names=["word", "seen", "kept_out"]
+            )
+            yield batch.filter(pa.array(seen + kept_out > 0))
+
+    return documents.select("doc_id", "text").mapInArrow(counted, "word string, seen bigint, kept_out bigint").groupBy(
+        "word"
     ).agg(F.sum("seen").alias("seen"), F.sum("kept_out").alias("kept_out"))
 
 
-def _estimates(codes: np.ndarray, counts: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Maximum-likelihood estimates of each order for the ``asked`` codes, and the buckets of their contexts."""
-    pair_context = np.bincount(codes >> 8, counts, 1 << 16)
-    pairs = np.bincount(codes & 0xFFFF, counts, 1 << 16)
-    one_context = pairs.reshape(256, 256).sum(axis=1)
-    ones = np.bincount(codes & 0xFF, counts, 256)
-    place = np.minimum(np.searchsorted(codes, asked), max(len(codes) - 1, 0))
-    triple = np.where(codes[place] == asked, counts[place], 0) if len(codes) else np.zeros(len(asked))
-    context = pair_context[asked >> 8]
-    share = lambda part, whole: np.divide(part, whole, out=np.zeros(len(asked)), where=whole > 0)
-    orders = np.stack([
-        share(triple, context),
-        share(pairs[asked & 0xFFFF], one_context[(asked >> 8) & 0xFF]),
-        share(ones[asked & 0xFF], np.full(len(asked), max(ones.sum(), 1))),
-        np.full(len(asked), 1 / 256),
-    ])
-    return orders, np.ceil(np.log2(context + 1)).astype(np.int64).clip(0, BUCKETS - 1)
-
-
-def learn_weights(codes: np.ndarray, seen: np.ndarray, kept_out: np.ndarray) -> np.ndarray:
-    """Mixture weights (orders x buckets) by expectation-maximisation on the kept-out counts."""
-    asked = np.flatnonzero(kept_out)
-    orders, bucket = _estimates(codes, seen.astype(float), codes[asked])
-    counts = kept_out[asked].astype(float)
-    weights = np.full((4, BUCKETS), 0.25)
-    for _ in range(ROUNDS):
-        parts = weights[:, bucket] * orders
-        parts *= counts / parts.sum(axis=0)
-        # A small prior keeps the lowest order in every bucket and unseen buckets even.
-        gathered = np.stack([np.bincount(bucket, p, BUCKETS) for p in parts]) + 0.01
-        weights = gathered / gathered.sum(axis=0)
-    return weights
+def _class_pairs(codes: np.ndarray, sizes: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """Each token's class with the one before it as one number; every text closes with an end."""
+    own = np.full(len(codes) + len(sizes), END, np.int64)
+    own[np.arange(len(codes)) + np.repeat(np.arange(len(sizes)), sizes)] = classes[codes]
+    return np.append(END, own[:-1]) * CLASSES + own
+
+
+def _classes(words: pa.LargeStringArray, frequent: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+    """Rank of each word among the frequent ones (-1 for others), and its class."""
+    rank = pc.fill_null(pc.index_in(words, frequent), -1).to_numpy().astype(np.int64)
+    return rank, np.where((rank >= 0) & (rank < OWN_CLASS), rank, RARE)
 
 
-class ByteModel:
-    """Counts of all training texts with the learned weights."""
+def count_pairs(documents: DataFrame, frequent: pa.LargeStringArray) -> DataFrame:
+    """``pair`` with ``seen`` and ``kept_out``: counts of neighbouring classes in the training texts."""
 
-    def __init__(self, codes: np.ndarray, counts: np.ndarray, weights: np.ndarray):
-        self.codes, self.counts, self.weights = codes, counts, weights
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, kept_out = np.zeros(CLASSES**2, np.int64), np.zeros(CLASSES**2, np.int64)
+        for rows in text_slices(batches, limit=SLICE):
+            words, codes, sizes = split_words(rows.column("text"))
+            pairs = _class_pairs(codes, sizes, _classes(words, frequent)[1])
+            fold = np.repeat(folds_of(rows.column("doc_id")), sizes + 1)
+            seen += np.bincount(pairs[fold > 1], minlength=CLASSES**2)
+            kept_out += np.bincount(pairs[fold == 1], minlength=CLASSES**2)
+        found = np.flatnonzero(seen + kept_out)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(found.astype(np.int32)), pa.array(seen[found]), pa.array(kept_out[found])],
+            names=["pair", "seen", "kept_out"],
+        )
 
-    def log10(self, asked: np.ndarray) -> np.ndarray:
-        """log10 probability of the last byte of each code after the two before it."""
-        distinct, place = np.unique(asked, return_inverse=True)
-        orders, bucket = _estimates(self.codes, self.counts, distinct)
-        return np.log10((self.weights[:, bucket] * orders).sum(axis=0))[place]
+    return documents.select("doc_id", "text").mapInArrow(counted, "pair int, seen bigint, kept_out bigint").groupBy(
+        "pair"
+    ).agg(F.sum("seen").alias("seen"), F.sum("kept_out").alias("kept_out"))
 
 
-def train(documents: DataFrame) -> ByteModel:
-    """Learn weights from folds 2 and up against fold 1, then estimate from both."""
-    table = count_trigrams(documents).toArrow().sort_by("code")
-    codes, seen, kept_out = (table.column(c).to_numpy().astype(np.int64) for c in ("code", "seen", "kept_out"))
-    return ByteModel(codes, (seen + kept_out).astype(float), learn_weights(codes, seen, kept_out))
+def learn_weights(estimates: np.ndarray, bucket: np.ndarray, kept_out: np.ndarray, buckets: int = BUCKETS) -> np.ndarray:
+    """Mixture weights (orders x buckets) by expectation-maximisation on the kept-out counts.
 
+    ``estimates`` has a row per order; every column is an event that was kept out ``kept_out`` times.
+    """
+    weights = np.full((len(estimates), buckets), 1 / len(estimates))
+    for _ in range(ROUNDS):
+        parts = weights[:, bucket] * estimates
+        parts *= kept_out / parts.sum(axis=0)
+        gathered = np.stack([np.bincount(bucket, p, buckets) for p in parts]) + PRIOR
+        weights = gathered / gathered.sum(axis=0)
+    return weights
 
-def count_words(documents: DataFrame) -> DataFrame:
-    """``word`` and ``c``, its count in the training texts."""
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
-        rows_of = lambda: pa.RecordBatch.from_arrays(
-            [pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())], names=["word", "c"]
-        )
-        for rows in text_slices(batches, limit=SLICE):
-            for doc_id, text in zip(rows.column("doc_id").to_pylist(), rows.column("text").to_pylist(), strict=True):
-                if fold_of(doc_id):
-                    counts.update(words_of(text))
-            if len(counts) > COUNTED_WORDS:
-                yield rows_of()
-                counts.clear()
-        if counts:
-            yield rows_of()
-
-    return documents.select("doc_id", "text").mapInArrow(counted, "word binary, c bigint").groupBy("word").agg(
-        F.sum("c").alias("c")
+def _orders(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Estimates of order two, one and zero for all class pairs, and the bucket of each context."""
+    context, own = counts.sum(axis=1), counts.sum(axis=0)
+    two = counts / np.maximum(context, 1)[:, None]
+    one = np.broadcast_to(own / max(own.sum(), 1), two.shape)
+    bucket = np.ceil(np.log2(context + 1)).astype(np.int64).clip(0, BUCKETS - 1)
+    return np.stack([two, one, np.full(two.shape, 1 / CLASSES)]), np.repeat(bucket, CLASSES).reshape(two.shape)
+
+
+def pair_scores(seen: np.ndarray, kept_out: np.ndarray) -> np.ndarray:
+    """log10 probability of each class after each other, from count tables (context x class)."""
+    orders, bucket = _orders(seen)
+    asked = kept_out > 0
+    weights = learn_weights(orders[:, asked], bucket[asked], kept_out[asked])
+    orders, bucket = _orders(seen + kept_out)
+    return np.log10((weights[:, bucket] * orders).sum(axis=0))
+
+
+@dataclass(frozen=True)
+class WordModel:
+    """What a task needs to score texts: bounded tables of the most frequent words and class pairs."""
+
+    frequent: pa.LargeStringArray
+    counts: np.ndarray
+    pairs: np.ndarray
+    own_share: float  # of a rare word, per occurrence in training
+    even_share: float  # of any rare word, seen or not
+
+    def rare_log(self, counts: np.ndarray) -> np.ndarray:
+        """log10 probability of words of the shared class, given that class."""
+        return np.log10(self.own_share * counts + self.even_share)
+
+
+def train(documents: DataFrame, counts: DataFrame) -> WordModel:
+    """Learn from the training documents; ``counts`` is the stored result of ``count_words``."""
+    total = F.col("seen") + F.col("kept_out")
+    counts = counts.withColumn("c", total)
+    top = counts.orderBy(F.desc("c"), "word").limit(FREQUENT_WORDS).toArrow()
+    words = top.column("word").combine_chunks().cast(pa.large_string())
+    table = count_pairs(documents, words).toArrow()
+    seen, kept_out = np.zeros(CLASSES**2), np.zeros(CLASSES**2)
+    for array, name in ((seen, "seen"), (kept_out, "kept_out")):
+        array[table.column("pair").to_numpy()] = table.column(name).to_numpy()
+    pairs = pair_scores(seen.reshape(CLASSES, CLASSES), kept_out.reshape(CLASSES, CLASSES))
+
+    rare = counts.where(F.lit(False))
+    if top.num_rows > OWN_CLASS:
+        last = {name: top.column(name)[OWN_CLASS - 1].as_py() for name in ("c", "word")}
+        rare = counts.where((F.col("c") < last["c"]) | ((F.col("c") == last["c"]) & (F.col("word") > last["word"])))
+    # Words with nearly equal counts are summed up, so the summary is small whatever the vocabulary.
+    summary = rare.groupBy(F.round(F.log2(F.col("seen") + 1) * 32)).agg(
+        F.avg("seen"), F.sum("seen"), F.sum("kept_out"), F.count(F.lit(1))
+    ).collect()
+    _, often, of_seen, of_kept, words_in = np.array(summary, float).reshape(-1, 5).T
+    estimates = np.stack([often / max(of_seen.sum(), 1), np.full(len(often), 1 / (words_in[often > 0].sum() + 1))])
+    asked = of_kept > 0
+    own, even = learn_weights(estimates[:, asked], np.zeros(asked.sum(), np.int64), of_kept[asked], 1)[:, 0]
+    return WordModel(
+        words, top.column("c").to_numpy(), pairs,
+        own / max(of_seen.sum() + of_kept.sum(), 1), even / (words_in.sum() + 1),
     )
 
 
-def _scan(documents: DataFrame, model: ByteModel, frequent: dict[bytes, int]) -> DataFrame:
-    """Model score and frequent-word sums of each text, with its other words and their counts."""
-    logs = {word: float(np.log10(c + SMOOTHING)) for word, c in frequent.items()}
+def _scan(documents: DataFrame, model: WordModel) -> DataFrame:
+    """Sums over the frequent words of each text, with its other words and how often it holds each."""
 
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        base_log, rare_log, pairs = np.log10(model.counts + SMOOTHING), model.rare_log(model.counts), model.pairs.ravel()
+        rare_log[:OWN_CLASS] = 0
         for rows in text_slices(batches, limit=SLICE):
-            ids = rows.column("doc_id")
-            texts = [words_of(t) for t in rows.column("text").to_pylist()]
-            codes, starts = trigram_codes(texts)
-            score = np.add.reduceat(model.log10(codes), starts[:-1])
-            sums, known, others, times, ends = [], [], [], [], [0]
-            for words in texts:
-                found = [logs[w] for w in words if w in logs]
-                other = Counter(w for w in words if w not in logs)
-                sums.append(sum(found))
-                known.append(len(found))
-                others += other
-                times += other.values()
-                ends.append(len(others))
-            offsets = pa.array(ends, pa.int32())
+            ids, n = rows.column("doc_id"), len(rows)
+            words, codes, sizes = split_words(rows.column("text"))
+            rank, classes = _classes(words, model.frequent)
+            owner = np.repeat(np.arange(n), sizes)
+            known = rank[codes] >= 0
+            of_known, places = owner[known], rank[codes[known]]
+            score = np.bincount(np.repeat(np.arange(n), sizes + 1), pairs[_class_pairs(codes, sizes, classes)], n)
+            score = score + np.bincount(of_known, rare_log[places], n)
+            others, times = np.unique(owner[~known] * len(words) + codes[~known], return_counts=True)
+            offsets = np.searchsorted(others, np.arange(n + 1) * len(words)).astype(np.int32)
+            listed = words.take(pa.array(others % max(len(words), 1))).cast(pa.string())
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(np.frombuffer(os.urandom(8 * len(ids)), np.int64)), ids,
-                    pa.array([fold_of(i) == 0 for i in ids.to_pylist()]), pa.array([len(w) + 1 for w in texts], pa.int64()),
-                    pa.array(score), pa.array(sums, pa.float64()), pa.array(known, pa.int64()),
-                    pa.ListArray.from_arrays(offsets, pa.array(others, pa.binary())),
-                    pa.ListArray.from_arrays(offsets, pa.array(times, pa.int32())),
+                    pa.array(np.frombuffer(os.urandom(8 * n), np.int64)), ids, pa.array(folds_of(ids) == 0), pa.array(sizes + 1),
+                    pa.array(score, pa.float64()), pa.array(np.bincount(of_known, base_log[places], n), pa.float64()),
+                    pa.array(np.bincount(of_known, minlength=n)),
+                    pa.ListArray.from_arrays(pa.array(offsets), listed),
+                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(times.astype(np.int32))),
                 ],
-                names=["row_id", "doc_id", "held_out", "n_tokens", "score", "known_sum", "n_known", "words", "times"],
+                names=["row_id", "doc_id", "held_out", "n_tokens", "known_score", "known_base", "n_known", "words", "times"],
             )
 
     return documents.select("doc_id", "text").mapInArrow(
         scanned,
-        "row_id bigint, doc_id bigint, held_out boolean, n_tokens bigint, score double, known_sum double, "
-        "n_known bigint, words array<binary>, times array<int>",
+        "row_id bigint, doc_id bigint, held_out boolean, n_tokens bigint, known_score double, known_base double, "
+        "n_known bigint, words array<string>, times array<int>",
     )
 
 
@@ -209,7 +241,7 @@ def language_model_scores(documents: DataFrame) -> DataFrame:
     one end), ``n_known`` (tokens seen in training), ``train_tokens``,
     ``base_score`` (smoothed unigram log10 probability) and ``score`` (the
     model's log10 probability of the text). One row comes back per input row; a
-    NULL text is just an end. Without training texts nothing is known and both
+    NULL text is just an end. Without training texts nothing is known, and the
     scores are those of an even choice. Columns other than ``doc_id`` and
     ``text`` are not read.
     """
@@ -217,27 +249,30 @@ def language_model_scores(documents: DataFrame) -> DataFrame:
     path = scratch_path(spark, "word-counts")
     count_words(documents).write.parquet(path)
     counts = spark.read.parquet(path)
-    total, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1))).first()
+    c = F.col("seen") + F.col("kept_out")
+    total, distinct = counts.agg(F.coalesce(F.sum(c), F.lit(0)), F.count(F.lit(1))).first()
     fold = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % FOLDS
     ends = documents.where(fold != 0).count()
     total, distinct = total + ends, distinct + (ends > 0)
-    frequent = {bytes(r.word): r.c for r in counts.orderBy(F.desc("c"), "word").limit(FREQUENT_WORDS).collect()}
 
+    model = train(documents, counts)
     path = scratch_path(spark, "scored-texts")
-    _scan(documents, train(documents), frequent).write.parquet(path)
+    _scan(documents, model).write.parquet(path)
     scanned = spark.read.parquet(path)
+    seen, times = F.coalesce("c", F.lit(0)), F.col("times")
     other = scanned.select("row_id", F.explode(F.arrays_zip("words", "times")).alias("w")).select(
         "row_id", F.col("w.words").alias("word"), F.col("w.times").alias("times")
-    ).join(counts, "word", "left").groupBy(F.col("row_id").alias("of_row")).agg(
-        F.sum(F.col("times") * F.log10(F.coalesce("c", F.lit(0)) + SMOOTHING)).alias("other_sum"),
-        F.sum(F.when(F.col("c") > 0, F.col("times")).otherwise(0)).alias("other_known"),
+    ).join(counts.select("word", c.alias("c")), "word", "left").groupBy(F.col("row_id").alias("of_row")).agg(
+        F.sum(times * F.log10(seen + SMOOTHING)).alias("base"),
+        F.sum(times * F.log10(seen * model.own_share + model.even_share)).alias("rare"),
+        F.sum(F.when(seen > 0, times).otherwise(0)).alias("known"),
     )
     end_log = float(np.log10(ends + SMOOTHING))
     whole_log = float(np.log10(total + SMOOTHING * (distinct + 1)))
     return scanned.drop("words", "times").join(other, F.col("row_id") == F.col("of_row"), "left").select(
         "doc_id", "held_out", "n_tokens",
-        (F.col("n_known") + F.coalesce("other_known", F.lit(0)) + int(ends > 0)).cast("long").alias("n_known"),
+        (F.col("n_known") + F.coalesce("known", F.lit(0)) + int(ends > 0)).cast("long").alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("known_sum") + F.coalesce("other_sum", F.lit(0.0)) + end_log - F.col("n_tokens") * whole_log).alias("base_score"),
-        "score",
+        (F.col("known_base") + F.coalesce("base", F.lit(0.0)) + end_log - F.col("n_tokens") * whole_log).alias("base_score"),
+        (F.col("known_score") + F.coalesce("rare", F.lit(0.0))).alias("score"),
     )
