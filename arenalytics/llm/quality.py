@@ -1,10 +1,11 @@
 """Quality rules with risk-controlled cut-offs.
 
 Each document is measured by a few text rules (symbols, exclamation marks,
-repeated lines, repeated phrases, repeated vocabulary). How strict each rule
-may be is learned from labelled documents, separately per stratum: starting at
-the most lenient cut-off, a stricter one is taken as long as an exact binomial
-test shows that it rejects no more than a stated share of good documents. The
+repeated lines, repeated phrases), none of which depends on a text's length. How
+strict each rule may be is learned from labelled documents, separately per stratum:
+starting at the most lenient cut-off, stricter ones are certified as long as an exact
+binomial test shows that they reject no more than a stated share of good documents.
+A certified cut-off is used only if it catches more of the bad ones than that. The
 error level is divided by the number of rules and strata tested (Bonferroni);
 within one rule the cut-offs are tested in a fixed order and the first failure
 ends the sequence, which needs no further correction. A stratum with too few
@@ -29,7 +30,7 @@ MAX_REPEAT_PERCENT = 30
 
 # Largest share of good documents that all learned rules together may reject in
 # a stratum, and the probability that this is exceeded anywhere.
-MAX_FALSE_REJECTION = 0.02
+MAX_FALSE_REJECTION = 0.05
 ERROR_LEVEL = 0.05
 
 # Cut-offs to test per rule, from the most lenient to the strictest. A document
@@ -39,7 +40,6 @@ CUTOFFS = {
     "marks_per_word": (2.0, 1.0, 0.5, 0.3, 0.2, 0.1),
     "dup_line_share": (0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.3, 0.2, 0.1),
     "repeat_share": (0.28, 0.24, 0.2, 0.16, 0.12, 0.08, 0.04),
-    "common_share": (0.95, 0.9, 0.85, 0.8, 0.75, 0.7, 0.65, 0.6, 0.55, 0.5),
 }
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -101,7 +101,7 @@ def text_measures(documents: DataFrame, carry: tuple[str, ...] = ()) -> DataFram
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"),
-    ).withColumn("n_distinct", F.size(F.array_distinct("hashes")).cast("long"))
+    )
     for distance in (1, 2, 4):  # one word, then two, four and eight
         hashed = _pair_up(hashed, distance)
     counted = _add_repeated_words(hashed)
@@ -112,7 +112,6 @@ def text_measures(documents: DataFrame, carry: tuple[str, ...] = ()) -> DataFram
         (F.col("n_marks") / per_word).alias("marks_per_word"),
         (F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1))).alias("dup_line_share"),
         (F.col("n_repeat_words") / per_word).alias("repeat_share"),
-        (1 - F.col("n_distinct") / per_word).alias("common_share"),
     )
 
 
@@ -142,41 +141,51 @@ def binomial_tail(n: Column, k: Column, p: float) -> Column:
 
 
 def learn_cutoffs(
-    measured: DataFrame, good: DataFrame, stratum: str = "lang",
+    measured: DataFrame, labels: DataFrame, stratum: str = "lang",
     max_false_rejection: float = MAX_FALSE_REJECTION, error_level: float = ERROR_LEVEL,
 ) -> DataFrame:
-    """The strictest certified cut-off of every rule in every stratum.
-
-    ``good`` holds the ``doc_id`` of labelled good documents; those failing the
-    base rules are left out, as no cut-off decides on them. Returns one row per
-    stratum with a certified cut-off: ``stratum`` and a column per rule, NULL
-    where no cut-off is certified.
+    """The cut-off of every rule in every stratum.
+
+    ``labels`` holds ``doc_id`` and ``quality`` (1 good, 0 bad); documents failing
+    the base rules are left out, as no cut-off decides on them. A stricter
+    cut-off replaces a more lenient one if it is certified and rejects further
+    bad documents, more than ``max_false_rejection`` of them. Returns one row per
+    stratum with a cut-off: ``stratum`` and a column per rule, NULL where none
+    is used.
     """
     share = max_false_rejection / len(CUTOFFS)
-    held = measured.where(~base_failed()).join(good.select("doc_id").distinct(), "doc_id")
+    known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality").distinct()
+    held = measured.where(~base_failed()).join(known, "doc_id")
+    good, bad = F.col("quality") == 1, F.col("quality") == 0
     counts = [
-        F.sum((F.col(rule) > cut).cast("long")).alias(f"{rule}_{i}")
-        for rule, cuts in CUTOFFS.items() for i, cut in enumerate(cuts)
+        F.count_if(of_kind & (F.col(rule) > cut)).alias(f"{rule}_{name}_{i}")
+        for rule, cuts in CUTOFFS.items() for i, cut in enumerate(cuts) for name, of_kind in (("good", good), ("bad", bad))
     ]
     by_stratum = held.groupBy(F.coalesce(F.col(stratum), F.lit("")).alias("stratum")).agg(
-        F.count(F.lit(1)).alias("n"), *counts
+        F.count_if(good).alias("n"), F.count_if(bad).alias("n_bad"), *counts
     )
     strata = max(1, held.select(stratum).distinct().count())
     level = F.lit(error_level) / (len(CUTOFFS) * strata)
     chosen = []
     for rule, cuts in CUTOFFS.items():
         steps = F.array(*[
-            F.struct(F.lit(cut).alias("cut"), (binomial_tail(F.col("n"), F.col(f"{rule}_{i}"), share) <= level).alias("ok"))
+            F.struct(
+                F.lit(cut).alias("cut"), F.col(f"{rule}_bad_{i}").alias("caught"),
+                (binomial_tail(F.col("n"), F.col(f"{rule}_good_{i}"), share) <= level).alias("ok"),
+            )
             for i, cut in enumerate(cuts)
         ])
-        last = F.aggregate(
-            steps, F.struct(F.lit(None).cast("double").alias("cut"), F.lit(True).alias("ok")),
-            lambda acc, s: F.struct(
-                F.when(acc["ok"] & s["ok"], s["cut"]).otherwise(acc["cut"]).alias("cut"), (acc["ok"] & s["ok"]).alias("ok")
-            ),
-            lambda acc: acc["cut"],
-        )
-        chosen.append(last.alias(rule))
+
+        def step(acc: Column, s: Column) -> Column:
+            ok = acc["ok"] & s["ok"]
+            better = ok & (s["caught"] - acc["caught"] > max_false_rejection * F.col("n_bad"))
+            return F.struct(
+                F.when(better, s["cut"]).otherwise(acc["cut"]).alias("cut"),
+                F.when(better, s["caught"]).otherwise(acc["caught"]).alias("caught"), ok.alias("ok"),
+            )
+
+        none = F.struct(F.lit(None).cast("double").alias("cut"), F.lit(0).cast("long").alias("caught"), F.lit(True).alias("ok"))
+        chosen.append(F.aggregate(steps, none, step, lambda acc: acc["cut"]).alias(rule))
     return by_stratum.select("stratum", *chosen).where(F.coalesce(*CUTOFFS).isNotNull())
 
 
@@ -196,7 +205,7 @@ def quality_verdicts(documents: DataFrame, labels: DataFrame, stratum: str = "la
     path = scratch_path(spark, "text-measures")
     text_measures(documents.select("doc_id", "text", F.col(stratum).alias("stratum_of")), ("stratum_of",)).write.parquet(path)
     measured = spark.read.parquet(path)
-    cutoffs = learn_cutoffs(measured, labels.where(F.col("quality") == 1), "stratum_of")
+    cutoffs = learn_cutoffs(measured, labels, "stratum_of")
     # One row per stratum with a certified cut-off, and certifying one takes over a
     # thousand labelled documents: the table stays far below any broadcast limit.
     limits = F.broadcast(cutoffs.select("stratum", F.struct(*CUTOFFS).alias("limit")))

@@ -36,7 +36,7 @@ def labelled_corpus(n: int = 9000) -> tuple[list, list]:
         bad = i % 10 == 0
         text = prose(rng, 40, 10**6)
         rows.append((i, "!! ".join(text.split(" ")) if bad else text, "en", "s", 0))
-        if i % 5:
+        if i % 7:
             labels.append((i, int(not bad), 0))
     return rows, labels
 
@@ -44,7 +44,7 @@ def labelled_corpus(n: int = 9000) -> tuple[list, list]:
 def test_held_out_good_documents_stay_and_bad_ones_go(spark):
     rows, labels = labelled_corpus()
     verdicts = quality_verdicts(frame(spark, rows), spark.createDataFrame(labels, LABELS)).collect()
-    held_out = [r for r in verdicts if r.doc_id % 5 == 0]
+    held_out = [r for r in verdicts if r.doc_id % 7 == 0]
     good = [r.kept for r in held_out if r.doc_id % 10]
     bad = [r.kept for r in held_out if r.doc_id % 10 == 0]
     assert sum(good) >= 0.97 * len(good) and sum(bad) <= 0.05 * len(bad)
