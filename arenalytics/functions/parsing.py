@@ -12,9 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Wall-clock event time: date, a space or 'T', time, and up to six fraction digits.
-TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 # Day-first calendar date with optional zero padding, such as 03/07/2024 or 3/7/2024.
-DAY_FIRST_TEXT = r"^\d{1,2}/\d{1,2}/\d{4}$"
+DAY_FIRST_TEXT = r"^\d{1,2}/\d{1,2}/\d{4}\z"
 
 
 def event_timestamp(text: Column) -> Column:

@@ -279,7 +279,7 @@ def player_day_streaks(games: DataFrame) -> DataFrame:
             (a["single"] & b["single"] & joined).alias("single"),
         )
 
-    folded = F.aggregate(F.slice("parts", 2, 1 << 20), F.col("parts")[0], merge)
+    folded = F.aggregate(F.slice("parts", F.lit(2), F.size("parts")), F.col("parts")[0], merge)
     return per_day.select(
         *keys,
         folded["n"].alias("games"),

@@ -6,41 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arenalytics.functions.events import JOIN, is_event
+from arenalytics.operators.components import connected_components
 
 
-def coplay_components(staged: DataFrame, max_rounds: int = 100) -> DataFrame:
+def coplay_components(staged: DataFrame) -> DataFrame:
     """Label every player with the smallest player id of its connected component.
 
-    Players and rooms form a bipartite graph (an edge per distinct join), so
-    links between players are never materialised as pairs. Each round moves
-    the smallest label from players to their rooms and back; rounds repeat
-    until no label changes, with the lineage cut by ``checkpoint()`` every
-    round. Component sizes come from a grouped count joined back.
+    Every player of a room is linked to the room's smallest player id, which
+    connects the room without a pair for every two of its players. Players who
+    never share a room are communities of their own.
     """
-    edges = (
+    seats = (
         staged.where(is_event(JOIN) & F.col("player_id").isNotNull() & F.col("room_id").isNotNull())
-        .select("player_id", "room_id").distinct()
+        .select("player_id", "room_id").distinct().checkpoint()
     )
-    edges = edges.checkpoint()
-    labels = edges.select("player_id").distinct().withColumn("component_id", F.col("player_id"))
-    for _ in range(max_rounds):
-        room_label = edges.join(labels, "player_id").groupBy("room_id").agg(F.min("component_id").alias("room_min"))
-        reached = edges.join(room_label, "room_id").groupBy("player_id").agg(F.min("room_min").alias("reached"))
-        spread = labels.join(reached, "player_id", "left").select(
-            "player_id",
-            F.least(F.col("component_id"), F.coalesce(F.col("reached"), F.col("component_id"))).alias("component_id"),
-            F.col("component_id").alias("before"),
-        )
-        pointers = spread.select(F.col("player_id").alias("label_player"), F.col("component_id").alias("jump"))
-        updated = spread.join(pointers, spread["component_id"] == pointers["label_player"], "left").select(
-            "player_id",
-            F.least(F.col("component_id"), F.coalesce(F.col("jump"), F.col("component_id"))).alias("component_id"),
-            F.col("before"),
-        ).withColumn("changed", F.col("component_id") < F.col("before")).drop("before")
-        updated = updated.checkpoint()
-        changed = updated.where(F.col("changed")).count()
-        labels = updated.drop("changed")
-        if changed == 0:
-            break
+    lowest = seats.groupBy("room_id").agg(F.min("player_id").alias("b"))
+    groups = connected_components(seats.join(lowest, "room_id").select(F.col("player_id").alias("a"), "b"))
+    labels = seats.select("player_id").distinct().join(
+        groups, F.col("player_id") == F.col("node"), "left"
+    ).select("player_id", F.coalesce("component", "player_id").alias("component_id"))
     sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "component_id").select("player_id", "component_id", "component_size")

@@ -67,7 +67,7 @@ def top_spenders_by_country(staged: DataFrame, k: int = 10) -> DataFrame:
     net = (
         staged.where(
             F.col("event_name").isin(PURCHASE, REFUND) & F.col("country_code").isNotNull()
-            & F.col("player_id").isNotNull()
+            & F.col("player_id").isNotNull() & F.col("price_usd").isNotNull()
         )
         .groupBy("country_code", "player_id")
         .agg(
@@ -226,7 +226,7 @@ net AS (
     SELECT country_code, player_id, sum(price_usd) AS net_revenue,
         count(*) FILTER (WHERE event_name = 'purchase') AS purchases
     FROM stg_events WHERE event_name IN ('purchase', 'purchaseRefund')
-      AND country_code IS NOT NULL AND player_id IS NOT NULL GROUP BY ALL
+      AND country_code IS NOT NULL AND player_id IS NOT NULL AND price_usd IS NOT NULL GROUP BY ALL
 ),
 ranked AS (
     SELECT *, row_number() OVER (PARTITION BY country_code ORDER BY net_revenue DESC, player_id) AS rank

@@ -136,7 +136,7 @@ def run_incremental_models(
 
 
 def _append_games(run: _Run, events) -> None:
-    if not run.wh.exists(S.FCT_GAMES):
+    if not run.wh.exists(S.FCT_GAMES) or run.wh.published_by(S.FCT_GAMES, run.run_id):
         run.replace(S.FCT_GAMES, lambda: game_sessions(events(), run.run_ts))
         return
     run.wh.append_partitions(

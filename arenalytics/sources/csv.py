@@ -9,14 +9,18 @@ from arenalytics import schemas as S
 from arenalytics.sources.warehouse import read_stored, write_table
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = False) -> DataFrame:
     """Read headed CSV files typed by ``schema``.
 
     Columns are matched to header names, and a header that does not match
     the declared names fails the read instead of binding by position. A
     UTF-8 byte-order mark, CRLF line endings and a missing final newline are
-    accepted; field text is kept exactly (no trimming) and an empty field is
-    NULL. Malformed rows fail the job.
+    accepted; field text is kept exactly (no trimming; quotes inside a quoted
+    field are doubled, backslashes are plain text). An empty field is NULL, a
+    quoted empty field is empty text. Malformed rows fail the job.
+
+    Set ``multi_line`` for files with line breaks inside fields; a file is then
+    read by one task instead of being split.
     """
     return spark.read.csv(
         path,
@@ -25,7 +29,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         enforceSchema=False,
         mode="FAILFAST",
         encoding="UTF-8",
-        multiLine=False,
+        multiLine=multi_line,
+        escape='"',
+        nullValue="\0",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )

@@ -24,16 +24,17 @@ SUCCESS = "_SUCCESS"
 
 
 def clustered(df: DataFrame, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()) -> DataFrame:
-    """Order rows for writing: range-partition on the partition and cluster columns, sort within.
+    """Order rows for writing: bring the rows of a partition folder together, sort within.
 
-    Range partitioning spreads a large date over several tasks (no single
-    task holds a whole day) while keeping each output file sorted, so scans
-    that filter on the cluster columns skip row groups.
+    Adaptive execution merges small folders' rows and splits large ones over
+    several tasks by size alone, so neither a busy day nor one player's share of
+    it must fit a task, and the rows are computed once. Each file is sorted, so
+    scans that filter on the cluster columns skip row groups.
     """
     keys = [*partition_by, *cluster_by]
     if not keys:
         return df
-    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    return df.hint("rebalance", *map(F.col, partition_by)).sortWithinPartitions(*keys)
 
 
 def write_table(
@@ -89,8 +90,11 @@ class Warehouse:
             f"{staging}/{self._run_marker(run_id)}"
         )
 
-    def _stage(self, df, staging, run_id, partition_by, cluster_by) -> None:
+    def _stage(self, df, staging, run_id, partition_by, cluster_by, markers: Sequence[str] = ()) -> None:
+        """Write the rows and markers; the run's own marker comes last and says that all is there."""
         write_table(df, staging, partition_by, cluster_by)
+        for marker in markers:
+            self.fs.touch(f"{staging}/{marker}")
         self.fs.touch(f"{staging}/{self._run_marker(run_id)}")
 
     def publish(
@@ -144,17 +148,17 @@ class Warehouse:
         live = self.path(name)
         staging = self.staging_path(run_id, name)
         if not self._staged_complete(staging, run_id):
-            self._stage(build(), staging, run_id, [partition_column], cluster_by)
             existing = [p for p in self.fs.children(live) if p.startswith(f"{partition_column}=")]
             dropped = drop_values(existing) if drop_values else []
-            for part in dropped:
-                self.fs.touch(f"{staging}/_drop_{part}")
+            self._stage(build(), staging, run_id, [partition_column], cluster_by, [f"_drop_{part}" for part in dropped])
         prefix = f"{partition_column}="
         for entry in self.fs.children(staging):
             if entry.startswith("_drop_"):
                 part = entry[len("_drop_"):]
-                if self.fs.exists(f"{live}/{part}"):
-                    self.fs.rename(f"{live}/{part}", f"{self.replaced_path(run_id, name)}/{part}")
+                gone = f"{self.replaced_path(run_id, name)}/{part}"
+                # After a restart a live partition may be the new one, swapped in before the stop.
+                if self.fs.exists(f"{live}/{part}") and not self.fs.exists(gone):
+                    self.fs.rename(f"{live}/{part}", gone)
         for part in self.fs.children(staging):
             if not part.startswith(prefix):
                 continue

@@ -42,3 +42,17 @@ def test_header_that_does_not_match_fails(spark, tmp_path):
     text = "﻿install_country,install_date,player_id,media_source\r\nFR,01/07/2024,a,Organic"
     with pytest.raises(Exception):
         read_csv(spark, _write(tmp_path, "bad.csv", text), S.RAW_INSTALLS_SCHEMA).collect()
+
+
+def test_quotes_backslashes_and_empty_text_are_kept(spark, tmp_path):
+    text = 'install_date,install_country,player_id,media_source\r\n1/7/2024,"say ""hi"" now","a\\",""\r\n1/7/2024,,\\n,"x,\\""y"'
+    rows = read_csv(spark, _write(tmp_path, "quoted.csv", text), S.RAW_INSTALLS_SCHEMA).collect()
+    assert sorted(map(tuple, rows), key=str) == sorted(
+        [("1/7/2024", 'say "hi" now', "a\\", ""), ("1/7/2024", None, "\\n", 'x,\\"y')], key=str
+    )
+
+
+def test_line_breaks_inside_fields(spark, tmp_path):
+    text = 'install_date,install_country,player_id,media_source\n1/7/2024,FR,a,"two\nlines"'
+    (row,) = read_csv(spark, _write(tmp_path, "lines.csv", text), S.RAW_INSTALLS_SCHEMA, multi_line=True).collect()
+    assert row.media_source == "two\nlines"

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+import random
 
+import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -117,20 +119,26 @@ def test_coplay_components_on_separate_groups(spark):
     assert got == {"a": ("a", 3), "b": ("a", 3), "c": ("a", 3), "d": ("d", 2), "e": ("d", 2), "f": ("f", 1)}
 
 
-def test_coplay_components_converge_on_a_long_chain(spark):
+@pytest.mark.parametrize("order", ["ascending", "descending", "random"])
+def test_coplay_components_converge_on_a_long_chain(spark, order):
     from arenalytics import schemas as S
     from arenalytics.operators.graph import coplay_components
     from arenalytics.operators.staging import stage_events
 
     # Made-up chain: room k holds players k and k+1, so the component's diameter is 600 hops.
     names = S.RAW_EVENTS_SCHEMA.fieldNames()
+    ids = [f"p{k:03d}" for k in range(600)]
+    if order == "descending":
+        ids.reverse()
+    elif order == "random":
+        random.Random(1).shuffle(ids)
     rows = []
-    for k in range(299):
-        for player in (f"p{k:03d}", f"p{k + 1:03d}"):
+    for k in range(599):
+        for player in (ids[k], ids[k + 1]):
             row = dict.fromkeys(names)
             row.update(event_name="tournamentJoined", player_id=player, room_id=f"r{k:03d}")
             rows.append(tuple(row[n] for n in names))
     staged = stage_events(spark.createDataFrame(rows, S.RAW_EVENTS_SCHEMA))
-    got = coplay_components(staged, max_rounds=40).collect()
-    assert len(got) == 300
-    assert {(r.component_id, r.component_size) for r in got} == {("p000", 300)}
+    got = coplay_components(staged).collect()
+    assert len(got) == 600
+    assert {(r.component_id, r.component_size) for r in got} == {("p000", 600)}

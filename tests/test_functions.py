@@ -71,3 +71,19 @@ def test_text_parsing_edge_cases(spark):
         (None, None, Decimal("29.79")),
         (None, dt.date(2024, 12, 1), None),
     ]
+
+
+def test_time_and_date_text_with_a_trailing_line_break_is_unreadable(spark):
+    from arenalytics.functions.parsing import day_first_date, event_timestamp
+
+    row = spark.createDataFrame([("2024-07-03 10:15:22\n", "3/7/2024\n")], "t string, d string").select(
+        event_timestamp(F.col("t")).alias("t"), day_first_date(F.col("d")).alias("d")
+    ).first()
+    assert tuple(row) == (None, None)
+
+
+def test_balances_before_1970(spark):
+    from arenalytics.operators.player_days import balance_from_key, balance_order_key
+
+    key = balance_order_key(F.to_timestamp_ntz(F.lit("1969-07-03 10:15:22")), F.col("id"))
+    assert spark.range(7, 8).select(balance_from_key(key).alias("b")).first().b == 7
