@@ -5,14 +5,17 @@ repeated strings are neighbours there. Only the buckets that can hold repeats ar
 refined here. Each string of the wanted length belongs to the bucket of its
 smallest q-gram, so equal strings always meet in one bucket, with the q-gram at
 the same offset. Consecutive strings that share the very same q-gram place form
-a run, about one for every eighty bytes of text.
-
-Buckets are refined in two steps. A run in a bucket of its own has no repeat. Runs with
-equal identifiers of their first and last string are equal as a whole, and all
-their strings repeat. What is left, mostly the edges of copied passages, is
-sorted out string by string, by identifiers built from those of q-grams at later
-offsets: the identifier of 2n bytes comes from the identifiers of the n bytes at
-offsets 0 and n, down to the single bytes.
+a run, about one for every seventy bytes of text.
+
+Buckets are refined in three steps, each on what the step before left open:
+
+1. Runs. One in a bucket of its own has no repeat; all strings of equal runs repeat.
+2. Slots of up to 16 strings of a run, in buckets of the bytes all of them share.
+3. Single strings, mostly at the edges of copied passages.
+
+Where a bucket holds different contents, one part of each content goes on to the
+next step. Identifiers of long strings are put together from those of the q-grams at
+later offsets, so every step reuses the first one's.
 """
 
 from __future__ import annotations
@@ -30,37 +33,45 @@ from arenalytics.session import scratch_path
 
 LENGTH = 200
 GRAM = 32
-SLICE = 2 << 20
+SLOT = 16
+SLICE = 256 << 10  # work arrays of this many places stay in the processor's cache
 BYTE_IDS = np.random.default_rng(1).integers(0, 2**64, 256, np.uint64, endpoint=False)
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
+def _mix(ids: np.ndarray) -> np.ndarray:
+    ids = ids ^ (ids >> np.uint64(31))
+    ids *= FACTORS[2]
+    ids ^= ids >> np.uint64(29)
+    return ids
+
+
 def _join(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Identifiers of joined strings from those of their two parts."""
-    mixed = left * FACTORS[0] + right * FACTORS[1]
-    mixed ^= mixed >> np.uint64(31)
-    mixed *= FACTORS[2]
-    mixed ^= mixed >> np.uint64(29)
-    return mixed
-
-
-def string_ids(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Identifiers of the q-gram and of the string of ``length`` bytes at every place of ``data``."""
-    size, ids, parts = 1, BYTE_IDS[data], []
-    grams = whole = None
-    done = 0
-    while True:
-        if size == GRAM:
-            grams = ids
-        if length & size:  # strings are put together from doublings, the smallest first
-            end = len(data) - length + 1
-            part = ids[done : done + end]
-            whole = part if whole is None else _join(whole, part)
-            done += size
-        if size * 2 > length:
-            return grams, whole
-        ids = _join(ids[:-size], ids[size:])
+    return _mix(left * FACTORS[0] + right * FACTORS[1])
+
+
+def gram_ids(data: np.ndarray) -> np.ndarray:
+    """Identifiers of the q-grams at every place of ``data``, put together from doublings."""
+    size, ids = 1, BYTE_IDS[data]
+    while size < GRAM:
+        ids = ids[:-size] * np.uint64(pow(int(FACTORS[0]), size, 2**64)) + ids[size:]
         size *= 2
+    return _mix(ids)
+
+
+def string_ids(grams: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """Identifiers of the strings of ``length`` bytes at the places ``at``, from the q-grams that cover them."""
+    ids = grams[at]
+    for offset in (*range(GRAM, length - GRAM, GRAM), length - GRAM):
+        ids = _join(ids, grams[at + offset])
+    return ids
+
+
+def _stretch_ids(grams: np.ndarray, first: np.ndarray, count: np.ndarray, length: int) -> np.ndarray:
+    """Identifiers of the contents of ``count`` consecutive strings, at most ``length`` of them."""
+    ends = _join(string_ids(grams, first, length), string_ids(grams, first + count - 1, length))
+    return _join(ends, count.astype(np.uint64))
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -74,96 +85,180 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def runs_of(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Runs of strings with one smallest q-gram: text number, first place, strings, bucket and content identifier."""
-    if len(data) < length:
-        return tuple(np.empty(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
-    grams, whole = string_ids(data, length)
-    bits = np.uint64(max(1, int(len(grams)).bit_length()))
+    """Runs of strings with one smallest q-gram.
+
+    Gives text number, first place, number of strings, distance from the first
+    place to the q-gram, bucket and content identifier.
+    """
+    places = np.arange(max(0, len(data) - length + 1))
+    inside = places + length <= np.repeat(offsets[1:], np.diff(offsets))[: len(places)]
+    if not inside.any():
+        return (*(np.empty(0, np.int64) for _ in range(4)), *(np.empty(0, np.uint64) for _ in range(2)))
+    grams = gram_ids(data)
+    bits = np.uint64(len(grams).bit_length())
     # The place in the low bits makes the leftmost of equal q-grams the smallest.
     placed = (grams >> bits << bits) | np.arange(len(grams), dtype=np.uint64)
     chosen = (_smallest(placed, length - GRAM + 1) & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
-    text = np.searchsorted(offsets, np.arange(len(whole)), side="right") - 1
-    inside = np.arange(len(whole)) + length <= offsets[text + 1]
-    new = np.append(True, (chosen[1:] != chosen[:-1]) | (text[1:] != text[:-1])) | np.append(True, ~inside[:-1])
-    first = np.flatnonzero(new & inside)
-    if not len(first):
-        return tuple(np.empty(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
-    breaks = np.append(np.flatnonzero(new | ~inside), len(whole))
-    last = breaks[np.searchsorted(breaks, first, side="right")] - 1
-    count = last - first + 1
-    content = _join(_join(whole[first], whole[last]), count.astype(np.uint64))
-    return text[first], first - offsets[text[first]], count, grams[chosen[first]], content
+    chosen[~inside] = -1
+    starts = np.flatnonzero(np.append(True, chosen[1:] != chosen[:-1]))
+    count = np.diff(np.append(starts, len(chosen)))
+    real = chosen[starts] >= 0
+    first, count = starts[real], count[real]
+    gram = chosen[first]
+    text = np.searchsorted(offsets, first, side="right") - 1
+    return text, first - offsets[text], count, gram - first, grams[gram], _stretch_ids(grams, first, count, length)
+
+
+def _spread(first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """``first``, ``first + 1`` and so on, ``count`` numbers for each."""
+    return np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+
+
+def slots_of(data: np.ndarray, at: np.ndarray, count: np.ndarray, gram: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Slots of the runs at ``at``: run number, distance from the run's first place, strings, bucket and content identifier.
+
+    Slots are laid out from the run's q-gram, so those of equal strings agree.
+    """
+    lowest = (gram - count + 1) // SLOT
+    slots = gram // SLOT - lowest + 1
+    run = np.repeat(np.arange(len(at)), slots)
+    slot = _spread(lowest, slots)
+    shared = gram[run] - slot * SLOT  # where the bytes begin that all strings of the slot share
+    first = np.maximum(shared - SLOT + 1, 0)
+    size = np.minimum(shared, count[run] - 1) - first + 1
+    grams = gram_ids(data)
+    bucket = _join(string_ids(grams, at[run] + shared, length - SLOT + 1), slot.astype(np.uint64))
+    return run, first, size, bucket, _stretch_ids(grams, at[run] + first, size, length)
+
+
+def _stored(frame: DataFrame, label: str) -> DataFrame:
+    """The rows written to the shared scratch folder and read again."""
+    path = scratch_path(frame.sparkSession, label)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)
+
+
+def _ints(*columns: np.ndarray) -> list[pa.Array]:
+    return [pa.array(column.astype(np.int32)) for column in columns]
 
 
 def _text_runs(documents: DataFrame, length: int) -> DataFrame:
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches, limit=SLICE):
-            data, offsets = text_bytes(rows.column("text"))
-            text, first, count, bucket, content = runs_of(data, offsets, length)
+            text, first, count, gram, bucket, content = runs_of(*text_bytes(rows.column("text")), length)
             yield pa.RecordBatch.from_arrays(
                 [
-                    rows.column("doc_id").take(pa.array(text)), pa.array(first.astype(np.int32)), pa.array(count.astype(np.int32)),
+                    rows.column("doc_id").take(pa.array(text)), *_ints(first, count, gram),
                     pa.array(bucket.view(np.int64)), pa.array(content.view(np.int64)),
                 ],
-                names=["doc_id", "first", "count", "bucket", "content"],
+                names=["doc_id", "first", "count", "gram", "bucket", "content"],
             )
 
-    return documents.mapInArrow(found, "doc_id bigint, first int, count int, bucket bigint, content bigint")
+    return documents.mapInArrow(found, "doc_id bigint, first int, count int, gram int, bucket bigint, content bigint")
 
 
-def _open_strings(documents: DataFrame, runs: DataFrame, length: int) -> DataFrame:
-    """Every string of the given runs as ``string`` (its identifier), ``doc_id`` and ``at``."""
+def _refine(parts: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
+    """Parts whose strings all repeat, and one part of each content in buckets that hold several."""
+    buckets = parts.groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("parts"), (F.min("content") != F.max("content")).alias("open")
+    ).where(F.col("parts") > 1).drop("parts")
+    met = _stored(parts.join(buckets, "bucket"), label)
+    place = [c for c in parts.columns if c not in ("bucket", "content")]
+    contents = _stored(
+        met.where("open").groupBy("bucket", "content").agg(
+            F.count(F.lit(1)).alias("copies"), F.min(F.struct(*place)).alias("one")
+        ), f"{label}-contents",
+    )
+    copied = contents.where(F.col("copies") > 1).select("bucket", "content")
+    equal = met.where("not open").unionByName(met.where("open").join(copied, ["bucket", "content"], "left_semi"))
+    return equal.select("doc_id", "first", "count"), contents.select("one.*")
 
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches, limit=SLICE):
+
+def _run_bytes(documents: DataFrame, runs: DataFrame, length: int) -> DataFrame:
+    """The given runs with ``bytes``, the text that their strings cover."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_slices(batches):
             data, offsets = text_bytes(rows.column("text"))
-            _, whole = string_ids(data, length)
-            runs_per_text = rows.column("runs")
-            flat = runs_per_text.flatten()
-            text = np.repeat(np.arange(len(rows)), runs_per_text.value_lengths().to_numpy())
-            first = flat.field("first").to_numpy().astype(np.int64)
-            count = flat.field("count").to_numpy().astype(np.int64)
-            at = np.repeat(first - np.append(0, np.cumsum(count)[:-1]), count) + np.arange(count.sum())
-            owner = np.repeat(text, count)
-            for i in range(0, len(at), 1 << 20):
-                cut = slice(i, i + (1 << 20))
+            text = np.repeat(np.arange(len(rows)), rows.column("runs").value_lengths().to_numpy())
+            flat = rows.column("runs").flatten()
+            for i in range(0, len(flat), 1 << 13):
+                part, owner = flat.slice(i, 1 << 13), text[i : i + (1 << 13)]
+                size = part.field("count").to_numpy().astype(np.int64) + length - 1
+                covered = data[_spread(part.field("first").to_numpy() + offsets[owner], size)]
+                ends = np.append(0, np.cumsum(size)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(whole[at[cut] + offsets[owner[cut]]].view(np.int64)),
-                        rows.column("doc_id").take(pa.array(owner[cut])), pa.array(at[cut].astype(np.int32)),
+                        rows.column("doc_id").take(pa.array(owner)), *(part.field(name) for name in ("first", "count", "gram")),
+                        pa.BinaryArray.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(ends), pa.py_buffer(covered)]),
                     ],
-                    names=["string", "doc_id", "at"],
+                    names=["doc_id", "first", "count", "gram", "bytes"],
                 )
 
-    per_text = runs.groupBy("doc_id").agg(F.collect_list(F.struct("first", "count")).alias("runs"))
+    per_text = runs.groupBy("doc_id").agg(F.collect_list(F.struct("first", "count", "gram")).alias("runs"))
     return documents.join(per_text, "doc_id").select("doc_id", "text", "runs").mapInArrow(
-        listed, "string bigint, doc_id bigint, at int"
+        cut, "doc_id bigint, first int, count int, gram int, bytes binary"
+    )
+
+
+def _slots(runs: DataFrame, length: int) -> DataFrame:
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            if not len(rows):
+                continue
+            data, offsets = text_bytes(rows.column("bytes").cast(pa.large_binary()))
+            begin, count, gram = (rows.column(name).to_numpy().astype(np.int64) for name in ("first", "count", "gram"))
+            run, first, size, bucket, content = slots_of(data, offsets[:-1], count, gram, length)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    rows.column("doc_id").take(pa.array(run)), *_ints(begin[run] + first, size, begin[run]),
+                    pa.array(bucket.view(np.int64)), pa.array(content.view(np.int64)),
+                ],
+                names=["doc_id", "first", "count", "run", "bucket", "content"],
+            )
+
+    return runs.mapInArrow(found, "doc_id bigint, first int, count int, run int, bucket bigint, content bigint")
+
+
+def _strings(runs: DataFrame, slots: DataFrame, length: int) -> DataFrame:
+    """Every string of the given slots as ``string`` (its identifier), ``doc_id`` and ``first``."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            if not len(rows):
+                continue
+            data, offsets = text_bytes(rows.column("bytes").cast(pa.large_binary()))
+            run = np.repeat(np.arange(len(rows)), rows.column("slots").value_lengths().to_numpy())
+            flat = rows.column("slots").flatten()
+            count = flat.field("count").to_numpy().astype(np.int64)
+            first = _spread(flat.field("first").to_numpy().astype(np.int64), count)
+            run = np.repeat(run, count)
+            at = first - rows.column("run").to_numpy()[run] + offsets[run]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(string_ids(gram_ids(data), at, length).view(np.int64)),
+                    rows.column("doc_id").take(pa.array(run)), *_ints(first),
+                ],
+                names=["string", "doc_id", "first"],
+            )
+
+    per_run = slots.groupBy("doc_id", "run").agg(F.collect_list(F.struct("first", "count")).alias("slots"))
+    return runs.select("doc_id", F.col("first").alias("run"), "bytes").join(per_run, ["doc_id", "run"]).mapInArrow(
+        listed, "string bigint, doc_id bigint, first int"
     )
 
 
 def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     """``doc_id`` and ``spans``: places ``first`` and numbers ``count`` of strings that also start elsewhere."""
-    spark = documents.sparkSession
-    path = scratch_path(spark, "runs")
-    _text_runs(documents, length).write.parquet(path)
-    runs = spark.read.parquet(path)
-    contents = runs.groupBy("bucket", "content").agg(
-        F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "first", "count")).alias("one")
-    )
-    buckets = contents.groupBy("bucket").agg(F.count(F.lit(1)).alias("kinds"), F.max("copies").alias("most"))
-    path = scratch_path(spark, "shared-buckets")
-    contents.join(buckets.where((F.col("kinds") > 1) | (F.col("most") > 1)), "bucket").write.parquet(path)
-    shared = spark.read.parquet(path)
-    equal = runs.join(shared.where(F.col("copies") > 1).select("bucket", "content"), ["bucket", "content"]).select(
-        "doc_id", "first", "count"
-    )
-    # One run of each kind stands for all equal ones.
-    path = scratch_path(spark, "open-strings")
-    _open_strings(documents, shared.where(F.col("kinds") > 1).select("one.*"), length).write.parquet(path)
-    strings = spark.read.parquet(path)
+    equal_runs, open_runs = _refine(_stored(_text_runs(documents, length), "runs"), "shared-runs")
+    runs = _stored(_run_bytes(documents, open_runs, length), "open-runs")
+    equal_slots, open_slots = _refine(_stored(_slots(runs, length), "slots"), "shared-slots")
+    strings = _stored(_strings(runs, open_slots, length), "strings")
     again = strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    edges = strings.join(again, "string", "left_semi").select("doc_id", F.col("at").alias("first"), F.lit(1).alias("count"))
-    return equal.unionByName(edges).groupBy("doc_id").agg(F.collect_list(F.struct("first", "count")).alias("spans"))
+    single = strings.join(again, "string", "left_semi").select("doc_id", "first", F.lit(1).alias("count"))
+    return equal_runs.unionByName(equal_slots).unionByName(single).groupBy("doc_id").agg(
+        F.collect_list(F.struct("first", "count")).alias("spans")
+    )
 
 
 def keep_unrepeated(data: bytes, first: np.ndarray, count: np.ndarray, length: int) -> tuple[bytes, int]:
