@@ -192,6 +192,39 @@ def overfull_rooms(rooms: DataFrame, staged: DataFrame) -> DataFrame:
     )
 
 
+def repeated_opponents(staged: DataFrame, min_rooms: int = 5) -> DataFrame:
+    """Pairs of players who met in at least ``min_rooms`` rooms, to find collusion and coins lost on purpose.
+
+    ``share`` relates their common rooms to all rooms of the one who joined fewer;
+    ``a_ahead`` and ``b_ahead`` count the rooms where one finished before the other.
+    Players with fewer rooms than that are left out before seats are paired; a room
+    seats few players, so pairs grow with the number of rooms.
+    """
+    seats = (
+        staged.where(F.col("player_id").isNotNull() & F.col("room_id").isNotNull())
+        .groupBy("room_id", "player_id")
+        .agg(F.min(F.when(is_event(CLOSE), F.col("position"))).alias("place"), F.count(F.when(is_event(JOIN), 1)).alias("joins"))
+        .where(F.col("joins") > 0)
+    )
+    regulars = seats.groupBy("player_id").agg(F.count(F.lit(1)).alias("rooms")).where(F.col("rooms") >= min_rooms)
+    seats = seats.join(regulars, "player_id")
+    a, b = (
+        seats.select("room_id", *[F.col(c).alias(f"{c}_{side}") for c in ("player_id", "place", "rooms")]) for side in "ab"
+    )
+    together = F.count(F.lit(1))
+    return (
+        a.join(b, "room_id").where(F.col("player_id_a") < F.col("player_id_b"))
+        .groupBy(F.col("player_id_a").alias("player_a"), F.col("player_id_b").alias("player_b"))
+        .agg(
+            together.alias("rooms_together"),
+            (together / F.min(F.least("rooms_a", "rooms_b"))).alias("share"),
+            F.count(F.when(F.col("place_a") < F.col("place_b"), 1)).alias("a_ahead"),
+            F.count(F.when(F.col("place_b") < F.col("place_a"), 1)).alias("b_ahead"),
+        )
+        .where(F.col("rooms_together") >= min_rooms)
+    )
+
+
 def claim_latency(staged: DataFrame) -> DataFrame:
     """Seconds from a seat's latest close to its earliest claim, summarised per tournament.
 
@@ -491,6 +524,21 @@ FROM rooms r LEFT JOIN j ON r.room_id = j.room_id
 WHERE r.players_capacity IS NOT NULL AND r.actual_players > r.players_capacity
 """
 
+REPEATED_OPPONENTS_SQL = STAGED_TABLES_SQL + """,
+seats AS (
+    SELECT player_id, room_id, min(position) FILTER (WHERE event_name = 'tournamentRoomClosed') AS place
+    FROM stg_events WHERE player_id IS NOT NULL AND room_id IS NOT NULL GROUP BY player_id, room_id
+    HAVING count(*) FILTER (WHERE event_name = 'tournamentJoined') > 0
+),
+joined AS (SELECT player_id, count(*) AS n FROM seats GROUP BY player_id)
+SELECT a.player_id AS player_a, b.player_id AS player_b, count(*) AS rooms_together,
+    count(*) / least(any_value(ja.n), any_value(jb.n)) AS share,
+    count(*) FILTER (WHERE a.place < b.place) AS a_ahead, count(*) FILTER (WHERE b.place < a.place) AS b_ahead
+FROM seats a JOIN seats b ON a.room_id = b.room_id AND a.player_id < b.player_id
+JOIN joined ja ON ja.player_id = a.player_id JOIN joined jb ON jb.player_id = b.player_id
+GROUP BY a.player_id, b.player_id HAVING count(*) >= 5
+"""
+
 CLAIM_LATENCY_SQL = STAGED_TABLES_SQL + """,
 seats AS (
     SELECT player_id, room_id, max(tournament_id) AS tournament_id,

@@ -8,8 +8,9 @@ aggregations.
 from __future__ import annotations
 
 import datetime as _dt
+import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arenalytics.functions.events import CLAIM, CLOSE, FINISH, JOIN, PURCHASE, REFUND, SESSION, is_event
@@ -17,6 +18,7 @@ from arenalytics.functions.measures import roas_percentage
 from arenalytics.operators.players import first_installs
 from arenalytics.operators.roas import COHORT_KEYS
 from arenalytics.operators.sequence import with_previous
+from arenalytics.session import scratch_path
 
 HOLDOUT_FROM = _dt.date(2024, 9, 1)
 
@@ -55,30 +57,42 @@ def _logistic(features: list[str]):
     ])
 
 
-def install_day_features(staged: DataFrame, installs: DataFrame) -> DataFrame:
-    """Per installed player: install-day behaviour only (rows dated on the install date)."""
-    first = first_installs(installs)
-    day = staged.where(F.col("player_id").isNotNull()).join(
-        first.select("player_id", "install_date"), "player_id"
-    ).where(F.col("date_utc") == F.col("install_date"))
-    agg = day.groupBy("player_id").agg(
+def _stored(rows: DataFrame, label: str) -> DataFrame:
+    """The rows written to the shared scratch folder and read again, so that every pass of a fit reads only them."""
+    path = scratch_path(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def player_day_features(staged: DataFrame) -> DataFrame:
+    """Event counts, level, spend, play time and balance per player and date."""
+    price = F.when(is_event(PURCHASE), F.col("price_usd"))
+    return staged.where(F.col("player_id").isNotNull() & F.col("date_utc").isNotNull()).groupBy(
+        "player_id", "date_utc"
+    ).agg(
         *[F.count(F.when(cond, 1)).alias(name) for name, cond in _day_feature_conditions().items()],
         F.coalesce(F.max("level"), F.lit(0)).alias("max_level"),
-        F.coalesce(F.sum(F.when(is_event(PURCHASE), F.col("price_usd"))), F.lit(0)).cast("double").alias("revenue"),
+        F.coalesce(F.sum(price), F.lit(0)).cast("double").alias("revenue"),
         F.coalesce(F.sum(F.when(is_event(FINISH), F.col("play_duration"))), F.lit(0.0)).alias("play_seconds"),
         F.coalesce(F.max("balance_before"), F.lit(0)).cast("double").alias("max_balance"),
+        F.count(F.when(price > 0, 1)).alias("paid"),
     )
-    out = first.join(agg, "player_id", "left").na.fill(0, subset=[*DAY_FEATURES, "max_level"]).na.fill(
-        0.0, subset=["revenue", "play_seconds", "max_balance"]
-    )
+
+
+def install_day_features(days: DataFrame, installs: DataFrame) -> DataFrame:
+    """Per installed player: behaviour on the install date only, from :func:`player_day_features`."""
+    day = days.drop("paid").withColumnRenamed("date_utc", "install_date")
+    out = first_installs(installs).join(day, ["player_id", "install_date"], "left").na.fill(
+        0, subset=[*DAY_FEATURES, "max_level"]
+    ).na.fill(0.0, subset=["revenue", "play_seconds", "max_balance"])
     return out.withColumn("organic", F.when(F.col("media_source") == "Organic", 1.0).otherwise(0.0))
 
 
-def payer_labels(staged: DataFrame, installs: DataFrame, horizon_days: int = 30) -> DataFrame:
+def payer_labels(days: DataFrame, installs: DataFrame, horizon_days: int = 30) -> DataFrame:
     """1 when the player buys (price > 0) between 1 and ``horizon_days`` days after install."""
     first = first_installs(installs)
     paid = (
-        staged.where(is_event(PURCHASE) & (F.col("price_usd") > 0) & F.col("player_id").isNotNull())
+        days.where(F.col("paid") > 0)
         .join(first.select("player_id", "install_date"), "player_id")
         .where(F.datediff(F.col("date_utc"), F.col("install_date")).between(1, horizon_days))
         .select("player_id").distinct().withColumn("label", F.lit(1))
@@ -95,9 +109,11 @@ def payer_propensity(staged: DataFrame, installs: DataFrame, holdout_from: _dt.d
     ``holdout_from`` and scores the players installed on or after it.
     """
     features = [*DAY_FEATURES, "max_level", "revenue", "play_seconds", "max_balance", "organic"]
-    data = install_day_features(staged, installs).join(payer_labels(staged, installs), "player_id")
-    data = data.select("player_id", "install_date", "label", *[F.log1p(F.col(c).cast("double")).alias(c)
-                                                                 for c in features])
+    days = _stored(player_day_features(staged), "player-days")
+    data = install_day_features(days, installs).join(payer_labels(days, installs), "player_id")
+    data = _stored(data.select(
+        "player_id", "install_date", "label", *[F.log1p(F.col(c).cast("double")).alias(c) for c in features]
+    ), "payer-features")
     train = data.where(F.col("install_date") < F.lit(holdout_from))
     held = data.where(F.col("install_date") >= F.lit(holdout_from))
     model = _logistic(features).fit(train.withColumn("label", F.col("label").cast("double")))
@@ -106,19 +122,19 @@ def payer_propensity(staged: DataFrame, installs: DataFrame, holdout_from: _dt.d
     )
 
 
-def activity_features(staged: DataFrame, as_of, window_days: int = 28) -> DataFrame:
-    """Per player active in the ``window_days`` up to ``as_of``: recency, frequency, play and spend."""
-    recent = staged.where(
-        F.col("player_id").isNotNull() & F.col("date_utc").isNotNull() & (F.col("date_utc") <= as_of)
-        & (F.col("date_utc") > F.date_sub(as_of, window_days))
-    )
+def activity_features(days: DataFrame, as_of, window_days: int = 28) -> DataFrame:
+    """Per player active in the ``window_days`` up to ``as_of``: recency, frequency, play and spend.
+
+    Takes :func:`player_day_features`.
+    """
+    recent = days.where((F.col("date_utc") <= as_of) & (F.col("date_utc") > F.date_sub(as_of, window_days)))
     return recent.groupBy("player_id").agg(
         F.datediff(as_of, F.max("date_utc")).alias("days_since_last_active"),
-        F.count_distinct("date_utc").alias("active_days_28d"),
-        F.count(F.when(is_event(JOIN), 1)).alias("matches_28d"),
-        F.count(F.lit(1)).alias("events_28d"),
-        F.coalesce(F.sum(F.when(is_event(PURCHASE), F.col("price_usd"))), F.lit(0)).cast("double").alias("revenue_28d"),
-        F.coalesce(F.max("level"), F.lit(0)).alias("max_level"),
+        F.count(F.lit(1)).alias("active_days_28d"),
+        F.sum("joins").alias("matches_28d"),
+        F.sum("events").alias("events_28d"),
+        F.round(F.sum("revenue"), 2).alias("revenue_28d"),
+        F.max("max_level").alias("max_level"),
     )
 
 
@@ -128,7 +144,8 @@ def churn_risk(staged: DataFrame, installs: DataFrame, horizon_days: int = 14) -
     Trained on a snapshot ``horizon_days`` before the latest date (label: no
     activity in the following ``horizon_days``) and applied at the latest date.
     """
-    last = staged.agg(F.max("date_utc")).scalar()
+    days = _stored(player_day_features(staged), "player-days")
+    last = days.agg(F.max("date_utc")).scalar()
     past = F.date_sub(last, horizon_days)
     features = ["days_since_last_active", "active_days_28d", "matches_28d", "events_28d", "revenue_28d",
                 "max_level", "tenure_days"]
@@ -140,15 +157,15 @@ def churn_risk(staged: DataFrame, installs: DataFrame, horizon_days: int = 14) -
         )
 
     later = (
-        staged.where(F.col("player_id").isNotNull() & (F.col("date_utc") > past) & (F.col("date_utc") <= last))
+        days.where((F.col("date_utc") > past) & (F.col("date_utc") <= last))
         .select("player_id").distinct().withColumn("came_back", F.lit(1))
     )
-    train = with_tenure(activity_features(staged, past), past).join(later, "player_id", "left").withColumn(
+    train = with_tenure(activity_features(days, past), past).join(later, "player_id", "left").withColumn(
         "label", F.when(F.col("came_back").isNull(), 1.0).otherwise(0.0)
     )
-    current = with_tenure(activity_features(staged, last), last)
+    current = with_tenure(activity_features(days, last), last)
     cast = [F.col(c).cast("double").alias(c) for c in features]
-    model = _logistic(features).fit(train.select("player_id", "label", *cast))
+    model = _logistic(features).fit(_stored(train.select("player_id", "label", *cast), "churn-features"))
     scored = model.transform(current.select("player_id", *cast))
     return scored.select(
         "player_id", F.col("days_since_last_active").cast("int"), F.col("active_days_28d").cast("bigint"),
@@ -176,7 +193,9 @@ def player_segments(staged: DataFrame, installs: DataFrame, k: int = 5, seed: in
     )
     data = per_player.join(organic, "player_id", "left").na.fill(0.0, subset=["organic"])
     features = ["active_days", "matches", "wins", "revenue", "events", "max_level", "organic"]
-    data = data.select("player_id", *features, *[F.log1p(F.col(c).cast("double")).alias(f"f_{c}") for c in features])
+    data = _stored(data.select(
+        "player_id", *features, *[F.log1p(F.col(c).cast("double")).alias(f"f_{c}") for c in features]
+    ), "segment-features")
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=[f"f_{c}" for c in features], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
@@ -194,9 +213,12 @@ def player_skill_rating(
 
     In each round every closed room with at least two ranked players scores
     each player against the mean rating of the others in the room
-    (expected = logistic of the rating gap, actual = share of others beaten),
-    so no player pairs are materialised. Ratings carry from round to round;
-    the lineage is cut with ``checkpoint()`` after every round.
+    (expected = logistic of the rating gap, actual = share of others beaten,
+    ties counting half), so no player pairs are materialised. A round moves a
+    rating by the factor times its surprises, damped by how far its own games
+    would have corrected it on the way; so someone with hundreds of games in a
+    round settles where game-by-game updates do. Ratings carry from
+    round to round; the lineage is cut with ``checkpoint()`` after every round.
     """
     seats = (
         staged.where(is_event(CLOSE) & F.col("player_id").isNotNull() & F.col("room_id").isNotNull()
@@ -206,6 +228,9 @@ def player_skill_rating(
     )
     room_size = seats.groupBy("room_id").agg(F.count(F.lit(1)).alias("n"), F.min("closed").alias("room_closed"))
     seats = seats.join(room_size.where(F.col("n") >= 2), "room_id")
+    behind = F.rank().over(Window.partitionBy("room_id").orderBy("position")) - 1
+    tied = F.count(F.lit(1)).over(Window.partitionBy("room_id", "position")) - 1
+    seats = seats.withColumn("actual", 1 - (behind + tied / 2) / (F.col("n") - 1))
     first_day = seats.agg(F.min(F.to_date("room_closed"))).first()[0]
     if first_day is None:
         return staged.sparkSession.createDataFrame([], "player_id string, rating double, games bigint, rounds int")
@@ -217,6 +242,7 @@ def player_skill_rating(
     ratings = seats.select("player_id").distinct().select(
         "player_id", F.lit(start).alias("rating"), F.lit(0).cast("bigint").alias("games")
     )
+    slope = math.log(10) / 400  # of the logistic curve, per rating point
     for r in range(last_round + 1):
         games = seats.where(F.col("round") == r).join(ratings, "player_id")
         rooms = games.groupBy("room_id").agg(F.sum("rating").alias("room_sum"))
@@ -224,11 +250,10 @@ def player_skill_rating(
             "others", (F.col("room_sum") - F.col("rating")) / (F.col("n") - 1)
         ).withColumn(
             "expected", 1.0 / (1.0 + F.pow(F.lit(10.0), (F.col("others") - F.col("rating")) / 400.0))
-        ).withColumn(
-            "actual", (F.col("n") - F.col("position")) / (F.col("n") - 1)
         )
         delta = scored.groupBy("player_id").agg(
-            F.sum(F.lit(k_factor) * (F.col("actual") - F.col("expected"))).alias("delta"),
+            (k_factor * F.sum(F.col("actual") - F.col("expected"))
+             / (1 + k_factor * slope * F.sum(F.col("expected") * (1 - F.col("expected"))))).alias("delta"),
             F.count(F.lit(1)).alias("played"),
         )
         ratings = ratings.join(delta, "player_id", "left").select(
@@ -240,14 +265,14 @@ def player_skill_rating(
     return ratings.select("player_id", "rating", "games", F.lit(last_round + 1).alias("rounds"))
 
 
-def predict_cohort_d90_roas(dense: DataFrame, horizon: int = 90, min_mature: int = 30) -> DataFrame:
+def predict_cohort_d90_roas(dense: DataFrame, horizon: int = 90, pooled_weight: int = 30) -> DataFrame:
     """Forecast day-90 ROAS of cohorts younger than ``horizon`` days from older cohorts' curves.
 
     For each media source and age a, mature cohorts give a growth multiple
     sum(revenue at ``horizon``) / sum(revenue at a); a young cohort's
     forecast is its latest cumulative revenue times the multiple at its age,
-    over its spend. A source's own multiple is used only when at least
-    ``min_mature`` mature cohorts back it; otherwise all sources are pooled.
+    over its spend. A source's own multiple is averaged with that of all sources,
+    which weighs as much as ``pooled_weight`` mature cohorts.
     """
     latest = dense.groupBy(*COHORT_KEYS).agg(F.max("days_since_install").alias("age"))
     at_age = dense.join(latest, [*COHORT_KEYS], "inner")
@@ -268,10 +293,9 @@ def predict_cohort_d90_roas(dense: DataFrame, horizon: int = 90, min_mature: int
     joined = young.join(by_source, ["media_source", "days_since_install"], "left").join(
         pooled, "days_since_install", "left"
     )
-    multiple = F.coalesce(
-        F.when((F.col("now_sum") > 0) & (F.col("n") >= min_mature), F.col("end_sum") / F.col("now_sum")),
-        F.when(F.col("now_all") > 0, F.col("end_all") / F.col("now_all")),
-    )
+    own = F.when(F.col("now_sum") > 0, F.col("end_sum") / F.col("now_sum")).cast("double")
+    pooled = F.when(F.col("now_all") > 0, F.col("end_all") / F.col("now_all")).cast("double")
+    multiple = F.coalesce((F.col("n") * own + pooled_weight * pooled) / (F.col("n") + pooled_weight), pooled)
     predicted = (F.col("cumulative_revenue").cast("double") * multiple)
     return joined.select(
         *COHORT_KEYS,

@@ -292,7 +292,7 @@ def as_date(value) -> _dt.date:
 
 
 # Reference SQL (DuckDB dialect) for the player and cohort reports, over the raw tables.
-_FIRST_INSTALLS_SQL = STAGED_TABLES_SQL + """,
+FIRST_INSTALLS_SQL = STAGED_TABLES_SQL + """,
 first_install AS (
     SELECT player_id, install_date, media_source, install_country FROM (
         SELECT *, row_number() OVER (PARTITION BY player_id
@@ -302,7 +302,7 @@ first_install AS (
 last_day AS (SELECT max(date_utc) AS d FROM stg_events)
 """
 
-RETENTION_BY_COHORT_SQL = _FIRST_INSTALLS_SQL + """,
+RETENTION_BY_COHORT_SQL = FIRST_INSTALLS_SQL + """,
 act AS (SELECT DISTINCT player_id, date_utc FROM stg_events WHERE player_id IS NOT NULL AND date_utc IS NOT NULL),
 flags AS (
     SELECT f.player_id, f.install_date, f.media_source,
@@ -319,7 +319,7 @@ SELECT install_date, media_source, count(*) AS installs,
 FROM flags GROUP BY install_date, media_source
 """
 
-COHORT_ARPU_CURVE_SQL = _FIRST_INSTALLS_SQL + """,
+COHORT_ARPU_CURVE_SQL = FIRST_INSTALLS_SQL + """,
 ages AS (SELECT unnest([0, 1, 3, 7, 14, 30, 60, 90]) AS age),
 cohorts AS (SELECT install_date, media_source, count(*) AS installs FROM first_install GROUP BY ALL),
 grid AS (SELECT c.*, a.age FROM cohorts c, ages a WHERE c.install_date + a.age <= (SELECT d FROM last_day)),
@@ -336,7 +336,7 @@ SELECT g.install_date, g.media_source, g.age, g.installs,
 FROM grid g
 """
 
-PAYER_CONVERSION_BY_COHORT_SQL = _FIRST_INSTALLS_SQL + """,
+PAYER_CONVERSION_BY_COHORT_SQL = FIRST_INSTALLS_SQL + """,
 paid AS (
     SELECT f.player_id, min(date_diff('day', f.install_date, e.date_utc)) AS age
     FROM first_install f JOIN stg_events e ON e.player_id = f.player_id
@@ -351,7 +351,7 @@ FROM first_install f LEFT JOIN paid p ON p.player_id = f.player_id
 GROUP BY f.install_date, f.media_source
 """
 
-ONBOARDING_FUNNEL_SQL = _FIRST_INSTALLS_SQL + """,
+ONBOARDING_FUNNEL_SQL = FIRST_INSTALLS_SQL + """,
 steps AS (SELECT unnest(['any_event', 'session', 'joined', 'finished', 'claimed', 'purchased']) AS step),
 hits AS (
     SELECT f.player_id, s.step FROM first_install f CROSS JOIN steps s
@@ -372,7 +372,7 @@ SELECT c.install_date, c.media_source, s.step, c.installs,
 FROM cohorts c CROSS JOIN steps s
 """
 
-FIRST_PURCHASE_DELAY_SQL = _FIRST_INSTALLS_SQL + """,
+FIRST_PURCHASE_DELAY_SQL = FIRST_INSTALLS_SQL + """,
 p AS (
     SELECT f.player_id, f.install_date, f.media_source, e.timestamp_utc, e.date_utc, e.product_id, e.price_usd,
         row_number() OVER (PARTITION BY f.player_id ORDER BY e.timestamp_utc, e.purchase_id COLLATE "C" NULLS LAST) AS rn
@@ -385,7 +385,7 @@ SELECT player_id, install_date, media_source, timestamp_utc AS first_purchase_ti
 FROM p WHERE rn = 1
 """
 
-PLAYER_LIFETIME_SUMMARY_SQL = _FIRST_INSTALLS_SQL + """,
+PLAYER_LIFETIME_SUMMARY_SQL = FIRST_INSTALLS_SQL + """,
 countries AS (
     SELECT player_id, country_code, row_number() OVER (PARTITION BY player_id
         ORDER BY count(*) DESC, country_code COLLATE "C") AS rn
@@ -406,7 +406,7 @@ LEFT JOIN countries c ON c.player_id = p.player_id AND c.rn = 1
 LEFT JOIN first_install f ON f.player_id = p.player_id
 """
 
-COUNTRY_MISMATCH_PLAYERS_SQL = _FIRST_INSTALLS_SQL + """
+COUNTRY_MISMATCH_PLAYERS_SQL = FIRST_INSTALLS_SQL + """
 SELECT f.player_id, f.install_country, count(*) AS event_rows,
     count(*) FILTER (WHERE e.country_code <> f.install_country) AS other_country_rows,
     (count(*) FILTER (WHERE e.country_code <> f.install_country)) / count(*) AS other_country_share,

@@ -42,7 +42,7 @@ def nearest_rank_quantiles(
 
     Pass one counts values per (group, bucket of ``bucket_width``) and finds,
     from running counts over the buckets, the bucket and the rank inside it
-    that hold each quantile. Pass two ranks only the rows of those buckets.
+    that hold each quantile. Pass two ranks only the distinct values of those buckets.
     No group is ever sorted whole, so a dominant group does not land in one
     task. NULL group keys form their own group; NULL values are ignored.
     Returns the group columns and one column per quantile name.
@@ -65,11 +65,14 @@ def nearest_rank_quantiles(
         .where((F.col("_cum") - F.col("_n") < F.col("_r")) & (F.col("_r") <= F.col("_cum")))
         .select(*keys, "_b", F.col("t.name").alias("_q"), (F.col("_r") - (F.col("_cum") - F.col("_n"))).alias("_rr"))
     )
-    inside = Window.partitionBy(*keys, "_b", "_q").orderBy(value)
+    inside = Window.partitionBy(*keys, "_b", "_q").orderBy(value).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    values = base.groupBy(*group_cols, *keys, "_b", value).agg(F.count(F.lit(1)).alias("_vn"))
     picked = (
-        base.join(targets, [*keys, "_b"])
-        .withColumn("_rn", F.row_number().over(inside))
-        .where(F.col("_rn") == F.col("_rr"))
+        values.join(targets, [*keys, "_b"])
+        .withColumn("_vcum", F.sum("_vn").over(inside))
+        .where((F.col("_vcum") - F.col("_vn") < F.col("_rr")) & (F.col("_rr") <= F.col("_vcum")))
     )
     return picked.groupBy(*keys).agg(
         *[F.max(c).alias(c) for c in group_cols],

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arenalytics.functions.events import JOIN, PURCHASE, REFUND, is_event
+from arenalytics.operators.players import FIRST_INSTALLS_SQL, first_installs
 from arenalytics.operators.staging import STAGED_TABLES_SQL
 
 
@@ -84,6 +85,46 @@ def top_spenders_by_country(staged: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def kpi_cube(staged: DataFrame, installs: DataFrame) -> DataFrame:
+    """Active players, payers, revenue and matches by week, country and media source, with every subtotal.
+
+    A dimension left out is NULL and flagged by ``all_weeks``, ``all_countries``
+    or ``all_sources``. Events shrink to one row per player, room and cell before
+    they are copied to the eight groupings; further steps count
+    rooms per player, then players, so subtotals count each of them once.
+    """
+    flags = ["all_weeks", "all_countries", "all_sources"]
+    dims = ["week_start", "country", "media_source"]
+    seats = (
+        staged.where(F.col("date_utc").isNotNull() & F.col("player_id").isNotNull())
+        .groupBy(
+            F.trunc("date_utc", "week").alias("week_start"), F.col("country_code").alias("country"), "player_id",
+            F.when(is_event(JOIN), F.col("room_id")).alias("room_id"),
+        )
+        .agg(
+            F.sum(F.when(is_event(PURCHASE), F.col("price_usd"))).alias("revenue"),
+            F.count(F.when(is_event(PURCHASE) & (F.col("price_usd") > 0), 1)).alias("paid"),
+        )
+        .join(first_installs(installs).select("player_id", "media_source"), "player_id", "left")
+    )
+    groupings = F.explode(F.array(*[
+        F.struct(*[F.lit(bool(i >> bit & 1)).alias(flag) for bit, flag in enumerate(flags)]) for i in range(8)
+    ]))
+    cells = seats.withColumn("left_out", groupings).select(
+        *[F.col("left_out")[flag].alias(flag) for flag in flags],
+        *[F.when(~F.col("left_out")[flag], F.col(dim)).alias(dim) for flag, dim in zip(flags, dims, strict=True)],
+        "player_id", "room_id", "revenue", "paid",
+    )
+    totals = F.sum("revenue").alias("revenue"), F.sum("paid").alias("paid")
+    players = cells.groupBy(*flags, *dims, "player_id", "room_id").agg(*totals).groupBy(
+        *flags, *dims, "player_id"
+    ).agg(*totals, F.count("room_id").alias("matches"))
+    return players.groupBy(*flags, *dims).agg(
+        F.count(F.lit(1)).alias("active_players"), F.count(F.when(F.col("paid") > 0, 1)).alias("payers"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(30,2)").alias("revenue"), F.sum("matches").alias("matches"),
+    ).select(*dims, *flags, "active_players", "payers", "revenue", "matches")
+
+
 def daily_kpis(staged: DataFrame, installs: DataFrame) -> DataFrame:
     """Active players, payers, revenue, ARPDAU, matches and new installs per event date.
 
@@ -235,6 +276,20 @@ ranked AS (
 SELECT country_code, rank, player_id, net_revenue, purchases FROM ranked WHERE rank <= 10
 """
 
+KPI_CUBE_SQL = FIRST_INSTALLS_SQL + """
+SELECT date_trunc('week', date_utc)::DATE AS week_start, e.country_code AS country, f.media_source,
+    grouping(date_trunc('week', date_utc)::DATE) = 1 AS all_weeks, grouping(e.country_code) = 1 AS all_countries,
+    grouping(f.media_source) = 1 AS all_sources,
+    count(DISTINCT e.player_id) AS active_players,
+    count(DISTINCT e.player_id) FILTER (WHERE event_name = 'purchase' AND price_usd > 0) AS payers,
+    coalesce(sum(price_usd) FILTER (WHERE event_name = 'purchase'), 0) AS revenue,
+    count(DISTINCT (e.player_id, room_id)) FILTER (WHERE event_name = 'tournamentJoined' AND room_id IS NOT NULL) AS matches
+FROM stg_events e LEFT JOIN first_install f ON f.player_id = e.player_id
+WHERE date_utc IS NOT NULL AND e.player_id IS NOT NULL
+GROUP BY CUBE (date_trunc('week', date_utc)::DATE, e.country_code, f.media_source)
+HAVING count(*) > 0
+"""
+
 DAILY_KPIS_SQL = STAGED_TABLES_SQL + """,
 d AS (
     SELECT date_utc, count(DISTINCT player_id) AS dau,

@@ -127,9 +127,12 @@ def roas_dashboard_by_date(
     return R.roas_dashboard_by_date(roas_cohorts_frame(spark, source_dir), horizons)
 
 
-def dedupe_raw_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Raw events with repeated deliveries merged."""
-    return Q.dedupe_events(TB.read_raw_events(spark, source_dir))
+def dedupe_raw_events(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write raw events with repeated deliveries merged and return the stored table."""
+    out = f"{(out_dir or scratch_path(spark, 'deduplicated')).rstrip('/')}/{S.RAW_EVENTS}"
+    merged = Q.dedupe_events(TB.read_raw_events(spark, source_dir))
+    write_table(merged, out, [], ["loaded_at"])
+    return read_stored(spark, out, merged.schema)
 
 
 def late_event_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -211,6 +214,11 @@ def overfull_rooms(spark: SparkSession, source_dir: str) -> DataFrame:
     return GP.overfull_rooms(RM.room_summary(events), events)
 
 
+def repeated_opponents(spark: SparkSession, source_dir: str, min_rooms: int = 5) -> DataFrame:
+    """Pairs of players who keep meeting in the same rooms, and who finishes ahead."""
+    return GP.repeated_opponents(staged_events(spark, source_dir), min_rooms)
+
+
 def claim_latency(spark: SparkSession, source_dir: str) -> DataFrame:
     """Close-to-claim latency per tournament."""
     return GP.claim_latency(staged_events(spark, source_dir))
@@ -305,6 +313,11 @@ def daily_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     return SO.daily_kpis(staged_events(spark, source_dir), staged_installs(spark, source_dir))
 
 
+def kpi_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active players, payers, revenue and matches by week, country and media source, with all subtotals."""
+    return SO.kpi_cube(staged_events(spark, source_dir), staged_installs(spark, source_dir))
+
+
 def daily_revenue_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Country-days with anomalous purchase revenue."""
     return SO.daily_revenue_anomalies(staged_events(spark, source_dir))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import random
 
 from pyspark.sql import functions as F
@@ -71,7 +72,7 @@ def test_skill_ratings_match_brute_force(spark):
     first = min(c.date() for c, _ in rooms)
     ratings, games = {}, {}
     for r in range(max((c.date() - first).days // 7 for c, _ in rooms) + 1):
-        delta = {}
+        surprise, spread = {}, {}
         for closed, players in rooms:
             if (closed.date() - first).days // 7 != r:
                 continue
@@ -81,16 +82,36 @@ def test_skill_ratings_match_brute_force(spark):
                 mine = ratings.get(p, 1500.0)
                 others = (total - mine) / (n - 1)
                 expected = 1 / (1 + 10 ** ((others - mine) / 400))
-                delta[p] = delta.get(p, 0.0) + 32 * ((n - position) / (n - 1) - expected)
+                surprise[p] = surprise.get(p, 0.0) + (n - position) / (n - 1) - expected
+                spread[p] = spread.get(p, 0.0) + expected * (1 - expected)
                 games[p] = games.get(p, 0) + 1
-        for p, d in delta.items():
-            ratings[p] = ratings.get(p, 1500.0) + d
+        for p, d in surprise.items():
+            ratings[p] = ratings.get(p, 1500.0) + 32 * d / (1 + 32 * math.log(10) / 400 * spread[p])
     got = {r.player_id: (r.rating, r.games) for r in player_skill_rating(_raw(spark, events)).collect()}
     assert set(got) == set(games)
     for p, (rating, n) in got.items():
         assert n == games[p] and abs(rating - ratings.get(p, 1500.0)) < 1e-6
 
 
+def test_skill_of_a_busy_player_stays_near_game_by_game_ratings(spark):
+    rng = random.Random(4)
+    events, ratings = [], {}
+    for k in range(600):
+        # Made-up duels of one very busy player, who wins six in ten, against many others in two weeks.
+        closed = BASE + dt.timedelta(minutes=30 * k)
+        order = ["busy", f"p{k % 40}"] if rng.random() < 0.6 else [f"p{k % 40}", "busy"]
+        for position, player in zip((2, 5), order, strict=True):  # places of others who left no row lie between
+            events.append({"timestamp_utc": closed.isoformat(sep=" "), "date_utc": closed.strftime("%d/%m/%Y"),
+                           "event_name": "tournamentRoomClosed", "player_id": player, "room_id": f"r{k}",
+                           "position": position})
+        winner, loser = (ratings.get(p, 1500.0) for p in order)
+        step = 32 * (1 - 1 / (1 + 10 ** ((loser - winner) / 400)))
+        ratings[order[0]], ratings[order[1]] = winner + step, loser - step
+    got = {r.player_id: r.rating for r in player_skill_rating(_raw(spark, events)).collect()}
+    assert abs(got["busy"] - ratings["busy"]) < 100
+    assert sum(abs(got[p] - ratings[p]) for p in got) / len(got) < 40
+
+
 def test_segments_cover_every_player_reproducibly(spark, sf001):
     a = jobs.player_segments(spark, sf001)
     b = jobs.player_segments(spark, sf001)
@@ -128,7 +149,7 @@ def test_d90_forecast_scales_young_cohorts_by_mature_growth(spark):
     schema = "install_date date, media_source string, country string, days_since_install int, " \
              "cumulative_revenue decimal(30,2), total_spend decimal(20,2)"
     dense = spark.createDataFrame(rows, schema).withColumn("roas_percentage", F.lit(None).cast("decimal(10,1)"))
-    got = predict_cohort_d90_roas(dense, min_mature=1).collect()
+    got = predict_cohort_d90_roas(dense).collect()
     assert len(got) == 1
     r = got[0]
     assert (r.country, r.observed_age, r.mature_cohorts) == ("YY", 30, 3)
