@@ -326,24 +326,36 @@ def coin_ledger_audit(staged: DataFrame, tolerance: int = 0) -> DataFrame:
 
     For consecutive rows (by time, then balance) the next balance should
     equal this balance plus the event's effect (fee paid, coins claimed,
-    coins bought). Rows are paired with
+    coins bought). Repeated deliveries of an event count once. Rows are paired with
     :func:`~arenalytics.operators.sequence.with_previous`, so a very active
     player never lands in one task.
+
+    Balances often jump a little, so jumps alone single nobody out.
+    ``gain_score`` says how far a player's unexplained gain per transition lies above
+    that of the others, in standard deviations of its logarithm: exploits come first.
     """
     rows = staged.where(
         F.col("player_id").isNotNull() & F.col("timestamp_utc").isNotNull() & F.col("balance_before").isNotNull()
-    ).select("player_id", "timestamp_utc", "balance_before", "event_name", coin_effect().alias("effect"))
+    ).select(
+        "player_id", "timestamp_utc", "balance_before", "event_name", "room_id", "purchase_id", coin_effect().alias("effect")
+    ).distinct().select(
+        "player_id", "timestamp_utc", "balance_before", F.coalesce("event_name", F.lit("")).alias("event_name"),
+        F.coalesce("effect", F.lit(0)).cast("bigint").alias("effect"),
+    )
     paired = with_previous(
         rows, "player_id", "timestamp_utc", ["timestamp_utc", "balance_before", "event_name", "effect"],
-        tie_breakers=["balance_before"],
+        tie_breakers=["balance_before", "event_name", "effect"],
     ).where(F.col("prev_balance_before").isNotNull())
     gap = F.col("balance_before") - (F.col("prev_balance_before") + F.col("prev_effect"))
     flagged = F.abs(gap) > tolerance
-    return paired.groupBy("player_id").agg(
+    players = _stored(paired.groupBy("player_id").agg(
         F.count(F.lit(1)).alias("transitions"),
         F.count(F.when(flagged, 1)).alias("unexplained"),
         F.coalesce(F.sum(F.when(flagged & (gap > 0), gap)), F.lit(0)).cast("bigint").alias("unexplained_gain"),
         F.coalesce(F.sum(F.when(flagged & (gap < 0), -gap)), F.lit(0)).cast("bigint").alias("unexplained_loss"),
         F.max(F.abs(gap)).cast("bigint").alias("largest_jump"),
         F.min(F.when(flagged, F.col("timestamp_utc"))).alias("first_unexplained_time"),
-    ).withColumn("unexplained_share", F.col("unexplained") / F.col("transitions"))
+    ).withColumn("unexplained_share", F.col("unexplained") / F.col("transitions")), "coin-ledger")
+    gain = F.log1p(F.col("unexplained_gain") / F.col("transitions"))
+    mean, spread = players.agg(F.avg(gain)).scalar(), players.agg(F.stddev_pop(gain)).scalar()
+    return players.withColumn("gain_score", F.when(spread > 0, (gain - mean) / spread).otherwise(F.lit(0.0)))

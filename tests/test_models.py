@@ -57,6 +57,25 @@ def test_coin_ledger_matches_brute_force(spark):
         assert r.unexplained_loss == -sum(g for g in flagged if g < 0)
 
 
+def test_coin_exploit_stands_out_and_repeated_deliveries_do_not_count(spark):
+    rng = random.Random(6)
+    events = []
+    for p in range(40):
+        balance = 1000
+        for i in range(30):
+            # Made-up balances that drift a little; one player gets coins from nowhere.
+            t = BASE + dt.timedelta(minutes=20 * i)
+            events.append({"timestamp_utc": t.isoformat(sep=" "), "date_utc": t.strftime("%d/%m/%Y"),
+                           "event_name": "tournamentRewardClaimed", "player_id": f"p{p}", "balance_before": balance,
+                           "coins_claimed": 25})
+            balance += 25 + rng.choice([0, 0, 5, -5]) + (5000 if p == 7 and i % 5 == 0 else 0)
+    once = sorted(map(tuple, coin_ledger_audit(_raw(spark, events)).collect()))
+    found = coin_ledger_audit(_raw(spark, events + events[::3])).collect()
+    assert sorted(map(tuple, found)) == once
+    first, second = sorted(found, key=lambda r: -r.gain_score)[:2]
+    assert first.player_id == "p7" and first.gain_score > 3 > second.gain_score
+
+
 def test_skill_ratings_match_brute_force(spark):
     rng = random.Random(8)
     events, rooms = [], []
