@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arenalytics import schemas as S
@@ -128,34 +128,40 @@ def backfill_player_days(target: DataFrame, events: DataFrame, first: _dt.date,
     return keep.unionByName(player_days(events.where(inside)))
 
 
-def table_drift(stored: DataFrame, full: DataFrame, ignore: tuple[str, ...] = S.AUDIT_COLUMNS) -> DataFrame:
+def table_drift(
+    stored: DataFrame, full: DataFrame, ignore: tuple[str, ...] = S.AUDIT_COLUMNS, tolerance: float = 1e-9
+) -> DataFrame:
     """Multiset difference between a stored table and a full rebuild.
 
     Rows are compared on every column except audit stamps, NULL equal to
-    NULL and doubles equal to nine significant digits; both sides are
-    grouped together once, so no join over all columns is needed. Returns
+    NULL and doubles equal within the relative ``tolerance``. Both sides are
+    grouped together once, so no join over all columns is needed; only rows that
+    differ are then lined up by their doubles to find near-equal ones. Returns
     one row: stored_rows, full_rows, missing_rows and extra_rows.
     """
     cols = [c for c in full.columns if c not in ignore]
-    types = dict(full.dtypes)
-
-    def norm(df: DataFrame, side: str) -> DataFrame:
-        return df.select(
-            *[F.format_string("%.9e", F.col(c)).alias(c) if types[c] in ("double", "float") else F.col(c)
-              for c in cols],
-            F.lit(1 if side == "s" else 0).alias("s"), F.lit(1 if side == "f" else 0).alias("f"),
-        )
-
-    counts = norm(stored, "s").unionByName(norm(full, "f")).groupBy(*cols).agg(
-        F.sum("s").alias("s"), F.sum("f").alias("f")
+    doubles = [c for c, kind in full.dtypes if c in cols and kind in ("double", "float")]
+    exact = [c for c in cols if c not in doubles]
+    sides = stored.select(*cols, F.lit(1).alias("s"), F.lit(0).alias("f")).unionByName(
+        full.select(*cols, F.lit(0).alias("s"), F.lit(1).alias("f"))
     )
-
-    def total(c):
-        return F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
-
-    return counts.agg(
-        total(F.col("s")).alias("stored_rows"),
-        total(F.col("f")).alias("full_rows"),
-        total(F.greatest(F.col("f") - F.col("s"), F.lit(0))).alias("missing_rows"),
-        total(F.greatest(F.col("s") - F.col("f"), F.lit(0))).alias("extra_rows"),
+    counts = sides.groupBy(*cols).agg(F.sum("s").alias("s"), F.sum("f").alias("f"))
+
+    by_value = Window.partitionBy(*exact).orderBy(*doubles or exact)
+    apart = F.lit(False)
+    for c in doubles:
+        before = F.lag(c).over(by_value)
+        near = F.abs(F.col(c) - before) <= tolerance * F.greatest(F.abs(c), F.abs(before))
+        apart = apart | ~(F.col(c).eqNullSafe(before) | F.coalesce(near, F.lit(False)))
+    differing = counts.where(F.col("s") != F.col("f")).withColumn("_apart", apart.cast("int"))
+    near_equal = differing.withColumn("_value", F.sum("_apart").over(by_value)).groupBy(*exact, "_value").agg(
+        F.sum(F.col("s") - F.col("f")).alias("surplus")
     )
+    zero, surplus = F.lit(0), F.col("surplus")
+    totals = counts.agg(
+        F.sum("s").alias("stored_rows"), F.sum("f").alias("full_rows"), zero.alias("missing_rows"), zero.alias("extra_rows")
+    ).unionByName(near_equal.agg(
+        zero.alias("stored_rows"), zero.alias("full_rows"),
+        F.sum(F.greatest(-surplus, zero)).alias("missing_rows"), F.sum(F.greatest(surplus, zero)).alias("extra_rows"),
+    ))
+    return totals.agg(*[F.coalesce(F.sum(c), zero).cast("bigint").alias(c) for c in totals.columns])
