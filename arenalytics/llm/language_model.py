@@ -1,18 +1,18 @@
-"""Scoring texts with a word model whose n-gram orders are mixed by deleted interpolation.
-
-The most frequent words are classes of their own, all others share one class. The
-class of a word is predicted from the class before it: maximum-likelihood estimates
-of order two, one and zero are mixed with weights that depend on how often the
-context was seen. Contexts are put into buckets by the size of their count, and each
-bucket's weights are learned by expectation-maximisation on counts from training
-texts that were kept out of the estimates. Words of the shared class are told apart
-in the same manner, by a mixture of their own share and an even one, so unseen words
-get the mass that unseen words had in the kept-out texts.
-
-The table of class pairs has a fixed bound and goes to the driver; its counts come
-from every training text. The vocabulary has no bound. Its most frequent words are looked
-up where the texts are; all others are joined to the table of counts, which also keeps
-frequent words from crowding single tasks.
+"""Scoring texts with a trigram model of words whose orders are mixed by deleted interpolation.
+
+Each word is predicted from the two words before it. The share it has after them is
+mixed with its share after the last one, that with its share of all words, and that
+with an even choice. How far a share is trusted depends on how often its context was
+seen: contexts are put into buckets by their count, and each bucket's weight is learned
+by expectation-maximisation on training texts that were kept out of the estimates.
+Unseen words get the mass that unseen words had in the kept-out texts.
+
+All words of all training texts are counted, and neither words nor n-grams have a
+bound. Texts are coded in slices. Each slice lists its distinct n-grams as hashes, cut
+into ranges; what all slices list of one range is summed up in one task, which answers
+every slice with the counts of its own n-grams, in their order. An n-gram is sent once
+per slice, so frequent ones crowd no task. The answers are stored, and only a table of
+rounded counts, from which the weights are learned, goes to the driver.
 
 Beside the model's score stands a smoothed unigram score over the same words.
 """
@@ -22,11 +22,10 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,16 +33,19 @@ from arenalytics.llm.arrow import strings_at, text_bytes, text_slices
 from arenalytics.session import scratch_path
 
 FOLDS = 10  # fold 0 is only scored; fold 1 teaches the mixture weights
+HELD_OUT, KEPT_OUT, SEEN = range(3)  # what the texts of a slice are for
 SMOOTHING = 0.1
-OWN_CLASS = 1000  # words with a class of their own
-RARE, END = OWN_CLASS, OWN_CLASS + 1  # the class of all other words; the end of a text, which also comes before the next
-CLASSES = OWN_CLASS + 2
-FREQUENT_WORDS = 50_000  # words that are looked up without a join
 ROUNDS = 40
-BUCKETS = 48
+STEPS = 2  # steps per doubling to which counts are rounded
+BUCKETS = 64 * STEPS
 PRIOR = 0.01  # keeps weights apart from zero where nothing was kept out
-SLICE = 4 << 20
+SLICE = 8 << 20
+RANGES = 64  # at least; more for large corpora
+RANGE_TOKENS = 1 << 20  # tokens of the corpus for each range of n-grams
+END = np.uint64(xxhash.xxh64_intdigest(b" ") & ~3 | 1)  # the end of a text, which also comes before the next; no word is a space
 BLANK_LOWER = np.array([b + 32 if 65 <= b <= 90 else 32 if 9 <= b <= 13 else b for b in range(256)], np.uint8)
+# Rows are large, so their size is looked at after every one.
+LARGE_ROWS = {"parquet.block.size": 32 << 20, "parquet.block.size.row.check.min": 1, "parquet.page.size.row.check.min": 1}
 
 
 def folds_of(doc_ids: pa.Array) -> np.ndarray:
@@ -67,58 +69,123 @@ def split_words(text: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndar
     return coded.dictionary, coded.indices.to_numpy(), np.diff(np.searchsorted(at, offsets))
 
 
-def count_words(documents: DataFrame) -> DataFrame:
-    """``word`` with ``seen`` and ``kept_out``, its counts in the training texts for estimates and for weights."""
+def _packed(numbers: np.ndarray) -> bytes:
+    """The numbers, compressed byte by byte: first all lowest bytes, at last all highest, which are mostly zero."""
+    data = numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches, limit=SLICE):
-            fold = folds_of(rows.column("doc_id"))
-            words, codes, sizes = split_words(rows.column("text"))
-            fold = np.repeat(fold, sizes)
-            seen, kept_out = (np.bincount(codes[chosen], minlength=len(words)) for chosen in (fold > 1, fold == 1))
-            batch = pa.RecordBatch.from_arrays(
-                [words.cast(pa.string()), pa.array(seen), pa.array(kept_out)], names=["word", "seen", "kept_out"]
-            )
-            yield batch.filter(pa.array(seen + kept_out > 0))
 
-    return documents.select("doc_id", "text").mapInArrow(counted, "word string, seen bigint, kept_out bigint").groupBy(
-        "word"
-    ).agg(F.sum("seen").alias("seen"), F.sum("kept_out").alias("kept_out"))
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    """The numbers that ``_packed`` was given."""
+    data = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd")
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
-def _class_pairs(codes: np.ndarray, sizes: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """Each token's class with the one before it as one number; every text closes with an end."""
-    own = np.full(len(codes) + len(sizes), END, np.int64)
-    own[np.arange(len(codes)) + np.repeat(np.arange(len(sizes)), sizes)] = classes[codes]
-    return np.append(END, own[:-1]) * CLASSES + own
+def code_texts(documents: DataFrame) -> DataFrame:
+    """Slices of texts with one purpose: ids, words per text, hashes of the distinct words and the code of each word."""
 
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            purpose = np.minimum(folds_of(batch.column("doc_id")), SEEN)
+            for role in (HELD_OUT, KEPT_OUT, SEEN):
+                for rows in text_slices(iter([batch.filter(pa.array(purpose == role))]), limit=SLICE):
+                    words, codes, sizes = split_words(rows.column("text"))
+                    hashes = [xxhash.xxh64_intdigest(w) for w in words.cast(pa.large_binary()).to_pylist()]
+                    yield pa.RecordBatch.from_pylist([{
+                        "slice": int.from_bytes(os.urandom(8), "little", signed=True), "role": role,
+                        "n_tokens": len(codes) + len(sizes), "ids": rows.column("doc_id").to_pylist(),
+                        "sizes": _packed(sizes.astype(np.int64)), "words": np.array(hashes, np.uint64).tobytes(),
+                        "codes": _packed(codes.astype(np.uint32)),
+                    }], schema)
+
+    schema = pa.schema([
+        ("slice", pa.int64()), ("role", pa.int32()), ("n_tokens", pa.int64()), ("ids", pa.list_(pa.int64())),
+        ("sizes", pa.binary()), ("words", pa.binary()), ("codes", pa.binary()),
+    ])
+    return documents.select("doc_id", "text").mapInArrow(
+        coded, "slice bigint, role int, n_tokens bigint, ids array<bigint>, sizes binary, words binary, codes binary"
+    )
+
+
+def _joined(context: np.ndarray, word: np.ndarray, order: int) -> np.ndarray:
+    """Hashes of the n-grams of a context and a word; the two lowest bits hold the order."""
+    x = context * np.uint64(0x9E3779B97F4A7C15) + word
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return (x ^ (x >> np.uint64(31))) & np.uint64(2**64 - 4) | np.uint64(order)
+
+
+def ngrams(words: np.ndarray, codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Hashes of the n-grams of order one, two and three (rows) that close with each token; a text closes with an end."""
+    one = np.full(len(codes) + len(sizes), END)
+    one[np.arange(len(codes)) + np.repeat(np.arange(len(sizes)), sizes)] = (words & np.uint64(2**64 - 4) | np.uint64(1))[codes]
+    two = _joined(np.append(END, one[:-1]), one, 2)
+    return np.stack([one, two, _joined(_contexts(two, sizes), one, 3)])
 
-def _classes(words: pa.LargeStringArray, frequent: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
-    """Rank of each word among the frequent ones (-1 for others), and its class."""
-    rank = pc.fill_null(pc.index_in(words, frequent), -1).to_numpy().astype(np.int64)
-    return rank, np.where((rank >= 0) & (rank < OWN_CLASS), rank, RARE)
 
+def _contexts(two: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """What stands for the two tokens before each one: their own value, or at the start of a text that of the end."""
+    before = np.append(two[:1], two[:-1])
+    before[np.cumsum(sizes + 1) - sizes - 1] = END if two.dtype == np.uint64 else -1
+    return before
 
-def count_pairs(documents: DataFrame, frequent: pa.LargeStringArray) -> DataFrame:
-    """``pair`` with ``seen`` and ``kept_out``: counts of neighbouring classes in the training texts."""
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, kept_out = np.zeros(CLASSES**2, np.int64), np.zeros(CLASSES**2, np.int64)
-        for rows in text_slices(batches, limit=SLICE):
-            words, codes, sizes = split_words(rows.column("text"))
-            pairs = _class_pairs(codes, sizes, _classes(words, frequent)[1])
-            fold = np.repeat(folds_of(rows.column("doc_id")), sizes + 1)
-            seen += np.bincount(pairs[fold > 1], minlength=CLASSES**2)
-            kept_out += np.bincount(pairs[fold == 1], minlength=CLASSES**2)
-        found = np.flatnonzero(seen + kept_out)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(found.astype(np.int32)), pa.array(seen[found]), pa.array(kept_out[found])],
-            names=["pair", "seen", "kept_out"],
-        )
+def hash_bits(tokens: int) -> int:
+    """Bits by which n-grams are told apart: enough that one in a million or fewer shares its hash with another."""
+    return min(64, max(48, tokens.bit_length() + 22))
 
-    return documents.select("doc_id", "text").mapInArrow(counted, "pair int, seen bigint, kept_out bigint").groupBy(
-        "pair"
-    ).agg(F.sum("seen").alias("seen"), F.sum("kept_out").alias("kept_out"))
+
+def _ngrams_of(row: dict, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of a slice as hashes of ``bits`` bits, and the words per text."""
+    sizes = _unpacked(row["sizes"], np.int64)
+    keys = ngrams(np.frombuffer(row["words"], np.uint64), _unpacked(row["codes"], np.uint32), sizes)
+    return keys >> np.uint64(66 - bits) << np.uint64(2) | keys & np.uint64(3), sizes
+
+
+def count_ngrams(slices: DataFrame, ranges: int, bits: int) -> DataFrame:
+    """For every slice and range, the counts of its distinct n-grams in all training texts, in the order of their hashes.
+
+    ``total`` counts all training texts and ``seen`` those for estimates (only
+    for slices that teach the weights). ``n_words`` sums up to the number of
+    distinct words in training, ends included.
+    """
+    edges = np.array([(i << bits) // ranges for i in range(1, ranges)], np.uint64)
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(batch.num_rows):
+                (row,) = batch.slice(at, 1).to_pylist()
+                found, times = np.unique(_ngrams_of(row, bits)[0], return_counts=True)
+                cuts = [0, *np.searchsorted(found, edges).tolist(), len(found)]
+                parts = [(i, a, b) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([i for i, _, _ in parts], pa.int32()), pa.array([row["slice"]] * len(parts), pa.int64()),
+                    pa.array([row["role"]] * len(parts), pa.int32()),
+                    pa.array([_packed(np.diff(found[a:b], prepend=np.uint64(0))) for _, a, b in parts], pa.binary()),
+                    pa.array([_packed(times[a:b].astype(np.uint32)) for _, a, b in parts], pa.binary()),
+                ], names=["range", "slice", "role", "ngrams", "times"])
+
+    def summed(table: pa.Table) -> pa.Table:
+        roles = table.column("role").to_numpy()
+        lists = [np.cumsum(_unpacked(d.as_py(), np.uint64), dtype=np.uint64) for d in table.column("ngrams")]
+        ends = np.cumsum([len(x) for x in lists])
+        found, place = np.unique(np.concatenate(lists), return_inverse=True)
+        times = np.concatenate([_unpacked(d.as_py(), np.uint32) for d in table.column("times")])
+        role = np.repeat(roles, np.diff(ends, prepend=0))
+        seen = np.bincount(place, times * (role == SEEN), len(found)).astype(np.int64)
+        total = seen + np.bincount(place, times * (role == KEPT_OUT), len(found)).astype(np.int64)
+        places = np.split(place, ends[:-1])
+        n_words = np.zeros(len(roles), np.int64)
+        n_words[0] = np.count_nonzero((found & np.uint64(3) == 1) & (total > 0))
+        return pa.table({
+            "slice": table.column("slice"), "role": table.column("role"), "range": table.column("range"), "n_words": n_words,
+            "total": pa.array([_packed(total[p]) for p in places], pa.binary()),
+            "seen": pa.array([_packed(seen[p]) if r == KEPT_OUT else None for p, r in zip(places, roles, strict=True)], pa.binary()),
+        })
+
+    return slices.mapInArrow(listed, "range int, slice bigint, role int, ngrams binary, times binary").groupBy("range").applyInArrow(
+        summed, "slice bigint, role int, range int, n_words bigint, total binary, seen binary"
+    )
 
 
 def learn_weights(estimates: np.ndarray, bucket: np.ndarray, kept_out: np.ndarray, buckets: int = BUCKETS) -> np.ndarray:
@@ -135,103 +202,64 @@ def learn_weights(estimates: np.ndarray, bucket: np.ndarray, kept_out: np.ndarra
     return weights
 
 
-def _orders(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Estimates of order two, one and zero for all class pairs, and the bucket of each context."""
-    context, own = counts.sum(axis=1), counts.sum(axis=0)
-    two = counts / np.maximum(context, 1)[:, None]
-    one = np.broadcast_to(own / max(own.sum(), 1), two.shape)
-    bucket = np.ceil(np.log2(context + 1)).astype(np.int64).clip(0, BUCKETS - 1)
-    return np.stack([two, one, np.full(two.shape, 1 / CLASSES)]), np.repeat(bucket, CLASSES).reshape(two.shape)
-
-
-def pair_scores(seen: np.ndarray, kept_out: np.ndarray) -> np.ndarray:
-    """log10 probability of each class after each other, from count tables (context x class)."""
-    orders, bucket = _orders(seen)
-    asked = kept_out > 0
-    weights = learn_weights(orders[:, asked], bucket[asked], kept_out[asked])
-    orders, bucket = _orders(seen + kept_out)
-    return np.log10((weights[:, bucket] * orders).sum(axis=0))
-
-
-@dataclass(frozen=True)
-class WordModel:
-    """What a task needs to score texts: bounded tables of the most frequent words and class pairs."""
-
-    frequent: pa.LargeStringArray
-    counts: np.ndarray
-    pairs: np.ndarray
-    own_share: float  # of a rare word, per occurrence in training
-    even_share: float  # of any rare word, seen or not
-
-    def rare_log(self, counts: np.ndarray) -> np.ndarray:
-        """log10 probability of words of the shared class, given that class."""
-        return np.log10(self.own_share * counts + self.even_share)
-
-
-def train(documents: DataFrame, counts: DataFrame) -> WordModel:
-    """Learn from the training documents; ``counts`` is the stored result of ``count_words``."""
-    total = F.col("seen") + F.col("kept_out")
-    counts = counts.withColumn("c", total)
-    top = counts.orderBy(F.desc("c"), "word").limit(FREQUENT_WORDS).toArrow()
-    words = top.column("word").combine_chunks().cast(pa.large_string())
-    table = count_pairs(documents, words).toArrow()
-    seen, kept_out = np.zeros(CLASSES**2), np.zeros(CLASSES**2)
-    for array, name in ((seen, "seen"), (kept_out, "kept_out")):
-        array[table.column("pair").to_numpy()] = table.column(name).to_numpy()
-    pairs = pair_scores(seen.reshape(CLASSES, CLASSES), kept_out.reshape(CLASSES, CLASSES))
-
-    rare = counts.where(F.lit(False))
-    if top.num_rows > OWN_CLASS:
-        last = {name: top.column(name)[OWN_CLASS - 1].as_py() for name in ("c", "word")}
-        rare = counts.where((F.col("c") < last["c"]) | ((F.col("c") == last["c"]) & (F.col("word") > last["word"])))
-    # Words with nearly equal counts are summed up, so the summary is small whatever the vocabulary.
-    summary = rare.groupBy(F.round(F.log2(F.col("seen") + 1) * 32)).agg(
-        F.avg("seen"), F.sum("seen"), F.sum("kept_out"), F.count(F.lit(1))
-    ).collect()
-    _, often, of_seen, of_kept, words_in = np.array(summary, float).reshape(-1, 5).T
-    estimates = np.stack([often / max(of_seen.sum(), 1), np.full(len(often), 1 / (words_in[often > 0].sum() + 1))])
-    asked = of_kept > 0
-    own, even = learn_weights(estimates[:, asked], np.zeros(asked.sum(), np.int64), of_kept[asked], 1)[:, 0]
-    return WordModel(
-        words, top.column("c").to_numpy(), pairs,
-        own / max(of_seen.sum() + of_kept.sum(), 1), even / (words_in.sum() + 1),
-    )
+def rounded(counts: np.ndarray) -> np.ndarray:
+    """Counts on a logarithmic scale of ``STEPS`` per doubling; only zero gives zero."""
+    return np.rint(np.log2(counts + 1) * STEPS).astype(np.int64)
 
 
-def _scan(documents: DataFrame, model: WordModel) -> DataFrame:
-    """Sums over the frequent words of each text, with its other words and how often it holds each."""
-
-    def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        base_log, rare_log, pairs = np.log10(model.counts + SMOOTHING), model.rare_log(model.counts), model.pairs.ravel()
-        rare_log[:OWN_CLASS] = 0
-        for rows in text_slices(batches, limit=SLICE):
-            ids, n = rows.column("doc_id"), len(rows)
-            words, codes, sizes = split_words(rows.column("text"))
-            rank, classes = _classes(words, model.frequent)
-            owner = np.repeat(np.arange(n), sizes)
-            known = rank[codes] >= 0
-            of_known, places = owner[known], rank[codes[known]]
-            score = np.bincount(np.repeat(np.arange(n), sizes + 1), pairs[_class_pairs(codes, sizes, classes)], n)
-            score = score + np.bincount(of_known, rare_log[places], n)
-            others, times = np.unique(owner[~known] * len(words) + codes[~known], return_counts=True)
-            offsets = np.searchsorted(others, np.arange(n + 1) * len(words)).astype(np.int32)
-            listed = words.take(pa.array(others % max(len(words), 1))).cast(pa.string())
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.frombuffer(os.urandom(8 * n), np.int64)), ids, pa.array(folds_of(ids) == 0), pa.array(sizes + 1),
-                    pa.array(score, pa.float64()), pa.array(np.bincount(of_known, base_log[places], n), pa.float64()),
-                    pa.array(np.bincount(of_known, minlength=n)),
-                    pa.ListArray.from_arrays(pa.array(offsets), listed),
-                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(times.astype(np.int32))),
-                ],
-                names=["row_id", "doc_id", "held_out", "n_tokens", "known_score", "known_base", "n_known", "words", "times"],
-            )
+def mixed(counts: np.ndarray, weights: np.ndarray, even: float) -> np.ndarray:
+    """Probability of each token from the ``even`` choice and, order by order, its count, its context's and their weights.
 
-    return documents.select("doc_id", "text").mapInArrow(
-        scanned,
-        "row_id bigint, doc_id bigint, held_out boolean, n_tokens bigint, known_score double, known_base double, "
-        "n_known bigint, words array<string>, times array<int>",
-    )
+    ``counts`` has the rows count and context count of order one, two and three.
+    """
+    p = np.full(counts.shape[1], even)
+    for (own, context), trust in zip(counts.reshape(3, 2, counts.shape[1]), weights, strict=False):
+        w = trust[rounded(context)]
+        p = w * own / np.maximum(context, 1) + (1 - w) * p
+    return p
+
+
+def learn_orders(counts: np.ndarray, kept_out: np.ndarray, even: float) -> np.ndarray:
+    """Weight of each order's own share (orders x buckets), learned from the lowest order upwards; see ``mixed``."""
+    weights = np.zeros((0, BUCKETS))
+    for own, context in counts.reshape(3, 2, counts.shape[1]):
+        estimates = np.stack([own / np.maximum(context, 1), mixed(counts, weights, even)])
+        trust = learn_weights(estimates, rounded(context), kept_out)[0]
+        trust[0] = 0  # a context that was never seen says nothing
+        weights = np.vstack([weights, trust])
+    return weights
+
+
+def _counts_of(slices: pa.Table, answers: pa.Table, column: str, tokens: int, bits: int) -> tuple[dict, np.ndarray, np.ndarray]:
+    """A slice, the words of its texts, and the counts of its tokens and their contexts as ``mixed`` takes them."""
+    (row,) = slices.to_pylist()
+    keys, sizes = _ngrams_of(row, bits)
+    _, place = np.unique(keys, return_inverse=True)
+    answers = answers.sort_by("range")
+    counts = np.concatenate([_unpacked(d.as_py(), np.int64) for d in answers.column(column)])
+    one, two, three = counts[place.reshape(keys.shape)]
+    texts = one[-1]  # every text has one end, and one start
+    before, before_two = np.append(texts, one[:-1]), _contexts(two, sizes)
+    before_two[before_two < 0] = texts
+    return row, sizes, np.stack([one, np.full(len(one), tokens), two, before, three, before_two])
+
+
+def train(slices: DataFrame, answers: DataFrame, tokens: int, even: float, bits: int) -> np.ndarray:
+    """Weights of the orders, from the kept-out texts and the ``tokens`` of the texts for estimates."""
+
+    def summary(_: tuple, rows: pa.Table, found: pa.Table) -> pa.Table:
+        steps = rounded(_counts_of(rows, found, "seen", tokens, bits)[2][[0, 2, 3, 4, 5]])
+        cells, times = np.unique(np.ravel_multi_index(tuple(steps), (BUCKETS,) * 5), return_counts=True)
+        return pa.table({"cell": cells, "n": times})
+
+    of = F.col("role") == KEPT_OUT
+    table = slices.where(of).groupBy("slice").cogroup(answers.where(of).groupBy("slice")).applyInArrow(
+        summary, "cell bigint, n bigint"
+    ).groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    cells = np.stack(np.unravel_index(table.column("cell").to_numpy(), (BUCKETS,) * 5))
+    one, two, before, three, before_two = 2.0 ** (cells / STEPS) - 1
+    counts = np.stack([one, np.full(len(one), float(tokens)), np.minimum(two, before), before, np.minimum(three, before_two), before_two])
+    return learn_orders(counts, table.column("n").to_numpy(), even)
 
 
 def language_model_scores(documents: DataFrame) -> DataFrame:
@@ -246,33 +274,33 @@ def language_model_scores(documents: DataFrame) -> DataFrame:
     ``text`` are not read.
     """
     spark = documents.sparkSession
-    path = scratch_path(spark, "word-counts")
-    count_words(documents).write.parquet(path)
-    counts = spark.read.parquet(path)
-    c = F.col("seen") + F.col("kept_out")
-    total, distinct = counts.agg(F.coalesce(F.sum(c), F.lit(0)), F.count(F.lit(1))).first()
-    fold = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % FOLDS
-    ends = documents.where(fold != 0).count()
-    total, distinct = total + ends, distinct + (ends > 0)
-
-    model = train(documents, counts)
-    path = scratch_path(spark, "scored-texts")
-    _scan(documents, model).write.parquet(path)
-    scanned = spark.read.parquet(path)
-    seen, times = F.coalesce("c", F.lit(0)), F.col("times")
-    other = scanned.select("row_id", F.explode(F.arrays_zip("words", "times")).alias("w")).select(
-        "row_id", F.col("w.words").alias("word"), F.col("w.times").alias("times")
-    ).join(counts.select("word", c.alias("c")), "word", "left").groupBy(F.col("row_id").alias("of_row")).agg(
-        F.sum(times * F.log10(seen + SMOOTHING)).alias("base"),
-        F.sum(times * F.log10(seen * model.own_share + model.even_share)).alias("rare"),
-        F.sum(F.when(seen > 0, times).otherwise(0)).alias("known"),
-    )
-    end_log = float(np.log10(ends + SMOOTHING))
+    path = scratch_path(spark, "coded-texts")
+    code_texts(documents).write.options(**LARGE_ROWS).parquet(path)
+    slices = spark.read.parquet(path)
+    tokens = {r.role: r.n for r in slices.groupBy("role").agg(F.sum("n_tokens").alias("n")).collect()}
+    total = tokens.get(SEEN, 0) + tokens.get(KEPT_OUT, 0)
+    path = scratch_path(spark, "ngram-counts")
+    everything = sum(tokens.values())
+    bits = hash_bits(everything)
+    count_ngrams(slices, max(RANGES, everything // RANGE_TOKENS), bits).write.options(**LARGE_ROWS).parquet(path)
+    answers = spark.read.parquet(path)
+    distinct = answers.agg(F.sum("n_words")).first()[0] or 0
+    even = 1 / (distinct + 1)
+    weights = train(slices, answers, tokens.get(SEEN, 0), even, bits)
     whole_log = float(np.log10(total + SMOOTHING * (distinct + 1)))
-    return scanned.drop("words", "times").join(other, F.col("row_id") == F.col("of_row"), "left").select(
-        "doc_id", "held_out", "n_tokens",
-        (F.col("n_known") + F.coalesce("known", F.lit(0)) + int(ends > 0)).cast("long").alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("known_base") + F.coalesce("base", F.lit(0.0)) + end_log - F.col("n_tokens") * whole_log).alias("base_score"),
-        (F.col("known_score") + F.coalesce("rare", F.lit(0.0))).alias("score"),
+
+    def scored(_: tuple, rows: pa.Table, found: pa.Table) -> pa.Table:
+        row, sizes, counts = _counts_of(rows, found, "total", total, bits)
+        starts = np.cumsum(sizes + 1) - sizes - 1
+        return pa.table({
+            "doc_id": pa.array(row["ids"], pa.int64()), "held_out": pa.array(np.full(len(sizes), row["role"] == HELD_OUT)),
+            "n_tokens": sizes + 1, "n_known": np.add.reduceat((counts[0] > 0).astype(np.int64), starts),
+            "train_tokens": np.full(len(sizes), total),
+            "base_score": np.add.reduceat(np.log10(counts[0] + SMOOTHING) - whole_log, starts),
+            "score": np.add.reduceat(np.log10(mixed(counts, weights, even)), starts),
+        })
+
+    return slices.groupBy("slice").cogroup(answers.select("slice", "range", "total").groupBy("slice")).applyInArrow(
+        scored,
+        "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double",
     )

@@ -32,9 +32,9 @@ def plain_scores(rows: list[tuple]) -> list[tuple]:
     ]
 
 
-@pytest.mark.parametrize("frequent", [50_000, 1100])
-def test_base_scores_equal_plain_counts(spark, monkeypatch, frequent):
-    monkeypatch.setattr(language_model, "FREQUENT_WORDS", frequent)
+@pytest.mark.parametrize("limit", [8 << 20, 5000])
+def test_base_scores_equal_plain_counts(spark, monkeypatch, limit):
+    monkeypatch.setattr(language_model, "SLICE", limit)
     rows = corpus(extra=tuple(prose(random.Random(i), 300, 10**6) for i in range(30)))
     got = sorted(tuple(r)[:6] for r in language_model_scores(frame(spark, rows, CLASHING)).collect())
     for a, b in zip(got, sorted(plain_scores(rows)), strict=True):
@@ -55,11 +55,34 @@ def test_model_predicts_held_out_texts_better_than_single_words(spark):
     assert len(held_out) > 100 and sum(r.score for r in held_out) > 0.7 * sum(r.base_score for r in held_out)
 
 
+def test_order_of_rare_words_counts(spark):
+    """Made-up texts of 3,000 words, each with one follower that depends on the two words before it."""
+    rng = random.Random(5)
+    phrases = [[f"w{rng.randrange(3000)}" for _ in range(12)] for _ in range(1500)]
+    rows = [(i, " ".join(w for p in rng.sample(phrases, 8) for w in p), None, None, None) for i in range(1500)]
+    own = [i for i in range(2000, 2400) if fold(i) == 0][:20]
+    for i, phrase in zip(own, phrases, strict=False):
+        rows.append((i, " ".join(phrase), None, None, None))
+    shuffled = [i for i in range(3000, 3400) if fold(i) == 0][:20]
+    rows += [(i, " ".join(reversed(p)), None, None, None) for i, p in zip(shuffled, phrases, strict=False)]
+    got = {r.doc_id: r for r in language_model_scores(frame(spark, rows)).collect()}
+    for a, b in zip(own, shuffled, strict=True):
+        assert got[a].base_score == pytest.approx(got[b].base_score) and got[a].score > got[b].score + 10
+
+
 def test_probabilities_of_followers_sum_to_one():
+    """Over all words and the unseen one, after every pair of words of a small made-up table."""
     rng = np.random.default_rng(1)
-    size = language_model.CLASSES
-    seen, kept_out = (rng.poisson(0.01, (size, size)).astype(float) for _ in range(2))
-    assert np.allclose((10 ** language_model.pair_scores(seen, kept_out)).sum(axis=1), 1)
+    size = 12
+    three = rng.poisson(0.3, (size, size, size)).astype(float)
+    two, weights = three.sum(axis=0), rng.random((3, language_model.BUCKETS))
+    weights[:, 0] = 0
+    one = two.sum(axis=0)
+    for a in range(size):
+        for b in range(size):
+            counts = [one, np.full(size, one.sum()), two[b], np.full(size, two[b].sum()), three[a, b], np.full(size, three[a, b].sum())]
+            p = language_model.mixed(np.array([np.append(c, c[0] if i % 2 else 0) for i, c in enumerate(counts)]), weights, 1 / (size + 1))
+            assert p.sum() == pytest.approx(1)
 
 
 def test_weights_recover_a_mixture():
