@@ -223,15 +223,20 @@ def piece_digests(documents: DataFrame, model: bytes) -> DataFrame:
 
 
 def encode_documents(documents: DataFrame, model: bytes) -> DataFrame:
-    """``doc_id`` and ``ids``, the piece ids of every whole text (an empty list for a NULL text)."""
+    """``doc_id``, ``ids`` and ``decoded_sha256`` of every whole text.
+
+    ``ids`` are its piece ids (an empty list for a NULL text), and the digest is
+    over the text decoded from them.
+    """
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
             ids, offsets = encode_texts(model, rows.column("text"))
             lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids.astype(np.int32)))
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), lists], names=["doc_id", "ids"])
+            decoded = pa.array([hashlib.sha256(t).hexdigest() for t in decode_texts(model, ids, offsets)], pa.string())
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), lists, decoded], names=["doc_id", "ids", "decoded_sha256"])
 
-    return documents.select("doc_id", "text").mapInArrow(encoded, "doc_id bigint, ids array<int>")
+    return documents.select("doc_id", "text").mapInArrow(encoded, "doc_id bigint, ids array<int>, decoded_sha256 string")
 
 
 def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
