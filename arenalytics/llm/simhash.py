@@ -151,9 +151,18 @@ def simhash_groups(documents: DataFrame) -> DataFrame:
 
 
 def drop_near_copies(documents: DataFrame) -> DataFrame:
-    """One document of each group, the one with the smallest id, with all its columns.
+    """One row of each group, one with the smallest id, with all its columns.
 
-    Rows that repeat a kept id all stay, and so do rows without an id.
+    Rows are told apart by a key of their own, so repeated and missing ids do no
+    harm. A row without an id stays only where its whole group has none.
     """
-    copies = simhash_groups(documents).where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return documents.join(copies, "doc_id", "left_anti").select(*documents.columns)
+    spark = documents.sparkSession
+    path = scratch_path(spark, "keyed-documents")
+    documents.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")).write.parquet(path)
+    keyed = spark.read.parquet(path)
+    groups = simhash_groups(keyed.select(F.col("key").alias("doc_id"), F.col("row.text").alias("text")))
+    ids = keyed.select("key", F.col("row.doc_id").alias("id"))
+    first = groups.select(F.col("doc_id").alias("key"), "component_id").join(ids, "key").groupBy("component_id").agg(
+        F.min(F.struct(F.col("id").isNull(), "id", "key")).getField("key").alias("key")
+    )
+    return keyed.join(first, "key", "left_semi").select("row.*")

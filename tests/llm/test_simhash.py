@@ -40,9 +40,15 @@ def test_links_find_every_pair_in_crowds(spark):
 def test_one_document_of_each_group_stays(spark):
     rows = corpus(extra=copies())
     lowest = components([r[0] for r in rows], [fingerprint(r[1]) for r in rows])
-    gone = {r[0] for r, low in zip(rows, lowest, strict=True) if r[0] != low}
-    kept = drop_near_copies(frame(spark, [*rows, (None, "no id", None, None, None)], CLASHING))
-    assert sorted(str(r[0]) for r in kept.collect()) == sorted([*(str(r[0]) for r in rows if r[0] not in gone), "None"])
+    kept = drop_near_copies(frame(spark, [*rows, (None, "no id", None, None, None), (None, "no id", None, None, None)], CLASHING))
+    assert kept.columns == frame(spark, [], CLASHING).columns
+    assert sorted(str(r[0]) for r in kept.collect()) == sorted([*map(str, set(lowest)), "None"])
+
+
+def test_an_id_of_two_texts_loses_neither(spark):
+    texts = [(1, "one two three four"), (2, "one two three four"), (2, "five six seven eight"), (None, "five six seven eight")]
+    kept = drop_near_copies(frame(spark, [(i, t, None, None, None) for i, t in texts]))
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [texts[0], texts[2]]
 
 
 def test_empty_table(spark):
