@@ -41,10 +41,11 @@ def test_hits_equal_plain_search(spark):
 def test_clean_documents_stay_as_they_are(spark):
     rows, bench = corpus(extra=planted()), items()
     table = spark.createDataFrame(bench, "item_id bigint, text string")
-    dirty = {i for i, text, *_ in rows if plain_hits(text, bench)[1]}
+    reused = [(rows[40][0], planted()[0], None, "s", 1)]  # a made-up row with the id of a clean one
+    rows = rows + reused
     kept = drop_contaminated(frame(spark, rows, CLASHING), table)
     assert kept.columns == frame(spark, [], CLASHING).columns
-    assert sorted(map(str, (tuple(r[:5]) for r in kept.collect()))) == sorted(str(r) for r in rows if r[0] not in dirty)
+    assert sorted(map(str, (tuple(r[:5]) for r in kept.collect()))) == sorted(str(r) for r in rows if not plain_hits(r[1], bench)[1])
 
 
 def test_empty_tables(spark):
