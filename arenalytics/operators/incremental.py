@@ -29,24 +29,31 @@ def latest_date(target: DataFrame):
     return target.agg(F.max("date_utc")).scalar()
 
 
-def game_sessions_since(events: DataFrame, since, run_ts: _dt.datetime | None = None) -> DataFrame:
-    """Games dated on or after ``since``; headcounts still count joins of every date.
+def seated_players(events: DataFrame) -> DataFrame:
+    """Join events that count towards the headcount of a room."""
+    return events.where(is_event(JOIN) & F.col("room_id").isNotNull() & F.col("player_id").isNotNull())
 
-    Only events on or after the cut-off are folded (a date filter that
-    prunes stored date partitions); the headcount of the delta's rooms comes
-    from a semi-join of all join events with those rooms.
-    """
-    recent = events.where(F.col("date_utc") >= since)
-    groups = fold_game_events(recent).where(F.col("joined_time").isNotNull())
-    rooms = groups.where(F.col("room_id").isNotNull()).select("room_id").distinct()
-    headcount = (
-        events.where(is_event(JOIN) & F.col("room_id").isNotNull() & F.col("player_id").isNotNull())
-        .join(rooms, "room_id", "left_semi")
+
+def room_headcount(events: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Distinct players who ever joined each of ``rooms``, whatever the date."""
+    return (
+        seated_players(events).join(rooms, "room_id", "left_semi")
         .groupBy("room_id", "player_id").agg(F.lit(1).alias("one"))
         .groupBy("room_id").agg(F.count(F.lit(1)).alias("actual_players_in_room"))
     )
+
+
+def game_sessions_dated(events: DataFrame, dated: F.Column, run_ts: _dt.datetime | None = None) -> DataFrame:
+    """Games whose date meets the condition ``dated``; headcounts still count joins of every date.
+
+    Only events of those dates are folded (a date filter that prunes stored
+    date partitions); the headcount of their rooms comes from a semi-join of
+    all join events with those rooms.
+    """
+    groups = fold_game_events(events.where(dated)).where(F.col("joined_time").isNotNull())
+    rooms = groups.where(F.col("room_id").isNotNull()).select("room_id").distinct()
     out = (
-        groups.join(headcount, "room_id", "left")
+        groups.join(room_headcount(events, rooms), "room_id", "left")
         .withColumn(
             "actual_players_in_room",
             F.when(F.col("room_id").isNotNull(), F.coalesce(F.col("actual_players_in_room"), F.lit(0))),
@@ -60,22 +67,16 @@ def game_sessions_since(events: DataFrame, since, run_ts: _dt.datetime | None =
     return out.select(*[F.col(f.name).cast(f.dataType) for f in S.GAMES_SCHEMA.fields])
 
 
+def game_sessions_since(events: DataFrame, since, run_ts: _dt.datetime | None = None) -> DataFrame:
+    """Games dated on or after ``since``."""
+    return game_sessions_dated(events, F.col("date_utc") >= since, run_ts)
+
+
 def games_append_delta(target: DataFrame, events: DataFrame, run_ts: _dt.datetime | None = None) -> DataFrame:
     """Games to append: all games dated on or after the target's latest date, keys not matched."""
     return game_sessions_since(events, latest_date(target), run_ts)
 
 
-def games_refresh(target: DataFrame, events: DataFrame, run_ts: _dt.datetime | None = None) -> DataFrame:
-    """Idempotent games refresh: stored rows before the cut-off plus rebuilt rows from it onward.
-
-    With an empty target (or NULL cut-off) everything is rebuilt.
-    """
-    m = latest_date(target)
-    keep = target.where(F.col("date_utc").isNull() | (F.col("date_utc") < m))
-    first_date = F.coalesce(m, F.lit(_dt.date(1, 1, 1)))
-    return keep.unionByName(game_sessions_since(events, first_date, run_ts))
-
-
 def player_days_delta(target: DataFrame, events: DataFrame) -> DataFrame:
     """Player days recomputed from the target's latest date onward (date filter before aggregation)."""
     return player_days(events.where(F.col("date_utc") >= latest_date(target)))
@@ -121,11 +122,34 @@ def merged_rooms(target: DataFrame, events: DataFrame, lookback: str = "1 hour")
     return merge_on_keys(target, rooms_delta(target, events, lookback), ["room_id"])
 
 
-def backfill_player_days(target: DataFrame, events: DataFrame, first: _dt.date, last: _dt.date) -> DataFrame:
-    """Stored player days with every date in ``[first, last]`` rebuilt from events."""
-    inside = F.col("date_utc").between(F.lit(first), F.lit(last))
-    keep = target.where(F.col("date_utc").isNull() | ~inside)
-    return keep.unionByName(player_days(events.where(inside)))
+def latest_arrivals(raw: DataFrame) -> DataFrame:
+    """The raw events that arrived at the latest time of all; empty for an empty table."""
+    latest = raw.agg(F.max(F.unix_micros("loaded_at"))).first()[0]
+    columns = S.RAW_EVENTS_SCHEMA.fieldNames()
+    return raw.select(*columns).where(F.col("loaded_at") == F.timestamp_micros(F.lit(latest).cast("bigint")))
+
+
+def new_arrivals(raw: DataFrame, taken: DataFrame) -> DataFrame:
+    """Raw events that arrived after those in ``taken``, the latest ones already taken in.
+
+    The arrival time is compared with a constant, so the scan skips older row
+    groups. Events that arrived at the same instant as ``taken`` are matched row
+    by row. Events without an arrival time are never new.
+    """
+    raw = raw.select(*S.RAW_EVENTS_SCHEMA.fieldNames())
+    latest = taken.agg(F.max(F.unix_micros("loaded_at"))).first()[0]
+    if latest is None:
+        return raw.where(F.col("loaded_at").isNotNull())
+    at = F.timestamp_micros(F.lit(latest))
+    return raw.where(F.col("loaded_at") > at).unionAll(raw.where(F.col("loaded_at") == at).exceptAll(taken))
+
+
+def dates_with_new_headcounts(games: DataFrame, events: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Dates of stored games whose room has gained players through the ``arrived`` events."""
+    rooms = seated_players(arrived).select("room_id").distinct()
+    now = room_headcount(events, rooms).withColumnRenamed("actual_players_in_room", "players_now")
+    stale = games.join(now, "room_id").where(~F.col("actual_players_in_room").eqNullSafe(F.col("players_now")))
+    return stale.select("date_utc").distinct()
 
 
 def table_drift(

@@ -31,6 +31,8 @@ from arenalytics.sources.warehouse import Warehouse, row_count_table
 
 NOT_NULL_CHECK = "dq_staged_not_null"
 NOT_NULL_CHECK_SCHEMA = S.fields("column string, failures bigint, passed int")
+LATEST_ARRIVALS = "latest_arrivals"  # the raw events that arrived last; tells later refreshes where to go on
+OTHER_SCHEMAS = {NOT_NULL_CHECK: NOT_NULL_CHECK_SCHEMA, LATEST_ARRIVALS: S.RAW_EVENTS_SCHEMA}
 
 # Table name -> (schema, partition columns, cluster columns).
 LAYOUT = {
@@ -62,7 +64,7 @@ class _Run:
         self.on_step = on_step or (lambda table, phase: None)
 
     def read(self, name: str) -> DataFrame:
-        return self.wh.read(name, LAYOUT[name][0] if name in LAYOUT else NOT_NULL_CHECK_SCHEMA)
+        return self.wh.read(name, LAYOUT[name][0] if name in LAYOUT else OTHER_SCHEMAS[name])
 
     def replace(self, name: str, build: Callable[[], DataFrame]) -> None:
         _, parts, cluster = LAYOUT.get(name, (None, [], []))
@@ -78,6 +80,7 @@ class _Run:
 
     def stage(self, source_dir: str) -> None:
         self.replace(S.STG_EVENTS, lambda: stage_events(TB.read_raw_events(self.spark, source_dir), self.run_ts))
+        self.replace(LATEST_ARRIVALS, lambda: INC.latest_arrivals(TB.read_raw_events(self.spark, source_dir)))
         self.replace(S.STG_INSTALLS, lambda: stage_installs(TB.read_raw_installs(self.spark, source_dir), self.run_ts))
         self.replace(S.STG_SPEND, lambda: stage_spend(TB.read_raw_spend(self.spark, source_dir)))
         self.replace(NOT_NULL_CHECK, lambda: check_not_null(self.read(S.STG_EVENTS)))
@@ -148,7 +151,7 @@ def _append_games(run: _Run, events) -> None:
 
 
 def _merge_player_days(run: _Run, events) -> None:
-    if not run.wh.exists(S.DAILY_PLAYER):
+    if not run.wh.exists(S.DAILY_PLAYER) or run.wh.published_by(S.DAILY_PLAYER, run.run_id):
         run.replace(S.DAILY_PLAYER, lambda: player_days(events()))
         return
     run.wh.replace_partitions(

@@ -29,12 +29,15 @@ def clustered(df: DataFrame, partition_by: Sequence[str] = (), cluster_by: Seque
     Adaptive execution merges small folders' rows and splits large ones over
     several tasks by size alone, so neither a busy day nor one player's share of
     it must fit a task, and the rows are computed once. Each file is sorted, so
-    scans that filter on the cluster columns skip row groups.
+    scans that filter on the cluster columns skip row groups. A table without
+    partition folders keeps equal values of its first cluster column together
+    instead, so that such scans skip whole files.
     """
     keys = [*partition_by, *cluster_by]
     if not keys:
         return df
-    return df.hint("rebalance", *map(F.col, partition_by)).sortWithinPartitions(*keys)
+    together = partition_by or cluster_by[:1]
+    return df.hint("rebalance", *map(F.col, together)).sortWithinPartitions(*keys)
 
 
 def write_table(
@@ -85,6 +88,18 @@ class Warehouse:
     def published_by(self, name: str, run_id: str) -> bool:
         return self.fs.exists(f"{self.path(name)}/{self._run_marker(run_id)}")
 
+    def publisher(self, name: str) -> str | None:
+        """Id of the run that published the table last."""
+        prefix = self._run_marker("")
+        return next((f[len(prefix):] for f in self.fs.children(self.path(name)) if f.startswith(prefix)), None)
+
+    def keep(self, run_id: str, label: str, build) -> DataFrame:
+        """An intermediate result of a run, computed once and read back, also after a restart."""
+        path = f"{self.root}/_runs/{run_id}/{label}"
+        if not self.fs.exists(f"{path}/{SUCCESS}"):
+            build().write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
     def _staged_complete(self, staging: str, run_id: str) -> bool:
         return self.fs.exists(f"{staging}/{SUCCESS}") and self.fs.exists(
             f"{staging}/{self._run_marker(run_id)}"
@@ -104,11 +119,14 @@ class Warehouse:
         run_id: str,
         partition_by: Sequence[str] = (),
         cluster_by: Sequence[str] = (),
+        accept=None,
     ) -> bool:
         """Replace table ``name`` by ``build()``; returns False when this run already published it.
 
         ``build`` is called only when the table still has to be written, so a
         restarted run neither recomputes nor republishes finished tables.
+        ``accept`` gets the folder of the finished new table and may keep the
+        live one by returning False.
         """
         live = self.path(name)
         if self.published_by(name, run_id):
@@ -116,6 +134,8 @@ class Warehouse:
         staging = self.staging_path(run_id, name)
         if not self._staged_complete(staging, run_id):
             self._stage(build(), staging, run_id, partition_by, cluster_by)
+        if accept and not accept(staging):
+            return False
         if self.fs.exists(live):
             self.fs.rename(live, self.replaced_path(run_id, name))
         self.fs.rename(staging, live)
@@ -135,13 +155,15 @@ class Warehouse:
         partition_column: str,
         cluster_by: Sequence[str] = (),
         drop_values=None,
+        accept=None,
     ) -> bool:
         """Replace only the partitions present in ``build()`` (and those named by ``drop_values``).
 
         ``drop_values(existing)`` returns existing partition folder names to
         remove even when no new rows land there. Partitions are swapped one by
         one after the new data is completely staged; a restart finishes the
-        remaining swaps.
+        remaining swaps. ``accept`` gets the folder of the staged partitions
+        before any swap and may leave the table as it is by returning False.
         """
         if self.step_done(run_id, name, "merged"):
             return False
@@ -151,6 +173,8 @@ class Warehouse:
             existing = [p for p in self.fs.children(live) if p.startswith(f"{partition_column}=")]
             dropped = drop_values(existing) if drop_values else []
             self._stage(build(), staging, run_id, [partition_column], cluster_by, [f"_drop_{part}" for part in dropped])
+        if accept and not accept(staging):
+            return False
         prefix = f"{partition_column}="
         for entry in self.fs.children(staging):
             if entry.startswith("_drop_"):

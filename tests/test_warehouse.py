@@ -56,3 +56,24 @@ def test_a_dominant_player_is_split_over_several_tasks(spark, tmp_path):
     busy = spark.read.parquet(str(tmp_path / "t")).where("player = 'busy'")
     files = busy.groupBy(F.input_file_name()).count().collect()
     assert len(files) > 3 and sum(r["count"] for r in files) == 180_000
+
+
+def test_filter_on_one_key_skips_most_files_of_an_unpartitioned_table(spark, tmp_path):
+    rows = spark.range(100_000).select(
+        F.concat(F.lit("t"), F.col("id") % 20).alias("tournament"), F.xxhash64("id").alias("room")
+    ).repartition(8)
+    # Small files and many partitions, as a large table would have.
+    settings = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k", "spark.sql.shuffle.partitions": "200"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        write_table(rows, str(tmp_path / "t"), [], ["tournament", "room"])
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    files = spark.read.parquet(str(tmp_path / "t")).groupBy(F.input_file_name()).agg(
+        F.min("tournament").alias("low"), F.max("tournament").alias("high"), F.count(F.lit(1)).alias("rows")
+    ).collect()
+    read = [sum(f.low <= f"t{i}" <= f.high for f in files) for i in range(20)]
+    assert len(files) >= 12 and sum(read) / 20 <= len(files) / 3 and sum(f.rows for f in files) == 100_000
