@@ -1,7 +1,7 @@
 """Corpus jobs over a folder of Parquet tables, one function per result.
 
 Every function takes the session and the folder that holds ``documents``,
-``labels``, ``benchmark`` and ``conversations``. Jobs that need a tokenizer take
+``labels``, ``benchmark``, ``conversations`` and ``embeddings``. Jobs that need a tokenizer take
 the folder of its vocabulary file, by default the one named by the environment
 variable ``TOKENIZER_DIR``.
 """
@@ -13,11 +13,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from arenalytics.llm import (
-    contamination, language_model, licences, lines, pieces, quality, simhash, substrings, token_counts,
+    byte_pairs, contamination, language_model, licences, lines, pieces, quality, search, simhash, substrings, token_counts,
+    whitening,
 )
 from arenalytics.sources.tables import read_table
 
 VOCABULARY = "piece_bpe_32k.model"
+MERGE_RANKS = "byte_bpe_50k.tiktoken"
 
 
 def vocabulary(folder: str | None = None) -> bytes:
@@ -70,3 +72,19 @@ def score_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def remove_repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What stays of every document once long strings that occur more than once are taken out."""
     return substrings.substring_dedup(read_table(spark, sf_dir, "documents")).drop("kept")
+
+
+def encode_byte_pairs(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of every document's byte-level token ids and of the bytes decoded from them."""
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], MERGE_RANKS), "rb") as file:
+        return byte_pairs.byte_pair_digests(read_table(spark, sf_dir, "documents"), file.read())
+
+
+def whiten_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding on the leading principal components, scaled to unit variance."""
+    return whitening.whitened_embeddings(read_table(spark, sf_dir, "embeddings"))
+
+
+def rank_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents that resemble each benchmark item most by their words."""
+    return search.ranked_search(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
