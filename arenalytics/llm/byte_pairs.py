@@ -2,8 +2,8 @@
 
 A text is split into pre-tokens, and the bytes of each are merged pair by pair,
 always the pair with the smallest rank, leftmost first. Pairs wait in a queue with
-one bucket per rank; a bitmap over the ranks, with a bitmap over its words on top
-and so on, finds the smallest rank in a few steps however many pairs wait. So the
+one bucket per rank; bitmaps over the ranks, with a bitmap over the bitmaps on top,
+find the smallest rank in a few steps however many pairs wait. So the
 time for a pre-token grows little faster than its length, even where a text is a
 single pre-token of a million letters. Pre-tokens that come again are looked up.
 """
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
 
@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame
 from arenalytics.llm.arrow import text_slices
 
 DIGEST_SCHEMA = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
-REMEMBERED_WORDS = 200_000
-REMEMBERED_LENGTH = 64  # longer pre-tokens rarely come again
+REMEMBERED_WORDS = 1_000_000  # some 200 MB
+REMEMBERED_LENGTH = 32  # longer pre-tokens rarely come again
 
 # Letters and digits that Unicode gained after version 16. The vocabularies' own
 # library doesn't know them yet and takes them for other signs.
@@ -55,48 +55,61 @@ def pre_tokens(text: str) -> list[str]:
 
 
 class RankQueue:
-    """Places ordered by rank, then from the left; finds the smallest rank through bitmaps over bitmaps."""
+    """Places ordered by rank, then from the left; finds the smallest rank through bitmaps over bitmaps.
+
+    The lowest bitmaps have a bit for each of 256 ranks, and the top one has a bit
+    for each of them.
+    """
 
     def __init__(self, n_ranks: int):
         self.buckets: dict[int, list[int]] = {}
-        self.levels = []
-        while n_ranks > 1 or not self.levels:
-            n_ranks = -(-n_ranks // 64)
-            self.levels.append([0] * n_ranks)
+        self.bitmaps = [0] * (n_ranks // 256 + 1)
+        self.top = 0
 
     def push(self, rank: int, place: int) -> None:
         bucket = self.buckets.get(rank)
-        if bucket is not None:
+        if bucket is None:
+            self.buckets[rank] = [place]
+            at = rank >> 8
+            if not self.bitmaps[at]:
+                self.top |= 1 << at
+            self.bitmaps[at] |= 1 << (rank & 255)
+        else:
             heappush(bucket, place)
-            return
-        self.buckets[rank] = [place]
-        for level in self.levels:
-            at, bit = rank >> 6, 1 << (rank & 63)
-            known = level[at]
-            level[at] = known | bit
-            if known:
-                return
-            rank = at
 
     def pop(self) -> tuple[int, int] | None:
         """The smallest rank and its leftmost place, or None when nothing waits."""
-        rank = 0
-        for level in reversed(self.levels):
-            word = level[rank]
-            if not word:
-                return None
-            rank = rank << 6 | (word & -word).bit_length() - 1
+        top = self.top
+        if not top:
+            return None
+        at = (top & -top).bit_length() - 1
+        bitmap = self.bitmaps[at]
+        lowest = bitmap & -bitmap
+        rank = at << 8 | lowest.bit_length() - 1
         bucket = self.buckets[rank]
-        place = heappop(bucket)
-        if not bucket:
-            del self.buckets[rank]
-            at = rank
-            for level in self.levels:
-                at, bit = at >> 6, 1 << (at & 63)
-                level[at] ^= bit
-                if level[at]:
-                    break
-        return rank, place
+        if len(bucket) > 1:
+            return rank, heappop(bucket)
+        del self.buckets[rank]
+        self.bitmaps[at] = bitmap ^ lowest
+        if bitmap == lowest:
+            self.top = top & (top - 1)
+        return rank, bucket[0]
+
+
+class Remembered(dict):
+    """Ids of what stands between two spaces; None where it ends in white space, as they then depend on what follows."""
+
+    def __init__(self, encode_part: Callable[[str], bytes]):
+        super().__init__()
+        self.encode_part = encode_part
+
+    def __missing__(self, part: str) -> bytes | None:
+        ids = self.encode_part(" " + part) if part and not part[-1].isspace() else None
+        if len(part) <= REMEMBERED_LENGTH:
+            if len(self) >= REMEMBERED_WORDS:
+                self.clear()
+            self[part] = ids
+        return ids
 
 
 class BytePairEncoder(dict):
@@ -111,6 +124,7 @@ class BytePairEncoder(dict):
         for token, rank in self.ranks.items():
             self.tokens[rank] = token
         self.queue = RankQueue(size)
+        self.parts = Remembered(self.encode_part)
 
     def __missing__(self, word: str) -> bytes:
         ids = np.array(self.merge(word.encode()), "<u4").tobytes()
@@ -122,34 +136,34 @@ class BytePairEncoder(dict):
 
     def merge(self, word: bytes) -> list[int]:
         """Ids of one pre-token."""
-        ranks, queue, n = self.ranks, self.queue, len(word)
+        ranks, n = self.ranks, len(word)
         if word in ranks:
             return [ranks[word]]
-        # A part begins at each place i with waiting[i] >= -1 and ends before after[i].
-        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        waiting = [-1] * n  # rank of the pair that begins here, as queued last
-
-        def offer(i: int) -> None:
-            second = after[i]
-            rank = ranks.get(word[i : after[second]], -1) if second < n else -1
-            waiting[i] = rank
+        rank_of, push, pop = ranks.get, self.queue.push, self.queue.pop
+        # A part begins at place i and ends before after[i]; waiting[i] is the rank of its pair with the next part.
+        after, before = list(range(1, n + 2)), list(range(-1, n))
+        waiting = [rank_of(word[i : i + 2], -1) for i in range(n - 1)]
+        waiting += [-1, -1]
+        for i, rank in enumerate(waiting):
             if rank >= 0:
-                queue.push(rank, i)
-
-        for i in range(n - 1):
-            offer(i)
-        while found := queue.pop():
+                push(rank, i)
+        while found := pop():
             rank, i = found
             if waiting[i] != rank:
                 continue  # one of the two parts has been merged since
             gone = after[i]
-            after[i] = after[gone]
-            waiting[gone] = -2
-            if after[i] < n:
-                before[after[i]] = i
-            offer(i)
-            if before[i] >= 0:
-                offer(before[i])
+            end = after[i] = after[gone]
+            waiting[gone] = -1
+            before[end] = i
+            # The new part makes new pairs with its neighbours.
+            rank = waiting[i] = rank_of(word[i : after[end]], -1) if end < n else -1
+            if rank >= 0:
+                push(rank, i)
+            i = before[i]
+            if i >= 0:
+                rank = waiting[i] = rank_of(word[i:end], -1)
+                if rank >= 0:
+                    push(rank, i)
         ids, i = [], 0
         while i < n:
             ids.append(ranks[word[i : after[i]]])
@@ -157,6 +171,21 @@ class BytePairEncoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
+        """Ids of a whole text.
+
+        No pre-token reaches over a space behind another sign, so what stands
+        between two such spaces is looked up as a whole.
+        """
+        parts = text.split(" ")
+        if len(parts) < 3 or parts[0][-1:].isspace():
+            return self.encode_part(text)
+        try:
+            middle = b"".join(map(self.parts.__getitem__, parts[1:-1]))
+        except TypeError:  # spaces behind white space
+            return self.encode_part(text)
+        return self.encode_part(parts[0]) + middle + self.encode_part(" " + parts[-1])
+
+    def encode_part(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, pre_tokens(text)))
 
     def decode(self, ids: bytes) -> bytes:
