@@ -9,8 +9,6 @@ from arenalytics.functions.events import CLAIM, CLOSE, FINISH, JOIN, is_event
 from arenalytics.functions.measures import (
     MICROS_PER_HOUR, MICROS_PER_MINUTE, epoch, epoch_micros, micros_between, seconds_between,
 )
-from arenalytics.operators.games import GAMES_SQL
-from arenalytics.operators.rooms import ROOMS_SQL
 from arenalytics.operators.selection import nearest_rank_quantiles, null_safe_join
 from arenalytics.operators.staging import STAGED_EVENTS_SQL, STAGED_TABLES_SQL
 from arenalytics.operators.sequence import with_previous
@@ -423,10 +421,6 @@ def sessionize_player_events(staged: DataFrame, gap_minutes: int = 30) -> DataFr
 
 
 # Reference SQL (DuckDB dialect) for the gameplay reports, over the raw tables.
-def _over(inner: str, name: str) -> str:
-    return f"WITH {name} AS ({inner})\n"
-
-
 GAMES_LOST_AFTER_MIDNIGHT_SQL = STAGED_TABLES_SQL + """,
 joins AS (
     SELECT DISTINCT date_utc, player_id, tournament_id, room_id FROM stg_events
@@ -445,7 +439,7 @@ SELECT date_utc, event_name, count(*) AS lost_rows,
 FROM lost GROUP BY date_utc, event_name
 """
 
-ROOM_TIMING_ANOMALIES_SQL = _over(ROOMS_SQL, "rooms") + """,
+ROOM_TIMING_ANOMALIES_SQL = "WITH rooms AS (SELECT * FROM fct_rooms)" + """,
 ev AS (""" + STAGED_EVENTS_SQL + """),
 latest AS (SELECT max(timestamp_utc) AS t FROM ev),
 tagged AS (
@@ -459,7 +453,7 @@ tagged AS (
 SELECT room_id, anomaly, tournament_id, room_open_time, room_closing_time FROM tagged WHERE anomaly IS NOT NULL
 """
 
-TOURNAMENT_DAILY_STATS_SQL = _over(ROOMS_SQL, "rooms") + """
+TOURNAMENT_DAILY_STATS_SQL = "WITH rooms AS (SELECT * FROM fct_rooms)" + """
 SELECT CAST(room_open_time AS DATE) AS open_date, tournament_id, count(*) AS rooms,
     count(*) FILTER (WHERE is_full = 1) AS full_rooms, count(*) FILTER (WHERE is_closed = 1) AS closed_rooms,
     sum(actual_players) AS seats, sum(players_capacity) AS capacity,
@@ -469,7 +463,7 @@ SELECT CAST(room_open_time AS DATE) AS open_date, tournament_id, count(*) AS roo
 FROM rooms WHERE room_open_time IS NOT NULL GROUP BY ALL
 """
 
-HOURLY_ROOM_CONCURRENCY_SQL = _over(ROOMS_SQL, "rooms") + """,
+HOURLY_ROOM_CONCURRENCY_SQL = "WITH rooms AS (SELECT * FROM fct_rooms)" + """,
 hours AS (
     SELECT unnest(generate_series(date_trunc('hour', room_open_time), date_trunc('hour', room_closing_time),
                                   INTERVAL 1 HOUR)) AS hour_start, actual_players
@@ -495,7 +489,7 @@ ranked AS (
 SELECT date_utc, tournament_id, rank, player_id, total_score, finishes FROM ranked WHERE rank <= 100
 """
 
-PLAYER_WIN_RATE_SQL = _over(GAMES_SQL, "games") + """
+PLAYER_WIN_RATE_SQL = "WITH games AS (SELECT * FROM fct_games)" + """
 SELECT player_id, tournament_id, count(*) AS games,
     count(*) FILTER (WHERE did_claim_reward = 1 AND reward > 0) AS wins,
     (count(*) FILTER (WHERE did_claim_reward = 1 AND reward > 0)) / count(*) AS win_rate,
@@ -514,7 +508,7 @@ HAVING count(*) FILTER (WHERE event_name = 'tournamentRoomClosed' AND reward > 0
    AND count(*) FILTER (WHERE event_name = 'tournamentRewardClaimed') = 0
 """
 
-OVERFULL_ROOMS_SQL = _over(ROOMS_SQL, "rooms") + """,
+OVERFULL_ROOMS_SQL = "WITH rooms AS (SELECT * FROM fct_rooms)" + """,
 ev AS (""" + STAGED_EVENTS_SQL + """),
 j AS (SELECT room_id, count(*) AS join_rows, max(timestamp_utc) AS last_join_time
       FROM ev WHERE event_name = 'tournamentJoined' GROUP BY room_id)
@@ -559,7 +553,7 @@ SELECT tournament_id, max(n) AS seats,
 FROM ranked GROUP BY tournament_id
 """
 
-PLAYER_DAY_STREAKS_SQL = _over(GAMES_SQL, "games") + """,
+PLAYER_DAY_STREAKS_SQL = "WITH games AS (SELECT * FROM fct_games)" + """,
 ordered AS (
     SELECT date_utc, player_id, CASE WHEN did_claim_reward = 1 AND reward > 0 THEN 1 ELSE 0 END AS won,
         row_number() OVER (PARTITION BY date_utc, player_id

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from arenalytics.functions.events import PURCHASE, is_event
 from arenalytics.functions.measures import roas_percentage, rounded_ratio
 from arenalytics.operators.roas import (
-    COHORT_KEYS, DEFAULT_HORIZONS, ROAS_COHORTS_SQL, attribute_revenue, priced_revenue_by_day,
+    COHORT_KEYS, DEFAULT_HORIZONS, attribute_revenue, priced_revenue_by_day,
 )
 from arenalytics.operators.staging import (
     STAGED_EVENTS_SQL, STAGED_INSTALLS_SQL, STAGED_SPEND_SQL, STAGED_TABLES_SQL,
@@ -263,7 +263,7 @@ def _tenths(revenue: str, spend: str) -> str:
             f" // (2 * CAST({spend} * 100 AS HUGEINT))) / 10.0")
 
 
-ROAS_CURVE_DENSE_SQL = "WITH cohorts AS (" + ROAS_COHORTS_SQL + "), ev AS (" + STAGED_EVENTS_SQL + """),
+ROAS_CURVE_DENSE_SQL = "WITH cohorts AS (SELECT * FROM fct_marketing_roas_cohort), ev AS (" + STAGED_EVENTS_SQL + """),
 spans AS (
     SELECT install_date, media_source, country, max(total_spend) AS total_spend,
         least(90, date_diff('day', install_date, (SELECT max(date_utc) FROM ev))) AS top
@@ -308,7 +308,7 @@ SELECT media_source,
 FROM agg
 """
 
-PAYBACK_AGE_SQL = "WITH cohorts AS (" + ROAS_COHORTS_SQL + """)
+PAYBACK_AGE_SQL = """WITH cohorts AS (SELECT * FROM fct_marketing_roas_cohort)
 SELECT install_date, media_source, country, max(total_spend) AS total_spend,
     min(days_since_install) FILTER (WHERE roas_percentage >= 100) AS payback_day,
     max(days_since_install) AS last_age, arg_max(roas_percentage, days_since_install) AS last_roas
@@ -344,7 +344,7 @@ SELECT *, CASE WHEN spend > 0 THEN """ + _tenths("revenue_d7", "spend") + """ EN
 FROM agg
 """
 
-SPEND_WITHOUT_REVENUE_SQL = "WITH cohorts AS (" + ROAS_COHORTS_SQL + "), sp AS (" + STAGED_SPEND_SQL + \
+SPEND_WITHOUT_REVENUE_SQL = "WITH cohorts AS (SELECT * FROM fct_marketing_roas_cohort), sp AS (" + STAGED_SPEND_SQL + \
     "), inst AS (" + STAGED_INSTALLS_SQL + """)
 SELECT s.install_date, s.media_source, s.country, sum(s.spend) AS total_spend,
     (SELECT count(*) FROM inst i WHERE i.install_date = s.install_date AND i.media_source = s.media_source

@@ -5,10 +5,16 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import re
 from collections import Counter
 from decimal import Decimal
+from functools import lru_cache
 
 import duckdb
+import plain_facts
+import pyarrow as pa
+
+from arenalytics.operators.staging import STAGED_EVENTS_SQL, STAGED_INSTALLS_SQL, STAGED_SPEND_SQL
 
 RAW_TABLES = ("raw_events", "raw_installs_attribution_table", "raw_marketing_spend_table")
 
@@ -22,10 +28,29 @@ def sf_dir(name: str) -> str:
     return os.path.join(data_root(), name)
 
 
+@lru_cache(maxsize=4)
+def fact_tables(folder: str) -> dict[str, pa.Table]:
+    """The fact tables in plain Python, from rows staged by the reference SQL."""
+
+    def rows(sql: str) -> list[dict]:
+        columns, found = duckdb_rows(sql, folder)
+        return [dict(zip(columns, row, strict=True)) for row in found]
+
+    events, installs, spend = (rows(s) for s in (STAGED_EVENTS_SQL, STAGED_INSTALLS_SQL, STAGED_SPEND_SQL))
+    tables = {
+        "fct_games": plain_facts.games(events), "daily_player": plain_facts.player_days(events),
+        "fct_rooms": plain_facts.rooms(events), "fct_marketing_roas_cohort": plain_facts.cohorts(events, installs, spend),
+    }
+    return {name: pa.Table.from_pylist(table) for name, table in tables.items()}
+
+
 def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     for t in RAW_TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    if re.search(r"\b(fct_|daily_player\b)", sql):
+        for name, table in fact_tables(folder).items():
+            con.register(name, table)
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
