@@ -11,8 +11,8 @@ All words of all training texts are counted, and neither words nor n-grams have
 bound. Texts are coded in slices. Each slice lists its distinct n-grams as hashes, cut
 into ranges; what all slices list of one range is summed up in one task, which answers
 every slice with the counts of its own n-grams, in their order. An n-gram is sent once
-per slice, so frequent ones crowd no task. The answers are stored, and only a table of
-rounded counts, from which the weights are learned, goes to the driver.
+per slice, so frequent ones crowd no task. The answers are stored, and only sums of a
+bounded number, from which the weights are learned, go to the driver.
 
 Beside the model's score stands a smoothed unigram score over the same words.
 """
@@ -219,17 +219,6 @@ def mixed(counts: np.ndarray, weights: np.ndarray, even: float) -> np.ndarray:
     return p
 
 
-def learn_orders(counts: np.ndarray, kept_out: np.ndarray, even: float) -> np.ndarray:
-    """Weight of each order's own share (orders x buckets), learned from the lowest order upwards; see ``mixed``."""
-    weights = np.zeros((0, BUCKETS))
-    for own, context in counts.reshape(3, 2, counts.shape[1]):
-        estimates = np.stack([own / np.maximum(context, 1), mixed(counts, weights, even)])
-        trust = learn_weights(estimates, rounded(context), kept_out)[0]
-        trust[0] = 0  # a context that was never seen says nothing
-        weights = np.vstack([weights, trust])
-    return weights
-
-
 def _counts_of(slices: pa.Table, answers: pa.Table, column: str, tokens: int, bits: int) -> tuple[dict, np.ndarray, np.ndarray]:
     """A slice, the words of its texts, and the counts of its tokens and their contexts as ``mixed`` takes them."""
     (row,) = slices.to_pylist()
@@ -245,21 +234,34 @@ def _counts_of(slices: pa.Table, answers: pa.Table, column: str, tokens: int, bi
 
 
 def train(slices: DataFrame, answers: DataFrame, tokens: int, even: float, bits: int) -> np.ndarray:
-    """Weights of the orders, from the kept-out texts and the ``tokens`` of the texts for estimates."""
-
-    def summary(_: tuple, rows: pa.Table, found: pa.Table) -> pa.Table:
-        steps = rounded(_counts_of(rows, found, "seen", tokens, bits)[2][[0, 2, 3, 4, 5]])
-        cells, times = np.unique(np.ravel_multi_index(tuple(steps), (BUCKETS,) * 5), return_counts=True)
-        return pa.table({"cell": cells, "n": times})
+    """Weight of each order's own share (orders x buckets), learned from the lowest order upwards; see ``mixed``.
 
+    ``tokens`` is the length of the texts for estimates. Spark sums up the kept-out
+    tokens of an order by three rounded numbers: their count, that of their context
+    and what the lower orders make of them. So at most ``BUCKETS`` ** 3 / 2 sums,
+    16 MB, reach the driver, however large the corpus.
+    """
     of = F.col("role") == KEPT_OUT
-    table = slices.where(of).groupBy("slice").cogroup(answers.where(of).groupBy("slice")).applyInArrow(
-        summary, "cell bigint, n bigint"
-    ).groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    cells = np.stack(np.unravel_index(table.column("cell").to_numpy(), (BUCKETS,) * 5))
-    one, two, before, three, before_two = 2.0 ** (cells / STEPS) - 1
-    counts = np.stack([one, np.full(len(one), float(tokens)), np.minimum(two, before), before, np.minimum(three, before_two), before_two])
-    return learn_orders(counts, table.column("n").to_numpy(), even)
+    kept_out = slices.where(of).groupBy("slice").cogroup(answers.where(of).groupBy("slice"))
+    weights = np.zeros((0, BUCKETS))
+    for order in range(3):
+
+        def summary(_: tuple, rows: pa.Table, found: pa.Table) -> pa.Table:
+            counts = _counts_of(rows, found, "seen", tokens, bits)[2]
+            lower = np.minimum(np.rint(-np.log2(mixed(counts, weights, even)) * STEPS).astype(np.int64), BUCKETS - 1)
+            own, context = rounded(counts[2 * order : 2 * order + 2])
+            cells, times = np.unique(np.ravel_multi_index((own, context, lower), (BUCKETS,) * 3), return_counts=True)
+            return pa.table({"cell": cells, "n": times})
+
+        table = kept_out.applyInArrow(summary, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+        own, context, lower = np.unravel_index(table.column("cell").to_numpy(), (BUCKETS,) * 3)
+        shares = (2.0 ** (own / STEPS) - 1) / np.maximum(2.0 ** (context / STEPS) - 1, 1)
+        trust = learn_weights(np.stack([shares, 2.0 ** (-lower / STEPS)]), context, table.column("n").to_numpy())[0]
+        if order == 0:  # its context is always the whole corpus, which is larger once the kept-out texts are in
+            trust[:] = trust[rounded(np.array(tokens))] if tokens else 0
+        trust[0] = 0  # a context that was never seen says nothing
+        weights = np.vstack([weights, trust])
+    return weights
 
 
 def language_model_scores(documents: DataFrame) -> DataFrame:

@@ -91,6 +91,67 @@ def test_weights_recover_a_mixture():
     assert learn_weights(estimates, np.zeros(2, int), kept_out, 1)[:, 0] == pytest.approx([0.25, 0.75], abs=0.02)
 
 
+def plain_model(rows: list[tuple]) -> dict[int, float]:
+    """The model's score of every text from dictionaries of n-grams, learning weights token by token."""
+    step = lambda n: round(math.log2(n + 1) * 2)
+    unstep = lambda n: 2 ** (n / 2) - 1
+    texts = {i: [END, *SPACED.findall(lowered(t)), END] for i, t, *_ in rows}
+
+    def keys(words, at):
+        """The token at a place and its context, per order; a text begins behind an end."""
+        return [((words[max(0, at - n) : at + 1], at < n), (words[max(0, at - n) : at], at < n)) for n in range(3)]
+
+    def counted(of):
+        own, context = Counter(), Counter()
+        for i in of:
+            for at in range(1, len(texts[i])):
+                for n, (a, b) in enumerate(keys(texts[i], at)):
+                    own[n, str(a)] += 1
+                    context[n, str(b)] += 1
+        return lambda words, at: [(own[n, str(a)], context[n, str(b)]) for n, (a, b) in enumerate(keys(words, at))]
+
+    def mixed(found, weights):
+        p = even
+        for (own, context), w in zip(found, weights, strict=False):
+            trust = w(context)
+            p = trust * own / max(context, 1) + (1 - trust) * p
+        return p
+
+    training = [i for i in texts if fold(i)]
+    even = 1 / (len({w for i in training for w in texts[i]}) + 1)
+    seen = counted([i for i in training if fold(i) > 1])
+    events = [seen(texts[i], at) for i in training if fold(i) == 1 for at in range(1, len(texts[i]))]
+    weights = []
+    for order in range(3):
+        groups = {}
+        for found in events:
+            own, context = map(step, found[order])
+            share = unstep(own) / max(unstep(context), 1)
+            groups.setdefault(context, []).append((share, 2 ** (-round(-math.log2(mixed(found, weights)) * 2) / 2)))
+        learned = {}
+        for context, pairs in groups.items():
+            w = 0.5
+            for _ in range(40):
+                own = sum(w * a / (w * a + (1 - w) * b) for a, b in pairs)
+                w = (own + 0.01) / (len(pairs) + 0.02)
+            learned[context] = w
+        if order == 0:
+            weights.append(lambda _, w=next(iter(learned.values())): w)
+        else:
+            weights.append(lambda n, learned=learned: learned.get(step(n), 0.5) if n else 0)
+    final = counted(training)
+    return {i: sum(math.log10(mixed(final(t, at), weights)) for at in range(1, len(t))) for i, t in texts.items()}
+
+
+def test_scores_equal_a_plain_model(spark):
+    """Made-up texts of common and rare words, empty ones included."""
+    rng = random.Random(8)
+    rows = [(i, " ".join(f"w{int(rng.paretovariate(0.7)) % 300}" for _ in range(rng.randrange(40))), None, None, None) for i in range(300)]
+    expected = plain_model(rows)
+    got = {r.doc_id: r.score for r in language_model_scores(frame(spark, rows)).collect()}
+    assert got == pytest.approx(expected, rel=1e-6)
+
+
 def test_without_training_texts(spark):
     assert language_model_scores(frame(spark, [])).collect() == []
     rows = [(next(i for i in range(100) if fold(i) == 0), "one two", None, None, None)]
