@@ -45,3 +45,15 @@ def strings_at(data: np.ndarray, starts: np.ndarray) -> pa.LargeStringArray:
     return pa.LargeStringArray.from_buffers(
         len(starts) - 1, pa.py_buffer(starts.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))
     )
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """The numbers, compressed byte by byte: first all lowest bytes, at last all highest, which are mostly zero."""
+    data = numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    """The numbers that ``packed`` was given."""
+    data = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd")
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()

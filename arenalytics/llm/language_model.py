@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arenalytics.llm.arrow import strings_at, text_bytes, text_slices
+from arenalytics.llm.arrow import packed, strings_at, text_bytes, text_slices, unpacked
 from arenalytics.session import scratch_path
 
 FOLDS = 10  # fold 0 is only scored; fold 1 teaches the mixture weights
@@ -69,18 +69,6 @@ def split_words(text: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndar
     return coded.dictionary, coded.indices.to_numpy(), np.diff(np.searchsorted(at, offsets))
 
 
-def _packed(numbers: np.ndarray) -> bytes:
-    """The numbers, compressed byte by byte: first all lowest bytes, at last all highest, which are mostly zero."""
-    data = numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
-    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
-
-
-def _unpacked(data: bytes, kind: type) -> np.ndarray:
-    """The numbers that ``_packed`` was given."""
-    data = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd")
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
-
-
 def code_texts(documents: DataFrame) -> DataFrame:
     """Slices of texts with one purpose: ids, words per text, hashes of the distinct words and the code of each word."""
 
@@ -94,8 +82,8 @@ def code_texts(documents: DataFrame) -> DataFrame:
                     yield pa.RecordBatch.from_pylist([{
                         "slice": int.from_bytes(os.urandom(8), "little", signed=True), "role": role,
                         "n_tokens": len(codes) + len(sizes), "ids": rows.column("doc_id").to_pylist(),
-                        "sizes": _packed(sizes.astype(np.int64)), "words": np.array(hashes, np.uint64).tobytes(),
-                        "codes": _packed(codes.astype(np.uint32)),
+                        "sizes": packed(sizes.astype(np.int64)), "words": np.array(hashes, np.uint64).tobytes(),
+                        "codes": packed(codes.astype(np.uint32)),
                     }], schema)
 
     schema = pa.schema([
@@ -137,8 +125,8 @@ def hash_bits(tokens: int) -> int:
 
 def _ngrams_of(row: dict, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams of a slice as hashes of ``bits`` bits, and the words per text."""
-    sizes = _unpacked(row["sizes"], np.int64)
-    keys = ngrams(np.frombuffer(row["words"], np.uint64), _unpacked(row["codes"], np.uint32), sizes)
+    sizes = unpacked(row["sizes"], np.int64)
+    keys = ngrams(np.frombuffer(row["words"], np.uint64), unpacked(row["codes"], np.uint32), sizes)
     return keys >> np.uint64(66 - bits) << np.uint64(2) | keys & np.uint64(3), sizes
 
 
@@ -161,16 +149,16 @@ def count_ngrams(slices: DataFrame, ranges: int, bits: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     pa.array([i for i, _, _ in parts], pa.int32()), pa.array([row["slice"]] * len(parts), pa.int64()),
                     pa.array([row["role"]] * len(parts), pa.int32()),
-                    pa.array([_packed(np.diff(found[a:b], prepend=np.uint64(0))) for _, a, b in parts], pa.binary()),
-                    pa.array([_packed(times[a:b].astype(np.uint32)) for _, a, b in parts], pa.binary()),
+                    pa.array([packed(np.diff(found[a:b], prepend=np.uint64(0))) for _, a, b in parts], pa.binary()),
+                    pa.array([packed(times[a:b].astype(np.uint32)) for _, a, b in parts], pa.binary()),
                 ], names=["range", "slice", "role", "ngrams", "times"])
 
     def summed(table: pa.Table) -> pa.Table:
         roles = table.column("role").to_numpy()
-        lists = [np.cumsum(_unpacked(d.as_py(), np.uint64), dtype=np.uint64) for d in table.column("ngrams")]
+        lists = [np.cumsum(unpacked(d.as_py(), np.uint64), dtype=np.uint64) for d in table.column("ngrams")]
         ends = np.cumsum([len(x) for x in lists])
         found, place = np.unique(np.concatenate(lists), return_inverse=True)
-        times = np.concatenate([_unpacked(d.as_py(), np.uint32) for d in table.column("times")])
+        times = np.concatenate([unpacked(d.as_py(), np.uint32) for d in table.column("times")])
         role = np.repeat(roles, np.diff(ends, prepend=0))
         seen = np.bincount(place, times * (role == SEEN), len(found)).astype(np.int64)
         total = seen + np.bincount(place, times * (role == KEPT_OUT), len(found)).astype(np.int64)
@@ -179,8 +167,8 @@ def count_ngrams(slices: DataFrame, ranges: int, bits: int) -> DataFrame:
         n_words[0] = np.count_nonzero((found & np.uint64(3) == 1) & (total > 0))
         return pa.table({
             "slice": table.column("slice"), "role": table.column("role"), "range": table.column("range"), "n_words": n_words,
-            "total": pa.array([_packed(total[p]) for p in places], pa.binary()),
-            "seen": pa.array([_packed(seen[p]) if r == KEPT_OUT else None for p, r in zip(places, roles, strict=True)], pa.binary()),
+            "total": pa.array([packed(total[p]) for p in places], pa.binary()),
+            "seen": pa.array([packed(seen[p]) if r == KEPT_OUT else None for p, r in zip(places, roles, strict=True)], pa.binary()),
         })
 
     return slices.mapInArrow(listed, "range int, slice bigint, role int, ngrams binary, times binary").groupBy("range").applyInArrow(
@@ -225,7 +213,7 @@ def _counts_of(slices: pa.Table, answers: pa.Table, column: str, tokens: int, bi
     keys, sizes = _ngrams_of(row, bits)
     _, place = np.unique(keys, return_inverse=True)
     answers = answers.sort_by("range")
-    counts = np.concatenate([_unpacked(d.as_py(), np.int64) for d in answers.column(column)])
+    counts = np.concatenate([unpacked(d.as_py(), np.int64) for d in answers.column(column)])
     one, two, three = counts[place.reshape(keys.shape)]
     texts = one[-1]  # every text has one end, and one start
     before, before_two = np.append(texts, one[:-1]), _contexts(two, sizes)

@@ -1,29 +1,35 @@
 """Token counts of whole texts without writing out token ids.
 
 A text's count is the sum over its pre-tokens of how many pieces each has. The
-tokenizer therefore sees every distinct pre-token of a slice of texts once; the
-counts are joined to the pre-tokens of each document and summed. Slices are
-joined where they lie: spreading per-document pre-token frequencies over the
-cluster would move more bytes than the texts hold.
+tokenizer sees every distinct pre-token of the corpus once; its count is joined to
+the pre-token frequencies of the documents and summed up.
+
+A row for each word of each document would be larger than the texts. So documents are
+taken in slices: a slice lists its distinct pre-tokens, and holds the frequencies of
+all its documents as packed numbers that point into this list. The join then sees each
+pre-token once per slice, and no frequent one crowds a task.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from arenalytics.llm.arrow import text_slices
+from arenalytics.llm.arrow import packed, text_slices, unpacked
 from arenalytics.llm.pieces import SPACE, pre_tokens, processor
+from arenalytics.session import scratch_path
 
 CONTEXT_LIMIT = 4096
-SCHEMA = "doc_id bigint, n_bytes bigint, n_tokens bigint, over_limit boolean"
+SLICE = 16 << 20
 
 
-def pieces_per_word(model: bytes, words: pa.LargeStringArray) -> np.ndarray:
+def pieces_per_word(model: bytes, words: list[str]) -> np.ndarray:
     """How many pieces the library gives each pre-token.
 
     The library puts a space in front of what it encodes, so a pre-token goes in
@@ -31,31 +37,83 @@ def pieces_per_word(model: bytes, words: pa.LargeStringArray) -> np.ndarray:
     """
     library = processor(model)
     alone = 1 if not library.is_unknown(library.piece_to_id(SPACE)) else len(SPACE.encode())
-    counts = [len(ids) for ids in library.encode([w[1:] for w in words.to_pylist()], num_threads=1)]
+    counts = [len(ids) for ids in library.encode([w[1:] for w in words], num_threads=1)]
     return np.where(np.array(counts, np.int64) == 0, alone, counts)
 
 
 def tokens_per_text(model: bytes, text: pa.LargeStringArray) -> np.ndarray:
-    """Tokens of each text: the summed pieces of its pre-tokens."""
+    """Tokens of a few texts, where no corpus is at hand to share counts with."""
     words, codes, starts = pre_tokens(text)
-    total = np.append(0, np.cumsum(pieces_per_word(model, words)[codes])).astype(np.int64)
+    total = np.append(0, np.cumsum(pieces_per_word(model, words.to_pylist())[codes])).astype(np.int64)
     return np.diff(total[starts])
 
 
-def _counted(model: bytes, limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in text_slices(batches):
-        text = rows.column("text")
-        n_tokens = tokens_per_text(model, text)
-        yield pa.RecordBatch.from_arrays(
-            [rows.column("doc_id"), pc.binary_length(text).cast(pa.int64()), pa.array(n_tokens), pa.array(n_tokens > limit)],
-            names=["doc_id", "n_bytes", "n_tokens", "over_limit"],
-        )
+def word_frequencies(documents: DataFrame) -> DataFrame:
+    """Slices of documents: their ids and bytes, the distinct pre-tokens, and how often each document has which.
+
+    ``distinct`` is the number of distinct pre-tokens of each document; for these,
+    one document after the other, ``places`` points into ``words`` and ``times`` counts.
+    """
+
+    def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_slices(batches, limit=SLICE):
+            text = rows.column("text")
+            words, codes, starts = pre_tokens(text)
+            owner = np.repeat(np.arange(len(text)), np.diff(starts))
+            pairs, times = np.unique(owner * max(len(words), 1) + codes, return_counts=True)
+            owner, places = np.divmod(pairs, max(len(words), 1))
+            yield pa.RecordBatch.from_arrays([
+                pa.array([int.from_bytes(os.urandom(8), "little", signed=True)]), pa.array([rows.column("doc_id").to_pylist()], ids),
+                pa.array([packed(pc.binary_length(text).to_numpy(zero_copy_only=False))], pa.binary()),
+                pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words.cast(pa.string())),
+                pa.array([packed(np.bincount(owner, minlength=len(text)))], pa.binary()),
+                pa.array([packed(places.astype(np.uint32))], pa.binary()), pa.array([packed(times.astype(np.uint32))], pa.binary()),
+            ], names=["slice", "ids", "n_bytes", "words", "distinct", "places", "times"])
+
+    ids = pa.list_(pa.int64())
+    return documents.select("doc_id", "text").mapInArrow(
+        sliced,
+        "slice bigint, ids array<bigint>, n_bytes binary, words array<string>, distinct binary, places binary, times binary",
+    )
+
+
+def count_words(words: DataFrame, model: bytes) -> DataFrame:
+    """``word`` and ``pieces``, its number of pieces, for every distinct ``word``."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            pieces = pieces_per_word(model, rows.column("word").to_pylist())
+            yield pa.RecordBatch.from_arrays([rows.column("word"), pa.array(pieces, pa.int64())], names=["word", "pieces"])
+
+    return words.select("word").distinct().mapInArrow(counted, "word string, pieces bigint")
+
+
+def _summed(rows: pa.Table, found: pa.Table) -> pa.Table:
+    """Tokens of each document of a slice, from the pieces of the slice's pre-tokens."""
+    (row,) = rows.to_pylist()
+    pieces = np.zeros(found.num_rows, np.int64)
+    pieces[found.column("place").to_numpy()] = found.column("pieces").to_numpy()
+    tokens = pieces[unpacked(row["places"], np.uint32)] * unpacked(row["times"], np.uint32)
+    ends = np.append(0, np.cumsum(unpacked(row["distinct"], np.int64)))
+    n_tokens = np.diff(np.append(0, np.cumsum(tokens))[ends])
+    return pa.table({
+        "doc_id": pa.array(row["ids"], pa.int64()), "n_bytes": unpacked(row["n_bytes"], np.int64), "n_tokens": n_tokens,
+    })
 
 
 def token_counts(documents: DataFrame, model: bytes, limit: int = CONTEXT_LIMIT) -> DataFrame:
-    """UTF-8 bytes and tokens of every document, and whether it exceeds ``limit`` tokens.
+    """``doc_id``, ``n_bytes`` (UTF-8), ``n_tokens`` and ``over_limit``, whether these are more than ``limit``.
 
-    One row comes back per input row; a NULL text counts as empty. Columns other
-    than ``doc_id`` and ``text`` are not read.
+    ``model`` is the content of a SentencePiece file. One row comes back per input
+    row; a NULL or empty text has no tokens. Columns other than ``doc_id`` and
+    ``text`` are not read.
     """
-    return documents.select("doc_id", "text").mapInArrow(lambda batches: _counted(model, limit, batches), SCHEMA)
+    spark = documents.sparkSession
+    path = scratch_path(spark, "word-frequencies")
+    word_frequencies(documents).write.parquet(path)
+    words = spark.read.parquet(path).select("slice", F.posexplode("words").alias("place", "word"))
+    pieces = words.join(count_words(words, model), "word").select("slice", "place", "pieces")
+    counted = spark.read.parquet(path).drop("words").groupBy("slice").cogroup(pieces.groupBy("slice")).applyInArrow(
+        _summed, "doc_id bigint, n_bytes bigint, n_tokens bigint"
+    )
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
