@@ -36,17 +36,77 @@ NOTICES = {
     "creative commons attribution": "cc-by",
     "cc by sa": "cc-by-sa",
     "cc by 4 0": "cc-by",
+    "cc by nd": "cc-by-nd",
+    "cc by nc sa": "cc-by-nc-sa",
+    "cc by nc nd": "cc-by-nc-nd",
+    "attribution noncommercial": "cc-by-nc",
+    "attribution sharealike": "cc-by-sa",
+    "attribution noderivatives": "cc-by-nd",
+    "cc0 1 0 universal": "cc0",
+    "permission is hereby granted free of charge to any person obtaining a copy": "mit",
+    "redistribution and use in source and binary forms": "bsd",
+    "apache software license": "apache",
+    "boost software license": "bsl",
+    "isc license": "isc",
+    "zlib license": "zlib",
+    "artistic license": "artistic",
+    "eclipse public license": "epl",
+    "common development and distribution license": "cddl",
+    "european union public licence": "eupl",
+    "gnu free documentation license": "gfdl",
+    "sil open font license": "ofl",
+    "open database license": "odbl",
+    "server side public license": "sspl",
+    "business source license": "busl",
     "public domain": "public-domain",
     "all rights reserved": "all-rights-reserved",
 }
 TAG = "spdx license identifier"
 TAGGED = re.compile(r"spdx-license-identifier:[ \t]*([^\r\n]*)", re.ASCII | re.IGNORECASE)
 
+# Public licence identifiers in lower case: those with versions, and the others.
+VERSIONS = {
+    "afl": "1.1 1.2 2.0 2.1 3.0", "agpl": "1.0 3.0", "apache": "1.0 1.1 2.0", "apsl": "1.0 1.1 1.2 2.0",
+    "artistic": "1.0 2.0", "blueoak": "1.0.0", "bsl": "1.0", "busl": "1.1", "cc-by": "1.0 2.0 2.5 3.0 4.0",
+    "cc-by-nc": "1.0 2.0 2.5 3.0 4.0", "cc-by-nc-nd": "1.0 2.0 2.5 3.0 4.0", "cc-by-nc-sa": "1.0 2.0 2.5 3.0 4.0",
+    "cc-by-nd": "1.0 2.0 2.5 3.0 4.0", "cc-by-sa": "1.0 2.0 2.5 3.0 4.0", "cc0": "1.0", "cddl": "1.0 1.1",
+    "cdla-permissive": "1.0 2.0", "cdla-sharing": "1.0", "cecill": "1.0 1.1 2.0 2.1", "cpal": "1.0", "cpl": "1.0",
+    "ecl": "1.0 2.0", "efl": "1.0 2.0", "elastic": "2.0", "epl": "1.0 2.0", "eupl": "1.0 1.1 1.2", "gfdl": "1.1 1.2 1.3",
+    "gpl": "1.0 2.0 3.0", "ipl": "1.0", "lgpl": "2.0 2.1 3.0", "lppl": "1.0 1.1 1.2 1.3a 1.3c", "mpl": "1.0 1.1 2.0",
+    "mulanpsl": "1.0 2.0", "npl": "1.0 1.1", "odbl": "1.0", "odc-by": "1.0", "ofl": "1.0 1.1", "osl": "1.0 1.1 2.0 2.1 3.0",
+    "pddl": "1.0", "php": "3.0 3.01", "psf": "2.0", "python": "2.0 2.0.1", "qpl": "1.0", "rpl": "1.1 1.5", "sspl": "1.0",
+    "unicode": "3.0", "upl": "1.0", "zpl": "1.1 2.0 2.1",
+}
+WITHOUT_VERSION = (
+    "0bsd beerware bsd-1-clause bsd-2-clause bsd-2-clause-patent bsd-2-clause-views bsd-3-clause bsd-3-clause-attribution "
+    "bsd-3-clause-clear bsd-3-clause-lbnl bsd-3-clause-modification bsd-4-clause bsd-4-clause-uc bsd-source-code curl ftl "
+    "hpnd icu ijg imagemagick info-zip intel isc json libpng libpng-2.0 libtiff mit mit-0 mit-cmu mit-feh "
+    "mit-modern-variant ms-pl ms-rl ncsa ntp openssl postgresql ruby sendmail sleepycat ssh-openssh tcl "
+    "unicode-dfs-2015 unicode-dfs-2016 unlicense vim w3c wtfpl x11 xnet zlib"
+)
+GNU = ("agpl", "gfdl", "gpl", "lgpl")
+IDENTIFIERS = frozenset(WITHOUT_VERSION.split()) | {
+    f"{name}-{version}{ending}"
+    for name, versions in VERSIONS.items()
+    for version in versions.split()
+    for ending in (("", "-only", "-or-later") if name in GNU else ("",))
+}
+OWN_LICENCE = re.compile(r"(documentref-[a-z0-9.-]+:)?licenseref-[a-z0-9.-]+")
+KNOWN_EXCEPTION = re.compile(r"[a-z0-9.-]+-exception(-[a-z0-9.]+)*|linux-syscall-note")
+
 # How freely a text under each licence family can be used, from 0 (not at all) to 1.
 FREEDOM = {
-    "mit": 1.0, "apache": 1.0, "bsd": 1.0, "isc": 1.0, "cc0": 1.0, "unlicense": 1.0, "public-domain": 1.0,
-    "cc-by": 0.9, "mpl": 0.6, "lgpl": 0.6, "cc-by-sa": 0.5, "gpl": 0.3, "agpl": 0.2, "cc-by-nc": 0.2,
-    "all-rights-reserved": 0.0,
+    "mit": 1.0, "apache": 1.0, "bsd": 1.0, "0bsd": 1.0, "isc": 1.0, "cc0": 1.0, "unlicense": 1.0, "public-domain": 1.0,
+    "zlib": 1.0, "bsl": 1.0, "blueoak": 1.0, "ncsa": 1.0, "postgresql": 1.0, "x11": 1.0, "wtfpl": 1.0, "pddl": 1.0,
+    "cdla-permissive": 1.0, "upl": 1.0, "psf": 1.0, "python": 1.0, "curl": 1.0, "libpng": 1.0, "unicode": 1.0, "hpnd": 1.0,
+    "cc-by": 0.9, "odc-by": 0.9, "ofl": 0.8, "artistic": 0.8, "afl": 0.9, "ecl": 0.9, "ms-pl": 0.8, "mulanpsl": 0.9,
+    "mpl": 0.6, "lgpl": 0.6, "epl": 0.6, "cddl": 0.6, "cpl": 0.6, "eupl": 0.5, "ms-rl": 0.5, "osl": 0.4, "cecill": 0.4,
+    "cc-by-sa": 0.5, "odbl": 0.5, "gfdl": 0.4, "cdla-sharing": 0.5, "gpl": 0.3, "agpl": 0.2, "cc-by-nc": 0.2,
+    "efl": 1.0, "zpl": 1.0, "php": 0.9, "lppl": 0.7, "apsl": 0.6, "ipl": 0.6, "npl": 0.6, "cpal": 0.5, "qpl": 0.4,
+    "sleepycat": 0.3, "rpl": 0.2, "beerware": 0.9, "ftl": 0.9, "icu": 0.9, "ijg": 0.9, "imagemagick": 0.9, "info-zip": 0.9,
+    "intel": 0.9, "json": 0.9, "libtiff": 0.9, "ntp": 0.9, "openssl": 0.9, "ruby": 0.9, "sendmail": 0.5, "ssh-openssh": 0.9,
+    "tcl": 0.9, "vim": 0.9, "w3c": 0.9, "xnet": 0.9,
+    "cc-by-nd": 0.1, "cc-by-nc-nd": 0.1, "sspl": 0.1, "busl": 0.1, "elastic": 0.1, "all-rights-reserved": 0.0,
 }
 EXCEPTION = 0.6  # an exception frees a licence at least this far
 STRENGTH = {"or": 1, "and": 2, "with": 3}
@@ -65,12 +125,20 @@ def freedom(licence: str) -> float:
     return FREEDOM[max(known, key=len)] if known else 0.0
 
 
+def is_identifier(name: str, exception: bool = False) -> bool:
+    """Whether a lower-case name is a public or self-defined licence identifier, or that of an exception."""
+    if exception:
+        return bool(KNOWN_EXCEPTION.fullmatch(name))
+    return name.removesuffix("+") in IDENTIFIERS or bool(OWN_LICENCE.fullmatch(name))
+
+
 def evaluate_expression(text: str) -> tuple[float, list[str]]:
     """Freedom and licence names of an expression of names, AND, OR, WITH and parentheses.
 
     OR leaves the choice of the freer side, AND binds to the stricter one, and
-    WITH adds an exception. Reading stops at what no longer fits the grammar;
-    an expression without any name gives 0 and no names.
+    WITH adds an exception. Reading stops at what no longer fits the grammar or
+    is no licence identifier, such as prose on the same line, and an operator in
+    front of it is left out; an expression without any name gives 0 and no names.
     """
     values: list[float] = []
     waiting: list[str] = []
@@ -84,14 +152,15 @@ def evaluate_expression(text: str) -> tuple[float, list[str]]:
             values.append(max(left, right) if operator == "or" else min(left, right))
 
     name_next = True
-    for token in re.findall(r"[()]|[\w.+-]+", text.lower()):
+    for token in re.findall(r"[()]|[^\s()]+", text.lower()):
+        token = token.rstrip(".,;*/")  # the end of a sentence or of a comment
         if name_next:
             if token == "(":
                 waiting.append(token)
-            elif token in STRENGTH or token == ")":
+            elif not is_identifier(token, exception := bool(waiting) and waiting[-1] == "with"):
                 break
             else:
-                if not (waiting and waiting[-1] == "with"):
+                if not exception:
                     names.append(token)
                 values.append(freedom(token))
                 name_next = False

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from brute_force import CLASHING, corpus, frame, phrase_places
 
-from arenalytics.llm.licences import BASE_PHRASES, evaluate_expression, licence_scan
+from arenalytics.llm.licences import BASE_PHRASES, IDENTIFIERS, evaluate_expression, freedom, licence_scan, scan_text
 
 # Made-up notices.
 NOTICES = (
@@ -39,11 +39,27 @@ def test_base_phrases_equal_plain_search(spark):
     ("((MIT OR (", 1.0, ["mit"]),
     ("MIT WITH", 1.0, ["mit"]),
     ("", 0.0, []), ("AND MIT", 0.0, []), (")", 0.0, []), ("((", 0.0, []),
-    ("Unheard-1.0", 0.0, ["unheard-1.0"]),
+    ("MIT and the rest of this page", 1.0, ["mit"]),
+    ("MIT OR (see below)", 1.0, ["mit"]),
+    ("GPL-2.0-only WITH pleasure", 0.3, ["gpl-2.0-only"]),
+    ("GPL-2.0+ */", 0.3, ["gpl-2.0+"]),
+    ("LicenseRef-Own-1.0", 0.0, ["licenseref-own-1.0"]),
+    ("see the file", 0.0, []), ("Unheard-1.0", 0.0, []), ("GPL-9.0", 0.0, []),
 ])
 def test_expressions(text, score, names):
     assert evaluate_expression(text) == (score, names)
 
 
+def test_every_identifier_has_a_freedom():
+    assert [name for name in IDENTIFIERS if not freedom(name)] == []
+
+
+def test_prose_after_a_tag_gives_no_label():
+    """Made-up notices."""
+    assert scan_text("SPDX-License-Identifier: MIT and the rest of this page")[5:] == ("mit", 1.0)
+    assert scan_text("SPDX-License-Identifier: is written above")[5:] == ("", 0.0)
+    assert scan_text("Permission is hereby granted, free of charge, to any person obtaining a copy")[4:] == ("", "mit", 1.0)
+
+
 def test_empty_table(spark):
     assert licence_scan(frame(spark, [])).collect() == []
