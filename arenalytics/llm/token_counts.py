@@ -4,10 +4,12 @@ A text's count is the sum over its pre-tokens of how many pieces each has. The
 tokenizer sees every distinct pre-token of the corpus once; its count is joined to
 the pre-token frequencies of the documents and summed up.
 
-A row for each word of each document would be larger than the texts. So documents are
+Rows for the words of each document would be larger than the texts. So documents are
 taken in slices: a slice lists its distinct pre-tokens, and holds the frequencies of
-all its documents as packed numbers that point into this list. The join then sees each
-pre-token once per slice, and no frequent one crowds a task.
+all its documents as packed numbers that point into this list. The lists are cut into
+ranges by hash. One task takes what all slices list of one range, counts each
+pre-token once and answers every slice in its order. A pre-token is sent once per
+slice, so frequent ones crowd no task.
 """
 
 from __future__ import annotations
@@ -18,15 +20,18 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arenalytics.llm.arrow import packed, text_slices, unpacked
+from arenalytics.llm.arrow import packed, strings_at, text_bytes, text_slices, unpacked
 from arenalytics.llm.pieces import SPACE, pre_tokens, processor
 from arenalytics.session import scratch_path
 
 CONTEXT_LIMIT = 4096
 SLICE = 16 << 20
+RANGES = 64  # at least; more for large corpora
+RANGE_BYTES = 4 << 20  # packed pre-tokens for each range
 
 
 def pieces_per_word(model: bytes, words: list[str]) -> np.ndarray:
@@ -51,53 +56,81 @@ def tokens_per_text(model: bytes, text: pa.LargeStringArray) -> np.ndarray:
 def word_frequencies(documents: DataFrame) -> DataFrame:
     """Slices of documents: their ids and bytes, the distinct pre-tokens, and how often each document has which.
 
-    ``distinct`` is the number of distinct pre-tokens of each document; for these,
-    one document after the other, ``places`` points into ``words`` and ``times`` counts.
+    The pre-tokens stand in the order of their hashes, as ``letters`` and ``lengths``.
+    A pair of a document and a pre-token is the number document * pre-tokens +
+    pre-token; ``pairs`` holds the steps from each to the next, and ``times`` its count.
     """
 
     def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches, limit=SLICE):
             text = rows.column("text")
             words, codes, starts = pre_tokens(text)
+            order = np.argsort(hashes_of(words))
+            place = np.empty(len(order), np.int64)
+            place[order] = np.arange(len(order))
+            letters, offsets = text_bytes(words.take(pa.array(order)))
             owner = np.repeat(np.arange(len(text)), np.diff(starts))
-            pairs, times = np.unique(owner * max(len(words), 1) + codes, return_counts=True)
-            owner, places = np.divmod(pairs, max(len(words), 1))
-            yield pa.RecordBatch.from_arrays([
-                pa.array([int.from_bytes(os.urandom(8), "little", signed=True)]), pa.array([rows.column("doc_id").to_pylist()], ids),
-                pa.array([packed(pc.binary_length(text).to_numpy(zero_copy_only=False))], pa.binary()),
-                pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words.cast(pa.string())),
-                pa.array([packed(np.bincount(owner, minlength=len(text)))], pa.binary()),
-                pa.array([packed(places.astype(np.uint32))], pa.binary()), pa.array([packed(times.astype(np.uint32))], pa.binary()),
-            ], names=["slice", "ids", "n_bytes", "words", "distinct", "places", "times"])
-
-    ids = pa.list_(pa.int64())
+            pairs, times = np.unique(owner * len(words) + place[codes], return_counts=True)
+            yield pa.RecordBatch.from_pylist([{
+                "slice": int.from_bytes(os.urandom(8), "little", signed=True), "ids": rows.column("doc_id").to_pylist(),
+                "n_bytes": packed(pc.binary_length(text).to_numpy(zero_copy_only=False)),
+                "letters": packed(letters), "lengths": packed(np.diff(offsets)),
+                "pairs": packed(np.diff(pairs, prepend=0)), "times": packed(times.astype(np.uint32)),
+            }], schema)
+
+    packs = ["n_bytes", "letters", "lengths", "pairs", "times"]
+    schema = pa.schema([("slice", pa.int64()), ("ids", pa.list_(pa.int64())), *((name, pa.binary()) for name in packs)])
     return documents.select("doc_id", "text").mapInArrow(
-        sliced,
-        "slice bigint, ids array<bigint>, n_bytes binary, words array<string>, distinct binary, places binary, times binary",
+        sliced, "slice bigint, ids array<bigint>, " + ", ".join(f"{name} binary" for name in packs)
     )
 
 
-def count_words(words: DataFrame, model: bytes) -> DataFrame:
-    """``word`` and ``pieces``, its number of pieces, for every distinct ``word``."""
+def hashes_of(words: pa.LargeStringArray) -> np.ndarray:
+    return np.array([xxhash.xxh64_intdigest(w) for w in words.cast(pa.large_binary()).to_pylist()], np.uint64)
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            pieces = pieces_per_word(model, rows.column("word").to_pylist())
-            yield pa.RecordBatch.from_arrays([rows.column("word"), pa.array(pieces, pa.int64())], names=["word", "pieces"])
 
-    return words.select("word").distinct().mapInArrow(counted, "word string, pieces bigint")
+def _words(letters: bytes, lengths: bytes) -> pa.LargeStringArray:
+    return strings_at(unpacked(letters, np.uint8), np.append(0, np.cumsum(unpacked(lengths, np.int64))))
+
+
+def count_words(slices: DataFrame, model: bytes, ranges: int) -> DataFrame:
+    """For every slice and range, the ``pieces`` of its pre-tokens in their order; each distinct pre-token is counted once."""
+    edges = np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64)
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                words = _words(row["letters"], row["lengths"])
+                cuts = [0, *np.searchsorted(hashes_of(words), edges).tolist(), len(words)]
+                parts = [(i, *text_bytes(words[a:b])) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([i for i, _, _ in parts], pa.int32()), pa.array([row["slice"]] * len(parts), pa.int64()),
+                    pa.array([packed(letters) for _, letters, _ in parts], pa.binary()),
+                    pa.array([packed(np.diff(offsets)) for _, _, offsets in parts], pa.binary()),
+                ], names=["range", "slice", "letters", "lengths"])
+
+    def counted(table: pa.Table) -> pa.Table:
+        lists = [_words(*row.values()) for row in table.select(["letters", "lengths"]).to_pylist()]
+        coded = pa.concat_arrays(lists).dictionary_encode()
+        pieces = pieces_per_word(model, coded.dictionary.to_pylist())[coded.indices.to_numpy()].astype(np.uint32)
+        answers = np.split(pieces, np.cumsum([len(words) for words in lists])[:-1])
+        return table.select(["slice", "range"]).append_column("pieces", pa.array(map(packed, answers), pa.binary()))
+
+    return slices.select("slice", "letters", "lengths").mapInArrow(
+        listed, "range int, slice bigint, letters binary, lengths binary"
+    ).groupBy("range").applyInArrow(counted, "slice bigint, range int, pieces binary")
 
 
 def _summed(rows: pa.Table, found: pa.Table) -> pa.Table:
     """Tokens of each document of a slice, from the pieces of the slice's pre-tokens."""
     (row,) = rows.to_pylist()
-    pieces = np.zeros(found.num_rows, np.int64)
-    pieces[found.column("place").to_numpy()] = found.column("pieces").to_numpy()
-    tokens = pieces[unpacked(row["places"], np.uint32)] * unpacked(row["times"], np.uint32)
-    ends = np.append(0, np.cumsum(unpacked(row["distinct"], np.int64)))
-    n_tokens = np.diff(np.append(0, np.cumsum(tokens))[ends])
+    answers = found.sort_by("range").column("pieces").to_pylist()
+    pieces = np.concatenate([np.empty(0, np.int64), *(unpacked(a, np.uint32) for a in answers)])
+    owner, place = np.divmod(np.cumsum(unpacked(row["pairs"], np.int64)), max(len(pieces), 1))
+    tokens = np.bincount(owner, pieces[place] * unpacked(row["times"], np.uint32), len(row["ids"]))
     return pa.table({
-        "doc_id": pa.array(row["ids"], pa.int64()), "n_bytes": unpacked(row["n_bytes"], np.int64), "n_tokens": n_tokens,
+        "doc_id": pa.array(row["ids"], pa.int64()), "n_bytes": unpacked(row["n_bytes"], np.int64),
+        "n_tokens": tokens.astype(np.int64),
     })
 
 
@@ -111,9 +144,10 @@ def token_counts(documents: DataFrame, model: bytes, limit: int = CONTEXT_LIMIT)
     spark = documents.sparkSession
     path = scratch_path(spark, "word-frequencies")
     word_frequencies(documents).write.parquet(path)
-    words = spark.read.parquet(path).select("slice", F.posexplode("words").alias("place", "word"))
-    pieces = words.join(count_words(words, model), "word").select("slice", "place", "pieces")
-    counted = spark.read.parquet(path).drop("words").groupBy("slice").cogroup(pieces.groupBy("slice")).applyInArrow(
+    slices = spark.read.parquet(path)
+    listed = slices.agg(F.sum(F.octet_length("letters"))).first()[0] or 0
+    pieces = count_words(slices, model, max(RANGES, listed // RANGE_BYTES))
+    counted = spark.read.parquet(path).drop("letters", "lengths").groupBy("slice").cogroup(pieces.groupBy("slice")).applyInArrow(
         _summed, "doc_id bigint, n_bytes bigint, n_tokens bigint"
     )
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
