@@ -223,6 +223,43 @@ def repeated_opponents(staged: DataFrame, min_rooms: int = 5) -> DataFrame:
     )
 
 
+def quit_after_game(staged: DataFrame, days: int = 14) -> DataFrame:
+    """How often players stop playing after a game, by tournament and final place.
+
+    A player quits after a game when no other game of theirs starts at the same
+    time or within ``days`` days. Games too recent to tell only show that a player
+    came back. Each game looks for the next one on its own day, then at the first
+    of the player's next active day, so no task sorts all games of a busy player.
+    """
+    span = days * 24 * MICROS_PER_HOUR
+    games = (
+        staged.where(F.col("player_id").isNotNull() & F.col("room_id").isNotNull())
+        .groupBy("player_id", "room_id")
+        .agg(
+            F.max(F.when(is_event(JOIN), F.col("tournament_id"))).alias("tournament_id"),
+            F.min(F.when(is_event(CLOSE), F.col("position"))).alias("position"),
+            F.min(F.when(is_event(JOIN), F.col("timestamp_utc"))).alias("started"),
+        )
+        .where(F.col("started").isNotNull())
+        .withColumn("day", F.to_date("started"))
+    )
+    same_day = Window.partitionBy("player_id", "day").orderBy("started")
+    next_day = games.groupBy("player_id", "day").agg(F.min("started").alias("first")).select(
+        "player_id", "day", F.lead("first").over(Window.partitionBy("player_id").orderBy("day")).alias("next_day_start")
+    )
+    rows = games.withColumn("next", F.lead("started").over(same_day)).withColumn("previous", F.lag("started").over(same_day))
+    gap = micros_between(F.col("started"), F.coalesce("next", "next_day_start"))
+    came_back = F.coalesce(gap <= span, F.lit(False)) | F.coalesce(F.col("previous") == F.col("started"), F.lit(False))
+    latest = games.agg(F.max("started")).scalar()
+    return (
+        rows.join(next_day, ["player_id", "day"])
+        .where(micros_between(F.col("started"), latest) >= span)
+        .groupBy("tournament_id", "position")
+        .agg(F.count(F.lit(1)).alias("games"), F.count(F.when(~came_back, 1)).alias("quits"))
+        .withColumn("quit_rate", F.col("quits") / F.col("games"))
+    )
+
+
 def claim_latency(staged: DataFrame) -> DataFrame:
     """Seconds from a seat's latest close to its earliest claim, summarised per tournament.
 
@@ -533,6 +570,24 @@ JOIN joined ja ON ja.player_id = a.player_id JOIN joined jb ON jb.player_id = b.
 GROUP BY a.player_id, b.player_id HAVING count(*) >= 5
 """
 
+QUIT_AFTER_GAME_SQL = STAGED_TABLES_SQL + """,
+games AS (
+    SELECT player_id, room_id, max(tournament_id) FILTER (WHERE event_name = 'tournamentJoined') AS tournament_id,
+        min("position") FILTER (WHERE event_name = 'tournamentRoomClosed') AS "position",
+        min(timestamp_utc) FILTER (WHERE event_name = 'tournamentJoined') AS started
+    FROM stg_events WHERE player_id IS NOT NULL AND room_id IS NOT NULL GROUP BY player_id, room_id
+),
+marked AS (
+    SELECT *, count(*) OVER (PARTITION BY player_id ORDER BY started
+                             RANGE BETWEEN CURRENT ROW AND INTERVAL 336 HOURS FOLLOWING) AS near
+    FROM games WHERE started IS NOT NULL
+)
+SELECT tournament_id, "position", count(*) AS games, count(*) FILTER (WHERE near = 1) AS quits,
+    count(*) FILTER (WHERE near = 1) / count(*) AS quit_rate
+FROM marked WHERE started <= (SELECT max(started) FROM marked) - INTERVAL 336 HOURS
+GROUP BY tournament_id, "position"
+"""
+
 CLAIM_LATENCY_SQL = STAGED_TABLES_SQL + """,
 seats AS (
     SELECT player_id, room_id, max(tournament_id) AS tournament_id,

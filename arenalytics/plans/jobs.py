@@ -219,6 +219,11 @@ def repeated_opponents(spark: SparkSession, source_dir: str, min_rooms: int = 5)
     return GP.repeated_opponents(staged_events(spark, source_dir), min_rooms)
 
 
+def quit_after_game(spark: SparkSession, source_dir: str, days: int = 14) -> DataFrame:
+    """How often players stop playing after a game, by tournament and final place."""
+    return GP.quit_after_game(staged_events(spark, source_dir), days)
+
+
 def claim_latency(spark: SparkSession, source_dir: str) -> DataFrame:
     """Close-to-claim latency per tournament."""
     return GP.claim_latency(staged_events(spark, source_dir))
