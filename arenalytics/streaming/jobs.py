@@ -4,17 +4,20 @@ Rows are read with ``readStream`` in arrival order (file by file) and
 processed in micro-batches of any size. Progress is kept in a checkpoint
 folder, so a stopped job restarts where it left off.
 
-Keyed outputs (player days, rooms, hourly revenue, error windows, daily
-KPIs) use one pattern:
-
-1. each micro-batch is reduced to *partials*, a first aggregation level
-   whose columns merge by sum / min / max, written to
-   ``<out>/_partials/batch_id=<n>`` (overwritten if the batch is replayed,
-   so a restart never counts a batch twice);
-2. the keys the batch touched are recomputed from all partials seen so far
-   and upserted into the output table, rewriting only the partitions they
-   live in, through the restart-safe partition swap of
-   :class:`~arenalytics.sources.warehouse.Warehouse`.
+Error windows need two counts each, which Spark's own streaming aggregation
+keeps; windows that changed are written over in the output table. The other
+outputs count distinct players or rooms, so they have two levels:
+
+1. each micro-batch is reduced to *partials*, a first aggregation level whose
+   columns merge by sum / min / max, and merged into ``<out>/_partials``, which
+   holds one row per first-level key however many batches have passed;
+2. the output partitions that the batch touched are computed again from those
+   partials.
+
+Both tables are rewritten by partition through the restart-safe swap of
+:class:`~arenalytics.sources.warehouse.Warehouse`, so a replayed batch counts
+once. Replaced partitions are kept under ``<out>/_replaced`` and may be removed
+by the storage's own retention rule.
 
 Late rows of any age therefore update their key, and the final table equals
 the batch job over the whole input whatever the batch boundaries.
@@ -23,25 +26,27 @@ the batch job over the whole input whatever the batch boundaries.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from arenalytics import schemas as S
 from arenalytics.functions.events import APP_ERROR, PURCHASE, is_event
 from arenalytics.functions.measures import (
     MICROS_PER_HOUR, MICROS_PER_MINUTE, bucket_start, epoch_micros, utc_wall_clock,
 )
-from arenalytics.operators.player_days import player_day_parts, player_days_from_parts
-from arenalytics.operators.rooms import room_seat_parts, rooms_from_parts
-from arenalytics.operators.selection import null_safe_join
+from arenalytics.operators.player_days import (
+    merge_player_day_parts, player_day_parts, player_days_from_parts,
+)
+from arenalytics.operators.rooms import merge_room_seat_parts, room_seat_parts, rooms_from_parts
 from arenalytics.operators.staging import STAGED_TABLES_SQL, stage_events
-from arenalytics.sources.warehouse import Warehouse, read_stored, write_table
+from arenalytics.sources.warehouse import Warehouse, read_stored
 
 OUTPUT = "table"
+PARTIALS = "_partials"
 ROOM_BUCKETS = 32
+FILES_PER_DATE = 8
 
 
 def raw_event_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -65,74 +70,43 @@ def stream_stage_events(
     """Stage raw events continuously into a Parquet table stored by ``date_utc``.
 
     The file sink commits each batch once through its own log, so rows are
-    neither lost nor doubled across restarts. Returns the staged table.
+    neither lost nor doubled across restarts. Rows are brought together by date
+    first, so a batch adds at most ``FILES_PER_DATE`` files to a date, and a
+    busy date is still written by that many tasks. Returns the staged table.
     """
     staged = stage_events(raw_event_stream(spark, source_dir, files_per_batch), run_ts)
+    share = F.pmod(F.xxhash64("player_id", "timestamp_utc"), F.lit(FILES_PER_DATE))
+    staged = staged.repartition("date_utc", share)
     _run(staged.writeStream.format("parquet").option("path", out_dir).partitionBy("date_utc"), checkpoint)
     return read_stored(spark, out_dir, S.STAGED_EVENTS_SCHEMA)
 
 
-class KeyedStreamTable:
-    """A table kept current from a stream by recomputing the keys each batch touches."""
+class StreamedTable:
+    """A stored table whose partitions are rewritten when a batch changes them."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        out_dir: str,
-        partials: Callable[[DataFrame], DataFrame],
-        finish: Callable[[DataFrame], DataFrame],
-        keys: Sequence[str],
-        partition: tuple[str, F.Column],
-        schema,
-    ):
+    def __init__(self, spark: SparkSession, out_dir: str, partition: tuple[str, F.Column], schema):
         self.spark = spark
-        self.root = out_dir.rstrip("/")
-        self.partials = partials
-        self.finish = finish
-        self.keys = list(keys)
         self.partition_name, self.partition_expr = partition
         self.schema = schema
-        self.warehouse = Warehouse(spark, self.root)
-
-    @property
-    def partials_path(self) -> str:
-        return f"{self.root}/_partials"
-
-    def _stored(self) -> DataFrame:
-        schema = T.StructType([*self.schema.fields, T.StructField(self.partition_name, T.StringType())])
-        return self.spark.read.schema(schema).parquet(self.warehouse.path(OUTPUT))
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        parts = self.partials(batch)
-        parts = parts.withColumn(self.partition_name, self.partition_expr.cast("string")).persist()
-        write_table(parts, f"{self.partials_path}/batch_id={batch_id}", [self.partition_name])
-        touched = parts.select(*self.keys, self.partition_name).distinct()
-        # Output partitions are days or hash buckets: a bounded list, read to prune the partial scan.
-        partitions = [r[0] for r in touched.select(self.partition_name).distinct().collect()]
-        if not partitions:
-            parts.unpersist()
-            return
-        all_parts = (
-            self.spark.read.option("basePath", self.partials_path).parquet(self.partials_path)
-            .where(F.col(self.partition_name).cast("string").isin(partitions))
-            .drop("batch_id", self.partition_name)
-        )
+        self.warehouse = Warehouse(spark, out_dir)
+
+    def placed(self, rows: DataFrame) -> DataFrame:
+        """The rows with the column that names their partition."""
+        return rows.withColumn(self.partition_name, self.partition_expr.cast("string"))
 
-        def build() -> DataFrame:
-            fresh = self.finish(null_safe_join(all_parts, touched.drop(self.partition_name), self.keys, "left_semi"))
-            fresh = fresh.withColumn(self.partition_name, self.partition_expr.cast("string"))
-            if not self.warehouse.exists(OUTPUT):
-                return fresh
-            stored = self._stored().where(F.col(self.partition_name).isin(partitions))
-            keep = null_safe_join(stored, touched.drop(self.partition_name), self.keys, "left_anti")
-            return keep.unionByName(fresh)
+    def partitions(self, rows: DataFrame) -> list[str]:
+        """Partitions of the rows: days or hash buckets, so a bounded list."""
+        return [r[0] for r in rows.select(self.partition_name).distinct().collect()]
 
-        self.warehouse.replace_partitions(OUTPUT, build, f"batch-{batch_id}", self.partition_name)
-        parts.unpersist()
+    def stored(self, name: str, like: DataFrame, partitions: list[str]) -> DataFrame:
+        """Rows of the given partitions in the stored table ``name``, with the columns of ``like``."""
+        if not self.warehouse.exists(name):
+            return like.limit(0)
+        table = self.spark.read.schema(like.schema).parquet(self.warehouse.path(name))
+        return table.where(F.col(self.partition_name).isin(partitions))
 
-    def run(self, stream: DataFrame, checkpoint: str) -> DataFrame:
-        _run(stream.writeStream.foreachBatch(self.process), checkpoint)
-        return self.read()
+    def replace(self, name: str, build: Callable[[], DataFrame], batch_id: int) -> None:
+        self.warehouse.replace_partitions(name, build, f"batch-{batch_id}", self.partition_name)
 
     def read(self) -> DataFrame:
         if not self.warehouse.exists(OUTPUT):
@@ -140,28 +114,62 @@ class KeyedStreamTable:
         return read_stored(self.spark, self.warehouse.path(OUTPUT), self.schema)
 
 
+def _keep_merged(
+    table: StreamedTable,
+    stream: DataFrame,
+    checkpoint: str,
+    partials: Callable[[DataFrame], DataFrame],
+    merge: Callable[[DataFrame], DataFrame],
+    finish: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Run a two-level aggregation over the stream; returns the output table.
+
+    A batch reads only the partitions it touches, and these hold merged
+    partials, so its cost does not grow with the number of earlier batches.
+    """
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        fresh = table.placed(partials(batch)).persist()
+        touched = table.partitions(fresh)
+        if touched:
+            types = [F.col(f.name).cast(f.dataType) for f in fresh.schema if f.name != table.partition_name]
+
+            def merged() -> DataFrame:
+                both = fresh.unionByName(table.stored(PARTIALS, fresh, touched)).drop(table.partition_name)
+                return table.placed(merge(both).select(*types))
+
+            table.replace(PARTIALS, merged, batch_id)
+            table.replace(
+                OUTPUT, lambda: table.placed(finish(table.stored(PARTIALS, fresh, touched).drop(table.partition_name))), batch_id
+            )
+        fresh.unpersist()
+
+    _run(stream.writeStream.foreachBatch(process), checkpoint)
+    return table.read()
+
+
 def stream_player_days(
     spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, files_per_batch: int = 1,
 ) -> DataFrame:
     """Keep the daily player table current; every touched player-day is upserted after each batch."""
-    table = KeyedStreamTable(
-        spark, out_dir, player_day_parts, player_days_from_parts, ["date_utc", "player_id"],
-        ("day", F.coalesce(F.col("date_utc").cast("string"), F.lit("none"))), S.PLAYER_DAYS_SCHEMA,
-    )
+    day = F.coalesce(F.col("date_utc").cast("string"), F.lit("none"))
+    table = StreamedTable(spark, out_dir, ("day", day), S.PLAYER_DAYS_SCHEMA)
     stream = stage_events(raw_event_stream(spark, source_dir, files_per_batch))
-    return table.run(stream, checkpoint)
+    return _keep_merged(table, stream, checkpoint, player_day_parts, merge_player_day_parts, player_days_from_parts)
 
 
 def stream_room_status(
     spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, files_per_batch: int = 1,
+    buckets: int = ROOM_BUCKETS,
 ) -> DataFrame:
-    """Keep the rooms table current; rooms are stored in hash buckets so a batch rewrites only its buckets."""
-    table = KeyedStreamTable(
-        spark, out_dir, room_seat_parts, rooms_from_parts, ["room_id"],
-        ("bucket", F.pmod(F.xxhash64("room_id"), F.lit(ROOM_BUCKETS))), S.ROOMS_SCHEMA,
-    )
+    """Keep the rooms table current; rooms are stored in hash buckets so a batch rewrites only its buckets.
+
+    Choose ``buckets`` by the size the table will have, and keep it for the life of the table.
+    """
+    bucket = F.pmod(F.xxhash64("room_id"), F.lit(buckets))
+    table = StreamedTable(spark, out_dir, ("bucket", bucket), S.ROOMS_SCHEMA)
     stream = stage_events(raw_event_stream(spark, source_dir, files_per_batch))
-    return table.run(stream, checkpoint)
+    return _keep_merged(table, stream, checkpoint, room_seat_parts, merge_room_seat_parts, rooms_from_parts)
 
 
 HOURLY_REVENUE_SCHEMA = S.fields("window_start timestamp_ntz, revenue decimal(30,2), purchases bigint, buyers bigint")
@@ -176,10 +184,13 @@ def _hourly_revenue_parts(batch: DataFrame) -> DataFrame:
     )
 
 
-def _hourly_revenue(parts: DataFrame) -> DataFrame:
-    per_buyer = parts.groupBy("window_start", "player_id").agg(
+def _merge_hourly_revenue(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("window_start", "player_id").agg(
         F.sum("revenue").alias("revenue"), F.sum("purchases").alias("purchases")
     )
+
+
+def _hourly_revenue(per_buyer: DataFrame) -> DataFrame:
     return per_buyer.groupBy("window_start").agg(
         F.sum("revenue").cast("decimal(30,2)").alias("revenue"),
         F.sum("purchases").cast("bigint").alias("purchases"),
@@ -191,46 +202,46 @@ def stream_hourly_revenue(
     spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, files_per_batch: int = 1,
 ) -> DataFrame:
     """Hourly store revenue by event time; late purchases update their hour."""
-    table = KeyedStreamTable(
-        spark, out_dir, _hourly_revenue_parts, _hourly_revenue, ["window_start"],
-        ("day", F.to_date("window_start").cast("string")), HOURLY_REVENUE_SCHEMA,
-    )
+    table = StreamedTable(spark, out_dir, ("day", F.to_date("window_start")), HOURLY_REVENUE_SCHEMA)
     stream = stage_events(raw_event_stream(spark, source_dir, files_per_batch))
-    return table.run(stream, checkpoint)
+    return _keep_merged(table, stream, checkpoint, _hourly_revenue_parts, _merge_hourly_revenue, _hourly_revenue)
 
 
-def _error_parts(batch: DataFrame) -> DataFrame:
-    return (
-        batch.where(F.col("timestamp_utc").isNotNull())
+def stream_error_rate_alerts(
+    spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, files_per_batch: int = 1,
+    min_errors: int = 5,
+) -> DataFrame:
+    """Five-minute client error rates with an alert flag; windows update as late rows arrive.
+
+    Both counts of a window stay in the stream's state for good, so that a row of
+    any age reaches its window: some 100,000 small rows a year.
+    """
+    table = StreamedTable(spark, out_dir, ("day", F.to_date("window_start")), ERROR_RATE_SCHEMA)
+    rate = F.col("errors") / F.col("events")
+    windows = (
+        stage_events(raw_event_stream(spark, source_dir, files_per_batch))
+        .where(F.col("timestamp_utc").isNotNull())
         .groupBy(bucket_start(F.col("timestamp_utc"), 5 * MICROS_PER_MINUTE).alias("window_start"))
         .agg(F.count(F.lit(1)).alias("events"), F.count(F.when(is_event(APP_ERROR), 1)).alias("errors"))
-    )
-
-
-def _error_windows(min_errors: int):
-    def finish(parts: DataFrame) -> DataFrame:
-        w = parts.groupBy("window_start").agg(
-            F.sum("events").cast("bigint").alias("events"), F.sum("errors").cast("bigint").alias("errors")
-        )
-        rate = F.col("errors") / F.col("events")
-        return w.select(
+        .select(
             "window_start", "events", "errors", rate.alias("error_rate"),
             F.when((F.col("errors") >= min_errors) & (rate > 0.05), 1).otherwise(0).alias("alert"),
         )
-    return finish
+    )
 
+    def write_changed(changed: DataFrame, batch_id: int) -> None:
+        fresh = table.placed(changed).persist()
+        touched = table.partitions(fresh)
+        if touched:
+            table.replace(
+                OUTPUT,
+                lambda: table.stored(OUTPUT, fresh, touched).join(fresh, "window_start", "left_anti").unionByName(fresh),
+                batch_id,
+            )
+        fresh.unpersist()
 
-def stream_error_rate_alerts(
-    spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, files_per_batch: int = 1,
-    min_errors: int = 5,
-) -> DataFrame:
-    """Five-minute client error rates with an alert flag; windows update as late rows arrive."""
-    table = KeyedStreamTable(
-        spark, out_dir, _error_parts, _error_windows(min_errors), ["window_start"],
-        ("day", F.to_date("window_start").cast("string")), ERROR_RATE_SCHEMA,
-    )
-    stream = stage_events(raw_event_stream(spark, source_dir, files_per_batch))
-    return table.run(stream, checkpoint)
+    _run(windows.writeStream.outputMode("update").foreachBatch(write_changed), checkpoint)
+    return table.read()
 
 
 LATENESS_BOUND_HOURS = 48
@@ -249,10 +260,13 @@ def _kpi_parts(bound_hours: int):
     return parts
 
 
-def _daily_kpis(parts: DataFrame) -> DataFrame:
-    per_player = parts.groupBy("date_utc", "player_id").agg(
+def _merge_kpis(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("date_utc", "player_id").agg(
         *[F.sum(c).alias(c) for c in ("accepted_rows", "dropped_late", "revenue")]
     )
+
+
+def _daily_kpis(per_player: DataFrame) -> DataFrame:
     return per_player.groupBy("date_utc").agg(
         F.count(F.when(F.col("player_id").isNotNull() & (F.col("accepted_rows") > 0), 1)).alias("dau"),
         F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(30,2)").alias("revenue"),
@@ -271,13 +285,10 @@ def stream_daily_kpis(
     result does not depend on how rows are cut into batches; dropped rows
     are counted per date.
     """
-    table = KeyedStreamTable(
-        spark, out_dir, _kpi_parts(lateness_hours), _daily_kpis, ["date_utc"],
-        ("day", F.col("date_utc").cast("string")), DAILY_KPI_SCHEMA,
-    )
+    table = StreamedTable(spark, out_dir, ("day", F.col("date_utc")), DAILY_KPI_SCHEMA)
     raw = raw_event_stream(spark, source_dir, files_per_batch)
     stream = stage_events(raw.withColumn("arrived", utc_wall_clock(F.col("loaded_at"))), None, keep=["arrived"])
-    return table.run(stream, checkpoint)
+    return _keep_merged(table, stream, checkpoint, _kpi_parts(lateness_hours), _merge_kpis, _daily_kpis)
 
 
 # Reference SQL (DuckDB dialect) for the final content of the windowed streams over the whole table.

@@ -63,3 +63,25 @@ def test_hourly_revenue_ignores_batches_without_purchases(spark, tmp_path):
     rows = SJ.stream_hourly_revenue(spark, inbox, out, checkpoint).collect()
     assert [(r.window_start, r.revenue, r.purchases, r.buyers) for r in rows] == [
         (dt.datetime(2024, 7, 1, 11), Decimal("4.99"), 1, 1)]
+
+
+def test_partials_stay_merged_over_many_batches(spark, tmp_path):
+    inbox, out, checkpoint = (str(tmp_path / n) for n in ("inbox", "out", "cp"))
+    for _ in range(4):
+        spark.createDataFrame(FIRST, S.RAW_EVENTS_SCHEMA).coalesce(1).write.mode("append").parquet(inbox)
+    got = SJ.stream_player_days(spark, inbox, out, checkpoint)
+    _same(got, player_days(stage_events(spark.createDataFrame(FIRST * 4, S.RAW_EVENTS_SCHEMA))))
+    partials = spark.read.parquet(f"{out}/{SJ.PARTIALS}")
+    assert partials.count() == partials.select("date_utc", "player_id", "room_id").distinct().count() == 4
+
+
+def test_error_windows_change_with_late_rows(spark, tmp_path):
+    inbox, out, checkpoint = (str(tmp_path / n) for n in ("inbox", "out", "cp"))
+    # Made-up errors: three at first, and two more for the same five minutes a day later.
+    for day, errors in ((2, 3), (3, 2)):
+        rows = [_row(f"2024-07-01 10:0{i}:00", "01/07/2024", "appError", "a", loaded=dt.datetime(2024, 7, day, tzinfo=UTC))
+                for i in range(errors)]
+        spark.createDataFrame([*rows, *FIRST[2:]], S.RAW_EVENTS_SCHEMA).coalesce(1).write.mode("append").parquet(inbox)
+        found = SJ.stream_error_rate_alerts(spark, inbox, out, checkpoint).orderBy("window_start").collect()
+    assert [tuple(r) for r in found] == [
+        (dt.datetime(2024, 7, 1, 10), 5, 5, 1.0, 1), (dt.datetime(2024, 7, 1, 11), 2, 0, 0.0, 0)]
