@@ -5,12 +5,15 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from arenalytics import schemas as S
-from arenalytics.operators.models import coin_ledger_audit, player_skill_rating
-from arenalytics.operators.staging import stage_events
+from arenalytics.operators.models import (
+    churn_risk, coin_ledger_audit, player_segments, player_skill_rating, predict_cohort_d90_roas,
+)
+from arenalytics.operators.staging import stage_events, stage_installs
 from arenalytics.plans import jobs
 
 NAMES = S.RAW_EVENTS_SCHEMA.fieldNames()
@@ -151,11 +154,53 @@ def test_churn_scores_recently_active_players(spark, sf001):
     assert scored.where((F.col("churn_probability") < 0) | (F.col("churn_probability") > 1)).count() == 0
 
 
-def test_d90_forecast_scales_young_cohorts_by_mature_growth(spark):
-    from decimal import Decimal
+def _day_rows(player, day, matches, price=None):
+    """Made-up play of one player on one day."""
+    at = BASE + dt.timedelta(days=day, hours=12)
+    common = {"timestamp_utc": at.isoformat(sep=" "), "date_utc": at.strftime("%d/%m/%Y"), "player_id": player}
+    rows = [{**common, "event_name": "tournamentJoined", "room_id": f"{player}-{day}-{i}"} for i in range(matches)]
+    return rows + ([{**common, "event_name": "purchase", "price_usd": price}] if price else [])
+
+
+def _no_installs(spark):
+    return stage_installs(spark.createDataFrame([], S.RAW_INSTALLS_SCHEMA))
+
+
+def test_churn_scores_tell_who_really_left(spark):
+    rng = random.Random(12)
+    events, left = [], set()
+    for p in range(300):
+        # Made-up habits: half of the players play most days, the others lose interest at some time and rarely return.
+        loyal = p % 2 == 0
+        stop = 90 if loyal else rng.randint(10, 75)
+        for day in range(74):
+            if rng.random() < (0.6 if day < stop else 0.02):
+                events += _day_rows(f"p{p}", day, rng.randint(1, 3))
+        # What happens in the two weeks after the last day that the model sees.
+        if not any(rng.random() < (0.6 if day < stop else 0.02) for day in range(74, 88)):
+            left.add(f"p{p}")
+    scores = {r.player_id: r.churn_probability for r in churn_risk(_raw(spark, events), _no_installs(spark)).collect()}
+    gone, stayed = ([s for p, s in scores.items() if (p in left) == wanted] for wanted in (True, False))
+    assert len(gone) > 20 and len(stayed) > 100
+    wins = sum((g > s) + 0.5 * (g == s) for g in gone for s in stayed)
+    assert wins / (len(gone) * len(stayed)) > 0.85
+
+
+def test_segments_find_separate_groups_of_players(spark):
+    rng = random.Random(13)
+    events, kinds = [], {}
+    for p in range(90):
+        # Made-up kinds: one-day visitors, regular players who never pay, and regular payers.
+        kind = kinds[f"p{p}"] = p % 3
+        for day in range(1 if kind == 0 else 20):
+            price = Decimal("9.99") if kind == 2 and day % 4 == 0 else None
+            events += _day_rows(f"p{p}", day, 1 if kind == 0 else rng.randint(3, 5), price)
+    found = player_segments(_raw(spark, events), _no_installs(spark), k=3).collect()
+    assert len(found) == 90
+    assert len({(kinds[r.player_id], r.segment) for r in found}) == len({r.segment for r in found}) == 3
 
-    from arenalytics.operators.models import predict_cohort_d90_roas
 
+def test_d90_forecast_scales_young_cohorts_by_mature_growth(spark):
     # Made-up dense curves: mature cohorts double their revenue between day 30 and day 90.
     rows = []
     day0 = dt.date(2024, 7, 1)
