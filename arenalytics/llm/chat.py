@@ -98,20 +98,30 @@ def chat_windows(
     """Formatted windows of all conversations, in order within each.
 
     ``conversations`` has ``conv_id``, ``turn``, ``role`` and ``text``; a NULL role
-    or text counts as empty, repeated rows are turns of their own, and turns with equal numbers
-    are ordered by role and text. ``repeated`` counts the leading turns that an
+    or text counts as empty, repeated rows are turns of their own, turns with equal numbers
+    are ordered by role and text, and turns without a number come first. ``repeated`` counts the leading turns that an
     earlier window holds too; ``loss_start`` and ``loss_end`` bound the target
     characters. A conversation is read as a sorted stream, so its length is not
-    limited by memory.
+    limited by memory. Tokens are counted before that, wherever the rows lie, so
+    the one task of a very long conversation only puts its windows together.
     """
 
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_slices(batches):
+            tokens = tokens_per_text(model, rows.column("text")) + TURN_TOKENS
+            yield pa.RecordBatch.from_arrays(
+                [
+                    *(rows.column(name) for name in ("conv_id", "turn", "role")),
+                    rows.column("text").cast(pa.string()), pa.array(tokens, pa.int64()),
+                ],
+                names=["conv_id", "turn", "role", "text", "tokens"],
+            )
+
     def formatted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def turns() -> Iterator[tuple]:
             for rows in text_slices(batches):
-                tokens = (tokens_per_text(model, rows.column("text")) + TURN_TOKENS).tolist()
                 yield from zip(
-                    rows.column("conv_id").to_pylist(), rows.column("role").to_pylist(),
-                    rows.column("text").to_pylist(), tokens, strict=True,
+                    *(rows.column(name).to_pylist() for name in ("conv_id", "role", "text", "tokens")), strict=True
                 )
 
         schema = pa.schema([
@@ -128,10 +138,12 @@ def chat_windows(
         if held:
             yield pa.RecordBatch.from_pylist(held, schema)
 
-    ordered = conversations.select(
-        "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
-    ).repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
-    return ordered.select("conv_id", "role", "text").mapInArrow(formatted, WINDOW_SCHEMA)
+    turns = conversations.select(
+        F.col("conv_id").cast("bigint"), F.col("turn").cast("bigint"),
+        F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"),
+    ).mapInArrow(counted, "conv_id bigint, turn bigint, role string, text string, tokens bigint")
+    ordered = turns.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
+    return ordered.select("conv_id", "role", "text", "tokens").mapInArrow(formatted, WINDOW_SCHEMA)
 
 
 def read_window(text: str) -> list[tuple[str, str]]:

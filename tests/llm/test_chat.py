@@ -62,5 +62,12 @@ def test_windows_keep_to_the_budget(spark):
     assert any(w.repeated > 1 for w in windows)
 
 
+def test_turns_without_a_number_come_first(spark):
+    # Made-up turns.
+    rows = [(1, 0, "user", "b", "w"), (1, None, "system", "a", "w"), (None, 0, "user", "c", "w")]
+    windows = chat_windows(spark.createDataFrame(rows, SCHEMA), read_model(vocabulary_path())).collect()
+    assert {w.conv_id: read_window(w.text) for w in windows} == {1: [("system", "a"), ("user", "b")], None: [("user", "c")]}
+
+
 def test_empty_table(spark):
     assert window_digests(chat_windows(spark.createDataFrame([], SCHEMA), read_model(vocabulary_path()))).collect() == []
