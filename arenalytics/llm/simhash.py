@@ -9,8 +9,9 @@ segments of two, and a fingerprint becomes the point of its 32 segment counts.
 The Manhattan distance of two points never exceeds the number of differing
 bits. The segments are put into eight bands; points within distance four agree
 on at least four bands entirely. So each fingerprint is entered into one grid
-cell for every choice of four bands, fingerprints that share a cell are
-candidates, and candidates are verified on all 64 bits.
+cell for every choice of four bands. Fingerprints that share a cell and whose
+points lie within distance four are candidates, which are verified on all 64
+bits.
 
 A cell crowded by near copies of one text would give a pair for every two of
 them. Fingerprints of crowded cells are linked through all values within two
@@ -81,12 +82,22 @@ def _signed(bits: int) -> int:
     return bits - (1 << 64) if bits >> 63 else bits
 
 
-def _grid_cells(fingerprint: Column) -> Column:
-    """One cell for every choice of half the bands, as a hash of the choice and its segment counts."""
+def _segment_counts(fingerprint: Column) -> Column:
+    """The bit count of every segment, written as that many ones in the segment's place.
+
+    The Manhattan distance of two points is then the number of places where these differ.
+    """
     low = fingerprint.bitwiseAND(F.lit(EVEN_BITS))
     high = F.shiftrightunsigned(fingerprint, 1).bitwiseAND(F.lit(EVEN_BITS))
-    # The count of each segment in its own two bits: both bits set give 2, one gives 1.
-    counts = F.shiftleft(low.bitwiseAND(high), 1).bitwiseOR(low.bitwiseXOR(high))
+    return F.shiftleft(low.bitwiseAND(high), 1).bitwiseOR(low.bitwiseOR(high))
+
+
+def _differing(a: Column, b: Column) -> Column:
+    return F.bit_count(a.bitwiseXOR(b))
+
+
+def _grid_cells(counts: Column) -> Column:
+    """One cell for every choice of half the bands, as a hash of the choice and its segment counts."""
     width = 64 // BANDS
     masks = [
         _signed(sum(((1 << width) - 1) << (band * width) for band in chosen))
@@ -108,7 +119,11 @@ def _near_values(fingerprint: Column) -> Column:
 def fingerprint_links(values: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` that connect all distinct fingerprints within ``MAX_BITS`` bits, directly or over others."""
     spark = values.sparkSession
-    cells = values.select("fingerprint", F.explode(_grid_cells(F.col("fingerprint"))).alias("cell"))
+    # A fingerprint is small and its cells are many: spread the rows before they multiply.
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    cells = values.repartition(tasks, "fingerprint").select(
+        "fingerprint", F.explode(_grid_cells(_segment_counts(F.col("fingerprint")))).alias("cell")
+    )
     shared = cells.groupBy("cell").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > 1)
     path = scratch_path(spark, "shared-cells")
     cells.join(shared, "cell").write.parquet(path)
@@ -116,8 +131,10 @@ def fingerprint_links(values: DataFrame) -> DataFrame:
     few = shared_cells.where(F.col("members") <= CROWDED)
     pairs = few.select("cell", F.col("fingerprint").alias("a")).join(
         few.select("cell", F.col("fingerprint").alias("b")), "cell"
-    ).where((F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_BITS)).select("a", "b")
-    crowded = shared_cells.where(F.col("members") > CROWDED).select("fingerprint").distinct()
+    ).where(F.col("a") < F.col("b")).where(
+        _differing(_segment_counts(F.col("a")), _segment_counts(F.col("b"))) <= MAX_BITS
+    ).where(_differing(F.col("a"), F.col("b")) <= MAX_BITS).select("a", "b")
+    crowded = shared_cells.where(F.col("members") > CROWDED).select("fingerprint").distinct().repartition(tasks, "fingerprint")
     near = crowded.select("fingerprint", F.explode(_near_values(F.col("fingerprint"))).alias("value"))
     lowest = near.groupBy("value").agg(F.min("fingerprint").alias("b"), F.max("fingerprint").alias("top"))
     through = near.join(lowest.where(F.col("b") != F.col("top")), "value").select(F.col("fingerprint").alias("a"), "b")
