@@ -37,6 +37,13 @@ def test_links_find_every_pair_in_crowds(spark):
     assert [found.get(v, v) for v in signed] == expected
 
 
+def test_no_table_is_sent_through_the_driver(spark, capsys):
+    values = spark.createDataFrame([(i,) for i in range(100)], "fingerprint bigint")
+    fingerprint_links(values).explain()
+    simhash_groups(frame(spark, corpus(n=5))).explain()
+    assert "SortMergeJoin" in (plans := capsys.readouterr().out) and "Broadcast" not in plans
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = corpus(extra=copies())
     lowest = components([r[0] for r in rows], [fingerprint(r[1]) for r in rows])
