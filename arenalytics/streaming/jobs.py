@@ -1,7 +1,7 @@
 """Structured Streaming jobs over raw events arriving as Parquet files.
 
 Rows are read with ``readStream`` in arrival order (file by file) and
-processed in micro-batches of any size. Progress is kept in a checkpoint
+processed in micro-batches of any size, by default as many files as wait. Progress is kept in a checkpoint
 folder, so a stopped job restarts where it left off.
 
 Error windows need two counts each, which Spark's own streaming aggregation
@@ -47,15 +47,18 @@ OUTPUT = "table"
 PARTIALS = "_partials"
 ROOM_BUCKETS = 32
 FILES_PER_DATE = 8
+BATCH_BYTES = 8 << 30
 
 
-def raw_event_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Raw events as a stream of Parquet files, oldest file first."""
-    return (
-        spark.readStream.schema(S.RAW_EVENTS_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-    )
+def raw_event_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Raw events as a stream of Parquet files, oldest file first.
+
+    A batch takes all files that wait, up to ``BATCH_BYTES``, or ``files_per_batch``
+    files. Every batch rewrites the partitions it touches, so many small ones would
+    write the same rows again and again.
+    """
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.schema(S.RAW_EVENTS_SCHEMA).option(*limit).parquet(source_dir)
 
 
 def _run(stream_writer, checkpoint: str) -> None:
@@ -65,7 +68,7 @@ def _run(stream_writer, checkpoint: str) -> None:
 
 def stream_stage_events(
     spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-    run_ts: _dt.datetime, files_per_batch: int = 1,
+    run_ts: _dt.datetime, files_per_batch: int | None = None,
 ) -> DataFrame:
     """Stage raw events continuously into a Parquet table stored by ``date_utc``.
 
@@ -149,7 +152,7 @@ def _keep_merged(
 
 
 def stream_player_days(
-    spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, files_per_batch: int = 1,
+    spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the daily player table current; every touched player-day is upserted after each batch."""
     day = F.coalesce(F.col("date_utc").cast("string"), F.lit("none"))
@@ -159,7 +162,7 @@ def stream_player_days(
 
 
 def stream_room_status(
-    spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, files_per_batch: int = 1,
+    spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, files_per_batch: int | None = None,
     buckets: int = ROOM_BUCKETS,
 ) -> DataFrame:
     """Keep the rooms table current; rooms are stored in hash buckets so a batch rewrites only its buckets.
@@ -199,7 +202,7 @@ def _hourly_revenue(per_buyer: DataFrame) -> DataFrame:
 
 
 def stream_hourly_revenue(
-    spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, files_per_batch: int = 1,
+    spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, files_per_batch: int | None = None,
 ) -> DataFrame:
     """Hourly store revenue by event time; late purchases update their hour."""
     table = StreamedTable(spark, out_dir, ("day", F.to_date("window_start")), HOURLY_REVENUE_SCHEMA)
@@ -208,7 +211,7 @@ def stream_hourly_revenue(
 
 
 def stream_error_rate_alerts(
-    spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, files_per_batch: int = 1,
+    spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, files_per_batch: int | None = None,
     min_errors: int = 5,
 ) -> DataFrame:
     """Five-minute client error rates with an alert flag; windows update as late rows arrive.
@@ -276,7 +279,7 @@ def _daily_kpis(per_player: DataFrame) -> DataFrame:
 
 
 def stream_daily_kpis(
-    spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, files_per_batch: int = 1,
+    spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, files_per_batch: int | None = None,
     lateness_hours: int = LATENESS_BOUND_HOURS,
 ) -> DataFrame:
     """Daily active players and revenue, dropping rows that arrive over ``lateness_hours`` after their event time.

@@ -69,12 +69,20 @@ def test_partials_stay_merged_over_many_batches(spark, tmp_path):
     inbox, out, checkpoint = (str(tmp_path / n) for n in ("inbox", "out", "cp"))
     for _ in range(4):
         spark.createDataFrame(FIRST, S.RAW_EVENTS_SCHEMA).coalesce(1).write.mode("append").parquet(inbox)
-    got = SJ.stream_player_days(spark, inbox, out, checkpoint)
+    got = SJ.stream_player_days(spark, inbox, out, checkpoint, files_per_batch=1)
     _same(got, player_days(stage_events(spark.createDataFrame(FIRST * 4, S.RAW_EVENTS_SCHEMA))))
     partials = spark.read.parquet(f"{out}/{SJ.PARTIALS}")
     assert partials.count() == partials.select("date_utc", "player_id", "room_id").distinct().count() == 4
 
 
+def test_waiting_files_make_one_batch(spark, tmp_path):
+    inbox, out, checkpoint = (str(tmp_path / n) for n in ("inbox", "out", "cp"))
+    for _ in range(3):
+        spark.createDataFrame(FIRST, S.RAW_EVENTS_SCHEMA).coalesce(1).write.mode("append").parquet(inbox)
+    _same(SJ.stream_room_status(spark, inbox, out, checkpoint), room_summary(stage_events(spark.createDataFrame(FIRST * 3, S.RAW_EVENTS_SCHEMA))))
+    assert [f.name for f in (tmp_path / "cp" / "commits").iterdir() if f.name.isdigit()] == ["0"]
+
+
 def test_error_windows_change_with_late_rows(spark, tmp_path):
     inbox, out, checkpoint = (str(tmp_path / n) for n in ("inbox", "out", "cp"))
     # Made-up errors: three at first, and two more for the same five minutes a day later.
