@@ -89,12 +89,12 @@ def kpi_cube(staged: DataFrame, installs: DataFrame) -> DataFrame:
     """Active players, payers, revenue and matches by week, country and media source, with every subtotal.
 
     A dimension left out is NULL and flagged by ``all_weeks``, ``all_countries``
-    or ``all_sources``. Events shrink to one row per player, room and cell before
-    they are copied to the eight groupings; further steps count
-    rooms per player, then players, so subtotals count each of them once.
+    or ``all_sources``. Events shrink to one row per player, room, week and country.
+    A room that a player joined in several weeks or countries is marked once for
+    each subtotal, so rows shrink to one per player, week and country before they are
+    copied to the groupings. A player has one source, so figures by source simply add up.
     """
-    flags = ["all_weeks", "all_countries", "all_sources"]
-    dims = ["week_start", "country", "media_source"]
+    dims, rest = ["week_start", "country"], ["player_id", "media_source"]
     seats = (
         staged.where(F.col("date_utc").isNotNull() & F.col("player_id").isNotNull())
         .groupBy(
@@ -105,24 +105,38 @@ def kpi_cube(staged: DataFrame, installs: DataFrame) -> DataFrame:
             F.sum(F.when(is_event(PURCHASE), F.col("price_usd"))).alias("revenue"),
             F.count(F.when(is_event(PURCHASE) & (F.col("price_usd") > 0), 1)).alias("paid"),
         )
-        .join(first_installs(installs).select("player_id", "media_source"), "player_id", "left")
     )
+    # The widest window comes first: its shuffle by player and room serves the others too.
+    for name, kept in (("once", []), ("once_a_week", ["week_start"]), ("once_a_country", ["country"])):
+        seat = Window.partitionBy("player_id", "room_id", *kept).orderBy(*dims)
+        seats = seats.withColumn(name, F.when(F.col("room_id").isNotNull() & (F.row_number().over(seat) == 1), 1))
+    totals = F.sum("revenue").alias("revenue"), F.sum("paid").alias("paid")
+    players = seats.groupBy(*dims, "player_id").agg(
+        *totals, F.count("room_id").alias("seats"), *[F.count(c).alias(c) for c in ("once", "once_a_week", "once_a_country")]
+    ).join(first_installs(installs).select(*rest), "player_id", "left")
     groupings = F.explode(F.array(*[
-        F.struct(*[F.lit(bool(i >> bit & 1)).alias(flag) for bit, flag in enumerate(flags)]) for i in range(8)
+        F.struct(F.lit(weeks).alias("all_weeks"), F.lit(countries).alias("all_countries"), F.col(matches).alias("matches"))
+        for weeks, countries, matches in (
+            (False, False, "seats"), (False, True, "once_a_week"), (True, False, "once_a_country"), (True, True, "once"),
+        )
     ]))
-    cells = seats.withColumn("left_out", groupings).select(
-        *[F.col("left_out")[flag].alias(flag) for flag in flags],
-        *[F.when(~F.col("left_out")[flag], F.col(dim)).alias(dim) for flag, dim in zip(flags, dims, strict=True)],
-        "player_id", "room_id", "revenue", "paid",
+    cells = players.select("*", groupings.alias("cell")).select(
+        "cell.*", F.when(~F.col("cell.all_weeks"), F.col("week_start")).alias("week_start"),
+        F.when(~F.col("cell.all_countries"), F.col("country")).alias("country"), *rest, "revenue", "paid",
     )
-    totals = F.sum("revenue").alias("revenue"), F.sum("paid").alias("paid")
-    players = cells.groupBy(*flags, *dims, "player_id", "room_id").agg(*totals).groupBy(
-        *flags, *dims, "player_id"
-    ).agg(*totals, F.count("room_id").alias("matches"))
-    return players.groupBy(*flags, *dims).agg(
+    flags = ["all_weeks", "all_countries"]
+    by_source = cells.groupBy(*flags, *dims, *rest).agg(*totals, F.sum("matches").alias("matches")).groupBy(
+        *flags, *dims, "media_source"
+    ).agg(
         F.count(F.lit(1)).alias("active_players"), F.count(F.when(F.col("paid") > 0, 1)).alias("payers"),
+        F.sum("revenue").alias("revenue"), F.sum("matches").alias("matches"),
+    )
+    return by_source.withColumn("all_sources", F.explode(F.array(F.lit(False), F.lit(True)))).groupBy(
+        *dims, F.when(~F.col("all_sources"), F.col("media_source")).alias("media_source"), *flags, "all_sources"
+    ).agg(
+        F.sum("active_players").alias("active_players"), F.sum("payers").alias("payers"),
         F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(30,2)").alias("revenue"), F.sum("matches").alias("matches"),
-    ).select(*dims, *flags, "active_players", "payers", "revenue", "matches")
+    )
 
 
 def daily_kpis(staged: DataFrame, installs: DataFrame) -> DataFrame:
