@@ -7,6 +7,8 @@ from decimal import Decimal
 
 from arenalytics import schemas as S
 from arenalytics.operators.store import kpi_cube
+from arenalytics.plans.jobs import dedupe_raw_events
+from arenalytics.sources import tables as TB
 
 
 def plan(df) -> list[str]:
@@ -33,3 +35,17 @@ def test_cube_counts_a_room_once_in_every_subtotal(spark):
     assert {(r.active_players, r.matches) for r in found} == {(1, 1)}
     total = [r for r in found if r.all_weeks and r.all_countries and r.all_sources]
     assert [(r.payers, r.revenue) for r in total] == [(1, Decimal("2.50"))]
+
+
+def test_deduplicated_events_are_shuffled_once(spark, tmp_path):
+    event = {"event_name": "sessionStart", "player_id": "a", "loaded_at": dt.datetime(2024, 7, 2, tzinfo=dt.timezone.utc)}
+    rows(spark, S.RAW_EVENTS_SCHEMA, event, event).write.parquet(TB.table_path(str(tmp_path), S.RAW_EVENTS))
+    context = spark.sparkContext
+    context.setJobGroup("dedupe", "dedupe")
+    try:
+        stored = dedupe_raw_events(spark, str(tmp_path), str(tmp_path / "out"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    # One job reads the schema, one the events, and one writes what they were merged to.
+    assert len(context.statusTracker().getJobIdsForGroup("dedupe")) <= 3
+    assert [r.copies for r in stored.collect()] == [2]
