@@ -27,7 +27,7 @@ def clean_raw_tables(spark: SparkSession, source_dir: str, out_dir: str | None =
     events, installs, spend = (TB.read_table(spark, source_dir, n) for n in (S.RAW_EVENTS, S.RAW_INSTALLS, S.RAW_SPEND))
     labels = main_labels(installs, spend)
     merged = dedupe_events(events).select(*events.columns)
-    write_table(merged, TB.table_path(out, S.RAW_EVENTS), [], ["loaded_at"])
+    write_table(merged.sortWithinPartitions("loaded_at"), TB.table_path(out, S.RAW_EVENTS))
 
     relabelled = {S.RAW_EVENTS: 0}
     for name, table in ((S.RAW_INSTALLS, one_install_per_player(installs)), (S.RAW_SPEND, spend)):
