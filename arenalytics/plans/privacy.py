@@ -77,8 +77,8 @@ def anonymise_inactive_players(
         return _replaced(table, inactive, new_id) if "player_id" in table.columns else table
 
     for name, table in raw.items():
-        cluster = ["loaded_at"] if name == S.RAW_EVENTS else []
-        write_table(anonymous(table), TB.table_path(new_source_dir, name), [], cluster, mode="error")
+        copy = anonymous(table).sortWithinPartitions("loaded_at") if name == S.RAW_EVENTS else anonymous(table)
+        write_table(copy, TB.table_path(new_source_dir, name), mode="error")
     for name, table in stored.items():
         _, parts, cluster = LAYOUT.get(name, (None, [], []))
         new.publish(name, lambda table=table: anonymous(table), old.publisher(name) or "anonymised", parts, cluster)
