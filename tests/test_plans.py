@@ -6,6 +6,8 @@ import datetime as dt
 from decimal import Decimal
 
 from arenalytics import schemas as S
+from arenalytics.operators.player_days import player_days
+from arenalytics.operators.rooms import room_summary
 from arenalytics.operators.store import kpi_cube
 from arenalytics.plans.jobs import dedupe_raw_events
 from arenalytics.sources import tables as TB
@@ -20,6 +22,12 @@ def rows(spark, schema, *values: dict):
     return spark.createDataFrame([tuple(v.get(n) for n in names) for v in values], schema)
 
 
+def test_facts_merge_each_level_once(spark):
+    events = rows(spark, S.STAGED_EVENTS_SCHEMA)
+    for build in (player_days, room_summary):
+        assert sum("HashAggregate" in line or "SortAggregate" in line for line in plan(build(events))) == 4
+
+
 def test_cube_counts_a_room_once_in_every_subtotal(spark):
     """A made-up player joins one room in two weeks and two countries, and pays once."""
     joins = [
