@@ -17,7 +17,11 @@ outputs count distinct players or rooms, so they have two levels:
 Both tables are rewritten by partition through the restart-safe swap of
 :class:`~arenalytics.sources.warehouse.Warehouse`, so a replayed batch counts
 once. Replaced partitions are kept under ``<out>/_replaced`` and may be removed
-by the storage's own retention rule.
+by the storage's own retention rule, as may the reduced batches under ``<out>/_runs``.
+
+A stream plans its own steps without adaptive execution. So it only reduces a
+batch and stores that; the tables are then rewritten by ordinary queries, which
+fit their tasks to the sizes they meet.
 
 Late rows of any age therefore update their key, and the final table equals
 the batch job over the whole input whatever the batch boundaries.
@@ -41,6 +45,7 @@ from arenalytics.operators.player_days import (
 )
 from arenalytics.operators.rooms import merge_room_seat_parts, room_seat_parts, rooms_from_parts
 from arenalytics.operators.staging import STAGED_TABLES_SQL, stage_events
+from arenalytics.session import settings
 from arenalytics.sources.warehouse import Warehouse, read_stored
 
 OUTPUT = "table"
@@ -48,6 +53,7 @@ PARTIALS = "_partials"
 ROOM_BUCKETS = 32
 FILES_PER_DATE = 8
 BATCH_BYTES = 8 << 30
+WINDOW_STATE_PARTITIONS = 8  # the state of a window is two counts, and windows grow with time, not with events
 
 
 def raw_event_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -108,6 +114,10 @@ class StreamedTable:
         table = self.spark.read.schema(like.schema).parquet(self.warehouse.path(name))
         return table.where(F.col(self.partition_name).isin(partitions))
 
+    def reduced(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """What a batch was reduced to, stored once and read back outside the stream."""
+        return self.warehouse.keep(f"batch-{batch_id}", "reduced", lambda: self.placed(rows))
+
     def replace(self, name: str, build: Callable[[], DataFrame], batch_id: int) -> None:
         self.warehouse.replace_partitions(name, build, f"batch-{batch_id}", self.partition_name)
 
@@ -132,12 +142,14 @@ def _keep_merged(
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        fresh = table.placed(partials(batch)).persist()
+        fresh = table.reduced(partials(batch), batch_id)
         touched = table.partitions(fresh)
         if touched:
             types = [F.col(f.name).cast(f.dataType) for f in fresh.schema if f.name != table.partition_name]
 
             def merged() -> DataFrame:
+                if not table.warehouse.exists(PARTIALS):
+                    return fresh
                 both = fresh.unionByName(table.stored(PARTIALS, fresh, touched)).drop(table.partition_name)
                 return table.placed(merge(both).select(*types))
 
@@ -145,7 +157,6 @@ def _keep_merged(
             table.replace(
                 OUTPUT, lambda: table.placed(finish(table.stored(PARTIALS, fresh, touched).drop(table.partition_name))), batch_id
             )
-        fresh.unpersist()
 
     _run(stream.writeStream.foreachBatch(process), checkpoint)
     return table.read()
@@ -233,7 +244,7 @@ def stream_error_rate_alerts(
     )
 
     def write_changed(changed: DataFrame, batch_id: int) -> None:
-        fresh = table.placed(changed).persist()
+        fresh = table.reduced(changed, batch_id)
         touched = table.partitions(fresh)
         if touched:
             table.replace(
@@ -241,9 +252,9 @@ def stream_error_rate_alerts(
                 lambda: table.stored(OUTPUT, fresh, touched).join(fresh, "window_start", "left_anti").unionByName(fresh),
                 batch_id,
             )
-        fresh.unpersist()
 
-    _run(windows.writeStream.outputMode("update").foreachBatch(write_changed), checkpoint)
+    with settings(spark, {"spark.sql.shuffle.partitions": WINDOW_STATE_PARTITIONS}):
+        _run(windows.writeStream.outputMode("update").foreachBatch(write_changed), checkpoint)
     return table.read()
 
 

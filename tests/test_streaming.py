@@ -8,9 +8,10 @@ from decimal import Decimal
 from helpers import multiset, spark_rows
 
 from arenalytics import schemas as S
-from arenalytics.operators.player_days import player_days
+from arenalytics.operators.player_days import player_day_parts, player_days
 from arenalytics.operators.rooms import room_summary
 from arenalytics.operators.staging import stage_events
+from arenalytics.session import settings
 from arenalytics.streaming import jobs as SJ
 
 UTC = dt.timezone.utc
@@ -93,3 +94,25 @@ def test_error_windows_change_with_late_rows(spark, tmp_path):
         found = SJ.stream_error_rate_alerts(spark, inbox, out, checkpoint).orderBy("window_start").collect()
     assert [tuple(r) for r in found] == [
         (dt.datetime(2024, 7, 1, 10), 5, 5, 1.0, 1), (dt.datetime(2024, 7, 1, 11), 2, 0, 0.0, 0)]
+
+
+def test_stored_tables_do_not_get_a_file_for_every_task_of_the_stream(spark, tmp_path):
+    """Many shuffle partitions leave the window state small and few files in a day."""
+    rows = [_row(f"2024-07-01 {h:02d}:{m:02d}:00", "01/07/2024", "appError", f"p{h}") for h in range(24) for m in range(0, 60, 5)]
+    inbox = str(tmp_path / "inbox")
+    spark.createDataFrame(rows, S.RAW_EVENTS_SCHEMA).coalesce(1).write.parquet(inbox)
+    with settings(spark, {"spark.sql.shuffle.partitions": 40}):
+        SJ.stream_error_rate_alerts(spark, inbox, str(tmp_path / "out"), str(tmp_path / "cp"))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    state = [f for f in (tmp_path / "cp" / "state" / "0").iterdir() if f.name.isdigit()]
+    assert len(state) == SJ.WINDOW_STATE_PARTITIONS
+
+
+def test_a_first_batch_is_stored_as_it_was_reduced(spark, tmp_path):
+    inbox, out = str(tmp_path / "inbox"), str(tmp_path / "out")
+    spark.createDataFrame(FIRST, S.RAW_EVENTS_SCHEMA).coalesce(1).write.parquet(inbox)
+    SJ.stream_player_days(spark, inbox, out, str(tmp_path / "cp"))
+    reduced = spark.read.parquet(f"{out}/_runs/batch-0/reduced")
+    parts = player_day_parts(stage_events(spark.createDataFrame(FIRST, S.RAW_EVENTS_SCHEMA)))
+    _same(reduced.drop("day"), parts)
+    _same(spark.read.parquet(f"{out}/{SJ.PARTIALS}").drop("day"), parts)
