@@ -18,9 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from arenalytics.session import settings
 from arenalytics.sources.filesystem import FileSystem
 
 SUCCESS = "_SUCCESS"
+# Stored events take some 12 bytes each, so a split of Spark's usual 128 MB holds ten million, too many to sort in one task.
+SPLIT_BYTES = 32 << 20
 
 
 def clustered(df: DataFrame, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()) -> DataFrame:
@@ -107,7 +110,8 @@ class Warehouse:
 
     def _stage(self, df, staging, run_id, partition_by, cluster_by, markers: Sequence[str] = ()) -> None:
         """Write the rows and markers; the run's own marker comes last and says that all is there."""
-        write_table(df, staging, partition_by, cluster_by)
+        with settings(self.spark, {"spark.sql.files.maxPartitionBytes": SPLIT_BYTES}):
+            write_table(df, staging, partition_by, cluster_by)
         for marker in markers:
             self.fs.touch(f"{staging}/{marker}")
         self.fs.touch(f"{staging}/{self._run_marker(run_id)}")

@@ -77,3 +77,13 @@ def test_filter_on_one_key_skips_most_files_of_an_unpartitioned_table(spark, tmp
     ).collect()
     read = [sum(f.low <= f"t{i}" <= f.high for f in files) for i in range(20)]
     assert len(files) >= 12 and sum(read) / 20 <= len(files) / 3 and sum(f.rows for f in files) == 100_000
+
+
+def test_a_task_reads_a_bounded_share_of_small_files(spark, tmp_path):
+    """Spark counts a file as 4 MB at least, so 32 MB are eight of these."""
+    source = str(tmp_path / "source")
+    spark.range(0, 96, 1, 96).write.parquet(source)
+    table = Warehouse(spark, str(tmp_path / "tables"))
+    table.publish("t", lambda: spark.read.parquet(source).select("id", F.spark_partition_id().alias("task")), "run")
+    per_task = spark.read.parquet(table.path("t")).groupBy("task").count().collect()
+    assert sum(r["count"] for r in per_task) == 96 and max(r["count"] for r in per_task) <= 8
