@@ -9,6 +9,7 @@ rewritten.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,13 @@ from arenalytics.operators.rooms import room_summary
 
 PLAYER_DAY_KEYS = ["date_utc", "player_id"]
 
+# Stores new rows and reads them back; a merge reads them twice and would else compute them twice.
+Keep = Callable[[DataFrame], DataFrame]
+
+
+def _as_planned(delta: DataFrame) -> DataFrame:
+    return delta
+
 
 def latest_date(target: DataFrame):
     """The target's latest ``date_utc`` as a scalar subquery (NULL when empty)."""
@@ -95,10 +103,10 @@ def merged_player_days(target: DataFrame, events: DataFrame) -> DataFrame:
     return merge_on_keys(target, player_days_delta(target, events), PLAYER_DAY_KEYS)
 
 
-def touched_player_days(target: DataFrame, events: DataFrame) -> DataFrame:
+def touched_player_days(target: DataFrame, events: DataFrame, keep: Keep = _as_planned) -> DataFrame:
     """New content of only the date partitions a merge touches (dates from the cut-off on)."""
     m = latest_date(target)
-    return merge_on_keys(target.where(F.col("date_utc") >= m), player_days_delta(target, events), PLAYER_DAY_KEYS)
+    return merge_on_keys(target.where(F.col("date_utc") >= m), keep(player_days_delta(target, events)), PLAYER_DAY_KEYS)
 
 
 def rooms_delta(target: DataFrame, events: DataFrame, lookback: str = "1 hour") -> DataFrame:
@@ -117,9 +125,11 @@ def rooms_delta(target: DataFrame, events: DataFrame, lookback: str = "1 hour")
     return rooms.where(F.col("room_open_time") >= bound)
 
 
-def merged_rooms(target: DataFrame, events: DataFrame, lookback: str = "1 hour") -> DataFrame:
+def merged_rooms(
+    target: DataFrame, events: DataFrame, lookback: str = "1 hour", keep: Keep = _as_planned
+) -> DataFrame:
     """Stored rooms after the incremental upsert on ``room_id``."""
-    return merge_on_keys(target, rooms_delta(target, events, lookback), ["room_id"])
+    return merge_on_keys(target, keep(rooms_delta(target, events, lookback)), ["room_id"])
 
 
 def latest_arrivals(raw: DataFrame) -> DataFrame:

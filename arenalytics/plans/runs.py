@@ -85,6 +85,10 @@ class _Run:
         self.replace(S.STG_SPEND, lambda: stage_spend(TB.read_raw_spend(self.spark, source_dir)))
         self.replace(NOT_NULL_CHECK, lambda: check_not_null(self.read(S.STG_EVENTS)))
 
+    def keep_delta(self, name: str) -> INC.Keep:
+        """Stores the new rows of a table, which a merge reads twice."""
+        return lambda delta: self.wh.keep(self.run_id, f"{name}-delta", lambda: delta)
+
     def staged_events(self) -> DataFrame:
         return self.read(S.STG_EVENTS)
 
@@ -156,7 +160,8 @@ def _merge_player_days(run: _Run, events) -> None:
         return
     run.wh.replace_partitions(
         S.DAILY_PLAYER,
-        run._hooked(S.DAILY_PLAYER, lambda: INC.touched_player_days(run.read(S.DAILY_PLAYER), events())),
+        run._hooked(S.DAILY_PLAYER, lambda: INC.touched_player_days(
+            run.read(S.DAILY_PLAYER), events(), keep=run.keep_delta(S.DAILY_PLAYER))),
         run.run_id, "date_utc", LAYOUT[S.DAILY_PLAYER][2],
     )
     run.on_step(S.DAILY_PLAYER, "published")
@@ -164,7 +169,8 @@ def _merge_player_days(run: _Run, events) -> None:
 
 def _merge_rooms(run: _Run, events) -> None:
     if run.wh.exists(S.FCT_ROOMS):
-        run.replace(S.FCT_ROOMS, lambda: INC.merged_rooms(run.read(S.FCT_ROOMS), events()))
+        run.replace(S.FCT_ROOMS, lambda: INC.merged_rooms(
+            run.read(S.FCT_ROOMS), events(), keep=run.keep_delta(S.FCT_ROOMS)))
     else:
         run.replace(S.FCT_ROOMS, lambda: room_summary(events()))
 

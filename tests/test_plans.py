@@ -5,10 +5,14 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+
 from arenalytics import schemas as S
+from arenalytics.operators import incremental as INC
 from arenalytics.operators.player_days import player_days
 from arenalytics.operators.rooms import room_summary
 from arenalytics.operators.store import kpi_cube
+from arenalytics.plans import runs
 from arenalytics.plans.jobs import dedupe_raw_events
 from arenalytics.sources import tables as TB
 
@@ -57,3 +61,23 @@ def test_deduplicated_events_are_shuffled_once(spark, tmp_path):
     # One job reads the schema, one the events, and one writes what they were merged to.
     assert len(context.statusTracker().getJobIdsForGroup("dedupe")) <= 3
     assert [r.copies for r in stored.collect()] == [2]
+
+
+@pytest.mark.parametrize("merge", [runs.merge_player_days, runs.merge_rooms])
+def test_merges_compute_new_rows_once(spark, tmp_path, monkeypatch, merge):
+    """A merge reads its new rows twice, so they must come from storage."""
+    join = {"event_name": "tournamentJoined", "player_id": "a", "room_id": "r", "timestamp_utc": "2024-07-02 10:00:00",
+            "date_utc": "02/07/2024", "loaded_at": dt.datetime(2024, 7, 2, 11, tzinfo=dt.timezone.utc)}
+    source, warehouse = str(tmp_path / "raw"), str(tmp_path / "warehouse")
+    rows(spark, S.RAW_EVENTS_SCHEMA, join, {**join, "player_id": "b"}).write.parquet(TB.table_path(source, S.RAW_EVENTS))
+    for name in (S.DAILY_PLAYER, S.FCT_ROOMS):
+        runs.build_fact_table(spark, source, warehouse, name, dt.datetime(2024, 7, 3))
+    merge_on_keys, deltas = INC.merge_on_keys, []
+
+    def noted(target, delta, keys):
+        deltas.append(delta)
+        return merge_on_keys(target, delta, keys)
+
+    monkeypatch.setattr(INC, "merge_on_keys", noted)
+    assert merge(spark, source, warehouse, dt.datetime(2024, 7, 4)).count() == (2 if merge is runs.merge_player_days else 1)
+    assert len(deltas) == 1 and not [line for line in plan(deltas[0]) if "Aggregate" in line]
