@@ -170,16 +170,21 @@ def table_drift(
     Rows are compared on every column except audit stamps, NULL equal to
     NULL and doubles equal within the relative ``tolerance``. Both sides are
     grouped together once, so no join over all columns is needed; only rows that
-    differ are then lined up by their doubles to find near-equal ones. Returns
+    differ are then lined up by their doubles to find near-equal ones. All other
+    columns are compared by a 128-bit hash, so that little is shuffled. Returns
     one row: stored_rows, full_rows, missing_rows and extra_rows.
     """
     cols = [c for c in full.columns if c not in ignore]
     doubles = [c for c, kind in full.dtypes if c in cols and kind in ("double", "float")]
-    exact = [c for c in cols if c not in doubles]
+    others = [c for c in cols if c not in doubles]
+    exact = ["_hash", "_hash2"]
     sides = stored.select(*cols, F.lit(1).alias("s"), F.lit(0).alias("f")).unionByName(
         full.select(*cols, F.lit(0).alias("s"), F.lit(1).alias("f"))
     )
-    counts = sides.groupBy(*cols).agg(F.sum("s").alias("s"), F.sum("f").alias("f"))
+    # A hash passes over NULLs, so it also takes in which columns are NULL.
+    values = [*[F.col(c).isNull() for c in others], *others]
+    hashed = sides.select(F.xxhash64(F.lit(0), *values).alias("_hash"), F.xxhash64(F.lit(1), *values).alias("_hash2"), *doubles, "s", "f")
+    counts = hashed.groupBy(*exact, *doubles).agg(F.sum("s").alias("s"), F.sum("f").alias("f"))
 
     by_value = Window.partitionBy(*exact).orderBy(*doubles or exact)
     apart = F.lit(False)

@@ -26,3 +26,13 @@ def test_other_values_and_repeated_rows_count(spark):
 
 def test_empty_tables(spark):
     assert drift(spark, [], []) == (0, 0, 0, 0)
+
+
+def test_only_hashes_and_doubles_are_shuffled(spark):
+    """A NULL in one column must not pass for a NULL in another."""
+    schema = "player string, room string, hours double"
+    stored, full = (spark.createDataFrame([row], schema) for row in (("a", None, 1.0), (None, "a", 1.0)))
+    drift = table_drift(stored, full)
+    shuffles = [line for line in drift._jdf.queryExecution().executedPlan().toString().split("\n") if "hashpartitioning" in line]
+    assert shuffles and not [line for line in shuffles if "player" in line or "room" in line]
+    assert tuple(drift.first()) == (1, 1, 1, 1)
