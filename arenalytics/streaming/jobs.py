@@ -21,7 +21,9 @@ by the storage's own retention rule, as may the reduced batches under ``<out>/_r
 
 A stream plans its own steps without adaptive execution. So it only reduces a
 batch and stores that; the tables are then rewritten by ordinary queries, which
-fit their tasks to the sizes they meet.
+fit their tasks to the sizes they meet. A batch holds every column of its stream,
+used or not, so a stream picks the rows and columns that its table needs before
+it hands over a batch; all others are then neither read nor parsed.
 
 Late rows of any age therefore update their key, and the final table equals
 the batch job over the whole input whatever the batch boundaries.
@@ -38,7 +40,7 @@ from pyspark.sql import functions as F
 from arenalytics import schemas as S
 from arenalytics.functions.events import APP_ERROR, PURCHASE, is_event
 from arenalytics.functions.measures import (
-    MICROS_PER_HOUR, MICROS_PER_MINUTE, bucket_start, epoch_micros, utc_wall_clock,
+    MICROS_PER_HOUR, MICROS_PER_MINUTE, bucket_start, utc_wall_clock,
 )
 from arenalytics.operators.player_days import (
     merge_player_day_parts, player_day_parts, player_days_from_parts,
@@ -261,17 +263,25 @@ def stream_error_rate_alerts(
 LATENESS_BOUND_HOURS = 48
 
 
-def _kpi_parts(bound_hours: int):
-    def parts(batch: DataFrame) -> DataFrame:
-        late = epoch_micros(F.col("arrived")) - epoch_micros(F.col("timestamp_utc"))
-        accepted = late <= F.lit(bound_hours * MICROS_PER_HOUR)
-        rows = batch.where(F.col("timestamp_utc").isNotNull() & F.col("date_utc").isNotNull())
-        return rows.groupBy("date_utc", "player_id").agg(
-            F.count(F.when(accepted, 1)).alias("accepted_rows"),
-            F.count(F.when(~accepted, 1)).alias("dropped_late"),
-            F.sum(F.when(accepted & is_event(PURCHASE), F.col("price_usd"))).alias("revenue"),
-        )
-    return parts
+def _judged_arrivals(events: DataFrame, bound_hours: int) -> DataFrame:
+    """Whether each event arrived within the bound, the price of a purchase, and the columns that tell what counts.
+
+    Rows without a date or time are dropped by the batch, as a condition here would read both texts twice.
+    """
+    latest = F.col("timestamp_utc") + F.make_dt_interval(hours=F.lit(bound_hours))
+    return events.select(
+        "timestamp_utc", "date_utc", "player_id", (F.col("arrived") <= latest).alias("accepted"),
+        F.when(is_event(PURCHASE), F.col("price_usd")).alias("paid"),
+    )
+
+
+def _kpi_parts(arrivals: DataFrame) -> DataFrame:
+    rows = arrivals.where(F.col("timestamp_utc").isNotNull() & F.col("date_utc").isNotNull())
+    return rows.groupBy("date_utc", "player_id").agg(
+        F.count(F.when(F.col("accepted"), 1)).alias("accepted_rows"),
+        F.count(F.when(~F.col("accepted"), 1)).alias("dropped_late"),
+        F.sum(F.when(F.col("accepted"), F.col("paid"))).alias("revenue"),
+    )
 
 
 def _merge_kpis(parts: DataFrame) -> DataFrame:
@@ -301,8 +311,8 @@ def stream_daily_kpis(
     """
     table = StreamedTable(spark, out_dir, ("day", F.col("date_utc")), DAILY_KPI_SCHEMA)
     raw = raw_event_stream(spark, source_dir, files_per_batch)
-    stream = stage_events(raw.withColumn("arrived", utc_wall_clock(F.col("loaded_at"))), None, keep=["arrived"])
-    return _keep_merged(table, stream, checkpoint, _kpi_parts(lateness_hours), _merge_kpis, _daily_kpis)
+    events = stage_events(raw.withColumn("arrived", utc_wall_clock(F.col("loaded_at"))), None, keep=["arrived"])
+    return _keep_merged(table, _judged_arrivals(events, lateness_hours), checkpoint, _kpi_parts, _merge_kpis, _daily_kpis)
 
 
 # Reference SQL (DuckDB dialect) for the final content of the windowed streams over the whole table.

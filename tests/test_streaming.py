@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 from helpers import multiset, spark_rows
+from pyspark.sql import functions as F
 
 from arenalytics import schemas as S
 from arenalytics.operators.player_days import player_day_parts, player_days
@@ -66,6 +67,16 @@ def test_hourly_revenue_ignores_batches_without_purchases(spark, tmp_path):
         (dt.datetime(2024, 7, 1, 11), Decimal("4.99"), 1, 1)]
 
 
+def test_streams_read_only_the_columns_they_need(spark, tmp_path):
+    """Made-up files whose scores can't be read as numbers do not stop tables without scores."""
+    events = spark.createDataFrame(FIRST + SECOND, S.RAW_EVENTS_SCHEMA).withColumn("score", F.lit("none"))
+    inbox = str(tmp_path / "inbox")
+    events.coalesce(1).write.parquet(inbox)
+    days = SJ.stream_daily_kpis(spark, inbox, str(tmp_path / "days"), str(tmp_path / "days-cp")).orderBy("date_utc").collect()
+    assert [(r.dau, r.revenue, r.accepted_rows, r.dropped_late) for r in days] == [
+        (2, Decimal("4.99"), 3, 1), (1, Decimal("0.00"), 1, 0)]
+
+
 def test_partials_stay_merged_over_many_batches(spark, tmp_path):
     inbox, out, checkpoint = (str(tmp_path / n) for n in ("inbox", "out", "cp"))
     for _ in range(4):
