@@ -193,9 +193,14 @@ ERROR_RATE_SCHEMA = S.fields("window_start timestamp_ntz, events bigint, errors
 DAILY_KPI_SCHEMA = S.fields("date_utc date, dau bigint, revenue decimal(30,2), accepted_rows bigint, dropped_late bigint")
 
 
-def _hourly_revenue_parts(batch: DataFrame) -> DataFrame:
-    rows = batch.where(is_event(PURCHASE) & F.col("price_usd").isNotNull() & F.col("timestamp_utc").isNotNull())
-    return rows.groupBy(bucket_start(F.col("timestamp_utc"), MICROS_PER_HOUR).alias("window_start"), "player_id").agg(
+def _timed_purchases(events: DataFrame) -> DataFrame:
+    """Purchases with a price and a time, and only the columns that revenue needs."""
+    rows = events.where(is_event(PURCHASE) & F.col("price_usd").isNotNull() & F.col("timestamp_utc").isNotNull())
+    return rows.select("timestamp_utc", "player_id", "price_usd")
+
+
+def _hourly_revenue_parts(purchases: DataFrame) -> DataFrame:
+    return purchases.groupBy(bucket_start(F.col("timestamp_utc"), MICROS_PER_HOUR).alias("window_start"), "player_id").agg(
         F.sum("price_usd").alias("revenue"), F.count(F.lit(1)).alias("purchases")
     )
 
@@ -219,7 +224,7 @@ def stream_hourly_revenue(
 ) -> DataFrame:
     """Hourly store revenue by event time; late purchases update their hour."""
     table = StreamedTable(spark, out_dir, ("day", F.to_date("window_start")), HOURLY_REVENUE_SCHEMA)
-    stream = stage_events(raw_event_stream(spark, source_dir, files_per_batch))
+    stream = _timed_purchases(stage_events(raw_event_stream(spark, source_dir, files_per_batch)))
     return _keep_merged(table, stream, checkpoint, _hourly_revenue_parts, _merge_hourly_revenue, _hourly_revenue)
 
 

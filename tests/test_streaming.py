@@ -72,6 +72,8 @@ def test_streams_read_only_the_columns_they_need(spark, tmp_path):
     events = spark.createDataFrame(FIRST + SECOND, S.RAW_EVENTS_SCHEMA).withColumn("score", F.lit("none"))
     inbox = str(tmp_path / "inbox")
     events.coalesce(1).write.parquet(inbox)
+    revenue = SJ.stream_hourly_revenue(spark, inbox, str(tmp_path / "revenue"), str(tmp_path / "revenue-cp")).collect()
+    assert [(r.revenue, r.buyers) for r in revenue] == [(Decimal("4.99"), 1)]
     days = SJ.stream_daily_kpis(spark, inbox, str(tmp_path / "days"), str(tmp_path / "days-cp")).orderBy("date_utc").collect()
     assert [(r.dau, r.revenue, r.accepted_rows, r.dropped_late) for r in days] == [
         (2, Decimal("4.99"), 3, 1), (1, Decimal("0.00"), 1, 0)]
